@@ -150,7 +150,7 @@ def land(inp: CollectionInputs, winners: DataFrame, folder: str) -> int:
     return landing.write_files(files, folder).count()
 
 
-def _persist(df: DataFrame, path: str) -> DataFrame:
+def persist(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and continue from the written copy."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -163,10 +163,10 @@ def run_collection(inp: CollectionInputs, out_dir: str) -> DataFrame:
     reports read the same facts even if a task is re-run.  Returns the
     per-ticket results read back from the written table.
     """
-    outcomes = _persist(inp.outcomes, f"{out_dir}/_work/outcomes")
+    outcomes = persist(inp.outcomes, f"{out_dir}/_work/outcomes")
     inp = CollectionInputs(inp.requests, inp.current, outcomes, inp.bodies)
     land(inp, winners_of(inp), f"{out_dir}/landing")
-    results = _persist(results_of(inp), f"{out_dir}/ticket_results")
+    results = persist(results_of(inp), f"{out_dir}/ticket_results")
     T.collection_totals(results).write.mode("errorifexists").parquet(f"{out_dir}/collection_totals")
     T.error_report(results).write.mode("errorifexists").parquet(f"{out_dir}/error_report")
     return results
@@ -181,7 +181,7 @@ def land_attachments(spark: SparkSession, root: str) -> DataFrame:
     """Land the winning bodies into a fresh folder; returns the winners table."""
     inp = load_inputs(spark, root)
     out_dir = run_dir(spark, "land")
-    winners = _persist(winners_of(inp), f"{out_dir}/winners")
+    winners = persist(winners_of(inp), f"{out_dir}/winners")
     land(inp, winners, f"{out_dir}/landing")
     return winners.select("landed_name", "issue_key", "att_pos", "uri", "content_bytes")
 
@@ -205,7 +205,7 @@ def run_collection_resumable(
     spark = inp.requests.sparkSession
     attempt = uuid.uuid4().hex[:12]
     progress = f"{out_dir}/_progress"
-    outcomes = _persist(inp.outcomes, f"{out_dir}/_work/outcomes-{attempt}")
+    outcomes = persist(inp.outcomes, f"{out_dir}/_work/outcomes-{attempt}")
     inp = CollectionInputs(inp.requests, inp.current, outcomes, inp.bodies)
     lo, hi = inp.requests.agg(F.min("req_pos"), F.max("req_pos")).first()
     finished = _finished_batches(spark, progress)
