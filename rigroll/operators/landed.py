@@ -202,18 +202,19 @@ def compiled_rows(labelled_files: DataFrame, columns=("host", "test_type", "stat
 
 # Value shapes that decide a column's type, tried in this order; a column
 # whose every non-null value fits the first shape gets its type.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$"
-BOOL_PATTERN = r"^(?i:true|false)$"
+# (\z is the very end of the text; $ would also match before a final newline.)
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\z"
+BOOL_PATTERN = r"^(?i:true|false)\z"
 
 
 def type_flags(value: F.Column) -> list[F.Column]:
     """Per-value tests: fits bigint, fits double, fits boolean (null fits all)."""
     fits_int = value.rlike(INT_PATTERN) & value.try_cast("bigint").isNotNull()
     return [
-        F.coalesce(fits_int, F.lit(True)),
-        F.coalesce(value.rlike(FLOAT_PATTERN), F.lit(True)),
-        F.coalesce(value.rlike(BOOL_PATTERN), F.lit(True)),
+        F.when(value.isNull(), F.lit(True)).otherwise(fits_int),
+        F.when(value.isNull(), F.lit(True)).otherwise(value.rlike(FLOAT_PATTERN)),
+        F.when(value.isNull(), F.lit(True)).otherwise(value.rlike(BOOL_PATTERN)),
     ]
 
 

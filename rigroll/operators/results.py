@@ -45,6 +45,9 @@ PAYLOAD_COLUMNS = (
     "notes",
 )
 
+# Identity of a landed row, listed first in current-row tables.
+ROW_KEY_COLUMNS = ("row_id", "file_name", "row_idx", "landed_at")
+
 GROUP = ("system", "firmware")
 LINK = ("chip", "port", "lane")
 
@@ -60,11 +63,8 @@ def current_rows(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     cur = rows.join(latest, ["file_name", "landed_at"], "left_semi")
     first = Window.partitionBy("file_name", "row_idx").orderBy("row_id")
-    return (
-        cur.withColumn("_pick", F.row_number().over(first))
-        .where(F.col("_pick") == 1)
-        .drop("_pick")
-    )
+    picked = cur.withColumn("_pick", F.row_number().over(first)).where(F.col("_pick") == 1)
+    return picked.select(*ROW_KEY_COLUMNS, *[c for c in rows.columns if c not in ROW_KEY_COLUMNS])
 
 
 def file_labels(current: DataFrame) -> DataFrame:

@@ -332,4 +332,5 @@ def current_result_rows_table(spark: SparkSession, root: str) -> DataFrame:
     for b, cond in landed_at_batches(rows, 2):
         job.apply(b, rows.where(cond), export=False)
     _, last = job.last_state()
-    return spark.read.parquet(last.current)
+    current = spark.read.parquet(last.current)
+    return current.select(*R.ROW_KEY_COLUMNS, *[c for c in current.columns if c not in R.ROW_KEY_COLUMNS])

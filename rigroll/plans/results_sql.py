@@ -61,7 +61,7 @@ def _with(body: str) -> str:
     return "WITH " + CURRENT_ROWS_CTE + body
 
 
-CURRENT_RESULT_ROWS_SQL = _with("SELECT row_id, file_name, row_idx, landed_at FROM cur")
+CURRENT_RESULT_ROWS_SQL = _with("SELECT * FROM cur")
 
 EXTRACT_FIRMWARE_SQL = """
 SELECT file_name,

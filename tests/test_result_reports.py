@@ -12,7 +12,7 @@ from rigroll.plans import results_sql as S
 from rigroll.sources.tables import read_table
 
 CASES = [
-    ("current_result_rows", S.CURRENT_RESULT_ROWS_SQL, ["row_id", "file_name", "row_idx", "landed_at"]),
+    ("current_result_rows", S.CURRENT_RESULT_ROWS_SQL, None),
     ("extract_firmware", S.EXTRACT_FIRMWARE_SQL, None),
     ("classify_kind", S.CLASSIFY_KIND_SQL, None),
     ("extract_system", S.EXTRACT_SYSTEM_SQL, None),
