@@ -38,28 +38,32 @@ def export_groups(
 ) -> DataFrame:
     """Write raw rows and summaries of the groups in ``labelled``.
 
-    Each kind's raw table keeps only the payload columns that kind fills
-    (decided over the rows being written).  ``rewritten`` lists groups
+    Raw files keep every payload column, so runs that rewrite different
+    groups share one schema; the manifest records which columns each group
+    and kind fills, and ``read_raw`` shows a kind only its filled columns.  ``rewritten`` lists groups
     whose earlier output is replaced; any kind such a group no longer has
     gets a zero-row manifest entry, so no stale output stays current.
     Returns the manifest entries written (system, firmware, kind, rows).
     """
     spark = labelled.sparkSession
     run_id = run_id or outputs.new_run_id()
-    filled = R.split_by_kind(labelled).collect()  # at most kinds x payload columns rows
+    entries = labelled.groupBy(*GROUP, "kind").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(c).alias(f"_n_{c}") for c in R.PAYLOAD_COLUMNS],
+    )
+    filled = F.array_compact(
+        F.array(*[F.when(F.col(f"_n_{c}") > 0, F.lit(c)) for c in R.PAYLOAD_COLUMNS])
+    )
+    entries = entries.select(*GROUP, "kind", "rows", filled.alias("columns"))
+    entries = _persist(entries, f"{out_dir}/_work/entries-{run_id}")
     for kind in KINDS:
-        cols = [c for c in R.PAYLOAD_COLUMNS if any(r.kind == kind and r.column_name == c for r in filled)]
-        if not cols:
-            continue
         mine = labelled.where(F.col("kind") == kind)
-        raw = mine.select(*GROUP, "file_name", "row_idx", *cols)
+        raw = mine.select(*GROUP, "file_name", "row_idx", *R.PAYLOAD_COLUMNS)
         outputs.append_group_data(
             raw.sortWithinPartitions(*GROUP, "file_name", "row_idx"), f"{out_dir}/raw/{kind}", run_id, fmt
         )
         summary = R.pivot_summary(mine).drop("kind")
         outputs.append_group_data(summary, f"{out_dir}/summary/{kind}", run_id)
-    entries = labelled.groupBy(*GROUP, "kind").agg(F.count(F.lit(1)).alias("rows"))
-    entries = _persist(entries, f"{out_dir}/_work/entries-{run_id}")
     if rewritten is not None:
         entries_all = entries.unionByName(outputs.tombstones(rewritten, entries, KINDS))
     else:
@@ -68,6 +72,11 @@ def export_groups(
     return entries
 
 
+def read_raw(spark: SparkSession, out_dir: str, kind: str, fmt: str = "parquet") -> DataFrame:
+    """Current raw rows of one kind, with only the payload columns that kind fills."""
+    return outputs.read_current(spark, out_dir, "raw", kind, fmt, payload=R.PAYLOAD_COLUMNS)
+
+
 def manifest_view(entries: DataFrame) -> DataFrame:
     return entries.select(
         *GROUP, "kind", report_name("system", "firmware").alias("report_name"), "rows"

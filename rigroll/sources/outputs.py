@@ -50,13 +50,17 @@ def append_group_data(df: DataFrame, root: str, run_id: str, fmt: str = "parquet
 
 
 def append_manifest(spark: SparkSession, out_dir: str, entries: DataFrame, run_id: str) -> None:
-    """Record (system, firmware, kind, rows) written by ``run_id``."""
+    """Record (system, firmware, kind, rows, columns) written by ``run_id``.
+
+    ``columns`` lists the payload columns the group's rows of that kind fill.
+    """
     entries.select(
         F.lit(run_id).alias("run"),
         "system",
         "firmware",
         "kind",
         F.col("rows").cast("bigint").alias("rows"),
+        F.col("columns").cast("array<string>").alias("columns"),
         F.current_timestamp().alias("written_at"),
     ).write.mode("append").parquet(f"{out_dir}/manifest")
 
@@ -72,10 +76,14 @@ def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def read_current(spark: SparkSession, out_dir: str, dataset: str, kind: str, fmt: str = "parquet") -> DataFrame:
+def read_current(
+    spark: SparkSession, out_dir: str, dataset: str, kind: str, fmt: str = "parquet", payload=None
+) -> DataFrame:
     """The current rows of one output dataset (``raw`` or ``summary``) and kind.
 
-    Partition columns are read as text (a host '007' stays '007').
+    Partition columns are read as text (a host '007' stays '007').  With
+    ``payload`` (the payload column names), only the payload columns that
+    the current groups of this kind fill are returned.
     """
     from pyspark.sql import types as T
 
@@ -90,8 +98,13 @@ def read_current(spark: SparkSession, out_dir: str, dataset: str, kind: str, fmt
     )
     reader = reader.schema(schema)
     data = reader.csv(root) if fmt == "csv" else reader.parquet(root)
-    cur = current_manifest(spark, out_dir).where(F.col("kind") == kind).select("run", *GROUP)
-    return data.join(cur, ["run", *GROUP], "left_semi").drop("run")
+    manifest = current_manifest(spark, out_dir).where(F.col("kind") == kind)
+    current = data.join(manifest.select("run", *GROUP), ["run", *GROUP], "left_semi").drop("run")
+    if payload is None:
+        return current
+    # At most one row per payload column name.
+    filled = {r[0] for r in manifest.select(F.explode("columns")).distinct().collect()}
+    return current.select(*[c for c in current.columns if c not in payload or c in filled])
 
 
 def tombstones(rewritten_groups: DataFrame, written: DataFrame, kinds) -> DataFrame:
@@ -99,6 +112,8 @@ def tombstones(rewritten_groups: DataFrame, written: DataFrame, kinds) -> DataFr
     every_kind = rewritten_groups.select(*GROUP).distinct().withColumn(
         "kind", F.explode(F.array(*[F.lit(k) for k in kinds]))
     )
-    return every_kind.join(written.select(*GROUP, "kind"), [*GROUP, "kind"], "left_anti").withColumn(
-        "rows", F.lit(0).cast("bigint")
+    return (
+        every_kind.join(written.select(*GROUP, "kind"), [*GROUP, "kind"], "left_anti")
+        .withColumn("rows", F.lit(0).cast("bigint"))
+        .withColumn("columns", F.array().cast("array<string>"))
     )
