@@ -56,14 +56,9 @@ def export_groups(
     )
     entries = entries.select(*GROUP, "kind", "rows", filled.alias("columns"))
     entries = _persist(entries, f"{out_dir}/_work/entries-{run_id}")
-    for kind in KINDS:
-        mine = labelled.where(F.col("kind") == kind)
-        raw = mine.select(*GROUP, "file_name", "row_idx", *R.PAYLOAD_COLUMNS)
-        outputs.append_group_data(
-            raw.sortWithinPartitions(*GROUP, "file_name", "row_idx"), f"{out_dir}/raw/{kind}", run_id, fmt
-        )
-        summary = R.pivot_summary(mine).drop("kind")
-        outputs.append_group_data(summary, f"{out_dir}/summary/{kind}", run_id)
+    raw = labelled.select(*GROUP, "kind", "file_name", "row_idx", *R.PAYLOAD_COLUMNS)
+    outputs.append_group_data(raw, f"{out_dir}/raw", run_id, fmt, sizes=entries)
+    outputs.append_group_data(R.pivot_summary(labelled), f"{out_dir}/summary", run_id, by_group=False)
     if rewritten is not None:
         entries_all = entries.unionByName(outputs.tombstones(rewritten, entries, KINDS))
     else:
@@ -177,7 +172,6 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         outputs.read_current(spark, out, "summary", kind).withColumn("kind", F.lit(kind))
         for kind in KINDS
-        if _exists(spark, f"{out}/summary/{kind}")
     ]
     summaries = parts[0]
     for p in parts[1:]:

@@ -190,6 +190,7 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
             table.repartition("system", "firmware")
             .sortWithinPartitions("system", "firmware", "row_no")
             .write.mode("errorifexists")
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
             .partitionBy("system", "firmware")
             .parquet(f"{out_dir}/raw/kind={kind}")
         )
@@ -197,9 +198,7 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
         for needed in ("lane", "status"):
             if needed not in names:
                 raw = raw.withColumn(needed, F.lit(None).cast("string"))
-        R.pivot_summary(raw).write.mode("errorifexists").partitionBy("system", "firmware").parquet(
-            f"{out_dir}/summary/kind={kind}"
-        )
+        R.pivot_summary(raw).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/summary/kind={kind}")
     compiled = L.compiled_rows(labelled_files, columns=())
     L.landed_group_summary(catalog, compiled).write.mode("errorifexists").parquet(f"{out_dir}/groups")
     groups = spark.read.parquet(f"{out_dir}/groups")

@@ -2,8 +2,8 @@
 
 Layout under an output folder::
 
-    raw/<KIND>/run=<id>/system=<s>/firmware=<f>/part-*   compiled rows
-    summary/<KIND>/run=<id>/system=<s>/firmware=<f>/...  pivot summaries
+    raw/kind=<k>/run=<id>/system=<s>/part-*   compiled rows, sorted by firmware
+    summary/kind=<k>/run=<id>/part-*          pivot summaries
     manifest/                                             (run, system, firmware, kind, rows, ...)
 
 Every run appends its groups' data under its own ``run`` partition and
@@ -34,15 +34,56 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def append_group_data(df: DataFrame, root: str, run_id: str, fmt: str = "parquet") -> None:
-    """Append ``df`` (with system, firmware columns) as this run's partitions."""
+# Write option: commit task output in place instead of renaming it twice.
+_COMMITTER = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+# Target rows per raw output file; a system gets one file per this many rows.
+ROWS_PER_FILE = 1_000_000
+
+
+def append_group_data(
+    df: DataFrame,
+    root: str,
+    run_id: str,
+    fmt: str = "parquet",
+    by_group: bool = True,
+    sizes: DataFrame | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """Append ``df`` (with kind, system, firmware columns) as this run's data.
+
+    All kinds are written in one pass, one folder per kind.  With
+    ``by_group`` each system also gets its own folder (firmware is a sorted
+    column inside it, so row-group statistics skip other versions).
+
+    ``sizes`` (kind, system, firmware, rows) splits each (kind, system) into
+    ceil(rows / rows_per_file) buckets: a small system is written by one
+    task as one file, and a system holding a large share of all rows is
+    spread over many tasks instead of one.  Small tables (summaries) stay in
+    a few files per kind.
+    """
     out = df.withColumn("run", F.lit(run_id))
-    writer = (
-        out.repartition("system", "firmware")
-        .sortWithinPartitions(*GROUP)
-        .write.mode("append")
-        .partitionBy("run", *GROUP)
-    )
+    if not by_group:
+        writer = out.repartition("kind").write.mode("append").options(**_COMMITTER).partitionBy("kind", "run")
+    else:
+        if sizes is not None:
+            per_system = sizes.groupBy("kind", "system").agg(
+                F.ceil(F.sum("rows") / F.lit(rows_per_file)).cast("int").alias("_buckets")
+            )
+            out = out.join(per_system, ["kind", "system"], "left")
+            bucket = F.pmod(F.xxhash64("file_name", "row_idx"), F.greatest(F.col("_buckets"), F.lit(1)))
+            out = out.withColumn("_bucket", bucket).drop("_buckets")
+        else:
+            out = out.withColumn("_bucket", F.lit(0))
+        writer = (
+            out.repartition("kind", "system", "_bucket")
+            .drop("_bucket")
+            .sortWithinPartitions("kind", *GROUP)
+            .write.mode("append")
+            .options(**_COMMITTER)
+            .partitionBy("kind", "run", "system")
+        )
     if fmt == "csv":
         writer.option("header", True).option("nullValue", "").option("emptyValue", '""').csv(root)
     else:
@@ -87,17 +128,19 @@ def read_current(
     """
     from pyspark.sql import types as T
 
-    root = f"{out_dir}/{dataset}/{kind}"
+    root = f"{out_dir}/{dataset}"
     reader = spark.read.option("basePath", root)
     if fmt == "csv":
         reader = reader.option("header", True)
     inferred = (reader.csv(root) if fmt == "csv" else reader.parquet(root)).schema
-    text = {"run", *GROUP}
+    text = {"kind", "run", *GROUP}
+    # Partition values are parsed from folder names; with this schema they stay text.
     schema = T.StructType(
         [T.StructField(f.name, T.StringType()) if f.name in text else f for f in inferred.fields]
     )
     reader = reader.schema(schema)
-    data = reader.csv(root) if fmt == "csv" else reader.parquet(root)
+    data = (reader.csv(root) if fmt == "csv" else reader.parquet(root)).where(F.col("kind") == kind)
+    data = data.drop("kind")
     manifest = current_manifest(spark, out_dir).where(F.col("kind") == kind)
     current = data.join(manifest.select("run", *GROUP), ["run", *GROUP], "left_semi").drop("run")
     if payload is None:

@@ -30,7 +30,7 @@ def _current_outputs(spark, out_dir):
     got = {}
     for dataset in ("raw", "summary"):
         for kind in KINDS:
-            if os.path.isdir(f"{out_dir}/{dataset}/{kind}"):
+            if os.path.isdir(f"{out_dir}/{dataset}"):
                 if dataset == "raw":
                     df = K.read_raw(spark, out_dir, kind)
                 else:
