@@ -122,7 +122,10 @@ def test_streams_match_batch_reports_across_restart(spark, scratch, scale):
     staged = _stage_by_time(rows, f"{scratch}/staged", 5, "landed_at")
     source = f"{scratch}/source"
     _move_in(staged[:2], source)
-    stream = lambda: SR.result_stream(spark, source, rows.schema)
+
+    def stream():
+        return SR.result_stream(spark, source, rows.schema)
+
     SR.streaming_compile_stats(stream(), f"{scratch}/stats")
     SR.streaming_daily_pass_rate(stream(), f"{scratch}/daily")
     _move_in(staged[2:], source)
@@ -139,7 +142,10 @@ def test_collect_stream_matches_batch(spark, scratch):
     source = f"{scratch}/source"
     _move_in(staged[:1], source)
     inp = C.load_inputs(spark, root)
-    stream = lambda: spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(source)
+
+    def stream():
+        return spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(source)
+
     ST.run_collection_stream(stream(), inp, f"{scratch}/out")
     _move_in(staged[1:], source)
     results = ST.run_collection_stream(stream(), inp, f"{scratch}/out")
