@@ -52,29 +52,49 @@ GROUP = ("system", "firmware")
 LINK = ("chip", "port", "lane")
 
 
-def current_rows(rows: DataFrame) -> DataFrame:
-    """Rows of each file name's latest landing, one per (file_name, row_idx).
+def latest_landing(rows: DataFrame) -> DataFrame:
+    """Rows of each file name's latest landing (repeats of a row position kept).
 
     The latest landing time per file is a partial (map-side combined)
-    aggregate, so the semi-join side is one row per file.  Repeats of a row
-    position inside that landing keep the least row_id; the window is keyed
-    on (file_name, row_idx), so one huge file still spreads over tasks.
+    aggregate, so the semi-join side is one row per file; Spark broadcasts
+    it when its measured size allows and shuffles both sides otherwise.
     """
     latest = rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    cur = rows.join(latest, ["file_name", "landed_at"], "left_semi")
-    first = Window.partitionBy("file_name", "row_idx").orderBy("row_id")
-    picked = cur.withColumn("_pick", F.row_number().over(first)).where(F.col("_pick") == 1)
-    return picked.select(*ROW_KEY_COLUMNS, *[c for c in rows.columns if c not in ROW_KEY_COLUMNS])
+    return rows.join(latest, ["file_name", "landed_at"], "left_semi")
+
+
+def current_rows(rows: DataFrame) -> DataFrame:
+    """Rows of each file name's latest landing, one per (file_name, row_idx).
 
+    Repeats of a row position inside that landing keep the least row_id.
+    Repeats are found with a narrow hash aggregate over (file_name,
+    row_idx, row_id) -- only the few repeated positions survive it -- and
+    removed with a join that Spark broadcasts while that set is small, so
+    the wide rows are never sorted or shuffled for this step.
+    """
+    latest = latest_landing(rows)
+    repeats = (
+        latest.groupBy("file_name", "row_idx")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("row_id").alias("_keep"))
+        .where(F.col("_n") > 1)
+        .drop("_n")
+    )
+    kept = latest.join(repeats, ["file_name", "row_idx"], "left").where(
+        F.col("_keep").isNull() | (F.col("row_id") == F.col("_keep"))
+    )
+    return kept.select(*ROW_KEY_COLUMNS, *[c for c in rows.columns if c not in ROW_KEY_COLUMNS])
 
-def file_labels(current: DataFrame) -> DataFrame:
+
+def file_labels(rows: DataFrame) -> DataFrame:
     """One row per file: system, firmware, kind and the first reject reason.
 
-    The first row is the current row with the least row_idx; its host and
-    test_type label the file.
+    The first row is the one with the least (row_idx, row_id); its host and
+    test_type label the file.  ``rows`` may be current rows or the rows of
+    each file's latest landing -- the first row is the same -- so labels
+    need one per-file aggregate and no row-level shuffle.
     """
-    first = current.groupBy("file_name").agg(
-        F.min_by(F.struct("host", "test_type"), "row_idx").alias("_first")
+    first = rows.groupBy("file_name").agg(
+        F.min_by(F.struct("host", "test_type"), F.struct("row_idx", "row_id")).alias("_first")
     )
     labelled = first.select(
         "file_name",
@@ -98,8 +118,12 @@ def label_rows(current: DataFrame, labels: DataFrame | None = None) -> DataFrame
 
 
 def labelled_rows(rows: DataFrame) -> DataFrame:
-    """Shortcut: landing log straight to labelled current rows."""
-    return label_rows(current_rows(rows))
+    """Landing log straight to labelled current rows.
+
+    Labels come from the latest landing's rows by aggregation, so only the
+    row branch pays for the (file_name, row_idx) window.
+    """
+    return label_rows(current_rows(rows), file_labels(latest_landing(rows)))
 
 
 # ---------------------------------------------------------------------------
