@@ -167,37 +167,51 @@ def read_results(parsed: DataFrame) -> DataFrame:
     )
 
 
-def compiled_rows(labelled_files: DataFrame, columns=("host", "test_type", "status")) -> DataFrame:
-    """Rows of well-formed admitted files with named cells aligned by column name.
+def _row_offsets(good: DataFrame) -> DataFrame:
+    """Per file, the number of rows of earlier files of its (system, firmware, kind).
 
-    row_no numbers rows within (system, firmware, kind) in (file_name,
-    row_idx) order.  It is the file's offset -- a running total over the
-    per-file row counts, a table of one row per file -- plus the row's
-    position, so no task ever sorts a whole group's rows.
+    A running total over a table of one row per file, ordered by name.
     """
-    good = labelled_files.where(F.col("malformed").isNull())
     sizes = good.select("system", "firmware", "kind", "file_name", F.size("rows").alias("_n"))
     order = (
         Window.partitionBy("system", "firmware", "kind")
         .orderBy("file_name")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(order), F.lit(0)))
+    return sizes.select("file_name", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
+
+
+def _numbered_rows(labelled_files: DataFrame) -> DataFrame:
+    """Exploded data rows of well-formed admitted files with their row_no."""
+    good = labelled_files.where(F.col("malformed").isNull())
     rows = good.select(
         "file_name", "system", "firmware", "kind", "header",
         F.posexplode("rows").alias("row_idx", "_row"),
     )
-    named = [na_to_null(_cell(F.col("_row"), F.col("header"), c)).alias(c) for c in columns]
-    out = rows.join(offsets.select("file_name", "_offset"), "file_name").select(
+    return rows.join(_row_offsets(good), "file_name").select(
         "system",
         "firmware",
         "kind",
         (F.col("_offset") + F.col("row_idx")).cast("bigint").alias("row_no"),
         "file_name",
         F.col("row_idx").cast("bigint").alias("row_idx"),
-        *named,
+        "header",
+        "_row",
+    )
+
+
+def compiled_rows(labelled_files: DataFrame, columns=("host", "test_type", "status")) -> DataFrame:
+    """Rows of well-formed admitted files with named cells aligned by column name.
+
+    row_no numbers rows within (system, firmware, kind) in (file_name,
+    row_idx) order.  It is the file's offset -- a running total over the
+    per-file row counts, a table of one row per file -- plus the row's
+    position, so no task ever sorts a whole group's rows.
+    """
+    named = [na_to_null(_cell(F.col("_row"), F.col("header"), c)).alias(c) for c in columns]
+    return _numbered_rows(labelled_files).select(
+        "system", "firmware", "kind", "row_no", "file_name", "row_idx", *named
     )
-    return out
 
 
 # Value shapes that decide a column's type, tried in this order; a column
@@ -357,17 +371,14 @@ def kind_table(labelled_files: DataFrame, kind: str, columns: list[tuple[str, st
     Cells are looked up by exact header name in each file, tokens become
     null, and text becomes the column's type.
     """
-    base = compiled_rows(labelled_files.where(F.col("kind") == kind), columns=())
-    rows = labelled_files.where((F.col("kind") == kind) & F.col("malformed").isNull()).select(
-        "file_name", "header", F.posexplode("rows").alias("row_idx", "_row")
-    )
-    cells = [
-        na_to_null(_cell(F.col("_row"), F.col("header"), name)).try_cast(spark_type).alias(out)
-        if spark_type != "boolean"
-        else F.lower(na_to_null(_cell(F.col("_row"), F.col("header"), name))).try_cast("boolean").alias(out)
-        for name, spark_type, out in columns
-    ]
-    typed = rows.select("file_name", F.col("row_idx").cast("bigint").alias("row_idx"), *cells)
-    return base.join(typed, ["file_name", "row_idx"]).select(
-        "system", "firmware", "kind", "row_no", "file_name", "row_idx", *[c[2] for c in columns]
+
+    def typed(name: str, spark_type: str, out: str) -> F.Column:
+        text = na_to_null(_cell(F.col("_row"), F.col("header"), name))
+        if spark_type == "boolean":
+            text = F.lower(text)
+        return text.try_cast(spark_type).alias(out)
+
+    rows = _numbered_rows(labelled_files.where(F.col("kind") == kind))
+    return rows.select(
+        "system", "firmware", "kind", "row_no", "file_name", "row_idx", *[typed(*c) for c in columns]
     )

@@ -186,15 +186,14 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
         names = L.output_names([c.column_name for c in mine])
         columns = [(c.column_name, c.spark_type, n) for c, n in zip(mine, names)]
         table = L.kind_table(labelled_files, kind, columns)
-        (
-            table.repartition("system", "firmware")
-            .sortWithinPartitions("system", "firmware", "row_no")
-            .write.mode("errorifexists")
-            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-            .partitionBy("system", "firmware")
-            .parquet(f"{out_dir}/raw/kind={kind}")
+        sizes = (
+            labelled_files.where((F.col("kind") == kind) & F.col("malformed").isNull())
+            .groupBy("system")
+            .agg(F.sum(F.size("rows")).alias("rows"))
         )
-        raw = spark.read.parquet(f"{out_dir}/raw/kind={kind}").withColumn("kind", F.lit(kind))
+        write_by_system(table, sizes, f"{out_dir}/raw/kind={kind}")
+        # Read back with the table's own schema so the system folder names stay text.
+        raw = spark.read.schema(table.schema).parquet(f"{out_dir}/raw/kind={kind}").withColumn("kind", F.lit(kind))
         for needed in ("lane", "status"):
             if needed not in names:
                 raw = raw.withColumn(needed, F.lit(None).cast("string"))
@@ -210,6 +209,30 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
     return groups
 
 
+def write_by_system(table: DataFrame, sizes: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write compiled rows with one folder per system, sorted by firmware and row_no.
+
+    ``sizes`` (system, rows) splits each system into ceil(rows /
+    rows_per_file) buckets, so small systems become one file and a system
+    with a large share of all rows is written by many tasks.
+    """
+    sizes = sizes.select(
+        "system", F.ceil(F.col("rows") / F.lit(rows_per_file)).cast("int").alias("_buckets")
+    )
+    bucket = F.pmod(F.xxhash64("file_name", "row_idx"), F.greatest(F.col("_buckets"), F.lit(1)))
+    (
+        table.join(sizes, "system")
+        .withColumn("_bucket", bucket)
+        .repartition("system", "_bucket")
+        .drop("_buckets", "_bucket")
+        .sortWithinPartitions("system", "firmware", "row_no")
+        .write.mode("errorifexists")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .partitionBy("system")
+        .parquet(path)
+    )
+
+
 def consolidate_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Collect into a fresh folder, then consolidate that landing folder."""
     out = run_dir(spark, "consolidate-landed")
