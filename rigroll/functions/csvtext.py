@@ -19,6 +19,10 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
+
+# Cells may be long free text; lift the reader's default 128 KiB cell limit.
+csv.field_size_limit(sys.maxsize)
 
 BAD_ENCODING = "bad_encoding"
 UNTERMINATED_QUOTE = "unterminated_quote"
@@ -32,6 +36,30 @@ def _records(text: str, strict: bool) -> list[list[str]]:
     return [rec for rec in reader if rec]
 
 
+def _ends_inside_quotes(text: str) -> bool:
+    """True when a quoted cell is still open at the end of the text.
+
+    Follows the reader's rules: a quote opens a cell only at its start, two
+    quotes inside it are one literal quote, and any other quote closes it.
+    """
+    inside = False
+    at_cell_start = True
+    i, n = 0, len(text)
+    while i < n:
+        ch = text[i]
+        if inside:
+            if ch == '"':
+                if i + 1 < n and text[i + 1] == '"':
+                    i += 1
+                else:
+                    inside = False
+        elif ch == '"' and at_cell_start:
+            inside = True
+        at_cell_start = not inside and ch in ",\r\n"
+        i += 1
+    return inside
+
+
 def parse_csv_body(data: bytes) -> tuple[list[str], list[list[str]], str | None]:
     """Return (header, data rows, malformed reason or None)."""
     reason = None
@@ -45,7 +73,7 @@ def parse_csv_body(data: bytes) -> tuple[list[str], list[list[str]], str | None]
     try:
         records = _records(text, strict=True)
     except csv.Error as err:
-        if reason is None and "unexpected end of data" in str(err):
+        if reason is None and ("unexpected end of data" in str(err) or _ends_inside_quotes(text)):
             reason = UNTERMINATED_QUOTE
         records = _records(text, strict=False)
     if not records:

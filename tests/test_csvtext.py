@@ -50,3 +50,15 @@ def test_invalid_utf8_wins_over_other_reasons():
 def test_header_only_and_empty():
     assert parse_csv_body(b"host,lane\n") == (["host", "lane"], [], None)
     assert parse_csv_body(b"") == ([], [], None)
+
+
+def test_unclosed_quote_after_a_stray_quote():
+    # A quote closed mid-cell ("a"b) is lenient text; the later open quote still counts.
+    assert parse_csv_body(b'h1,h2\n"a"b,1\n2,"open\n')[2] == UNTERMINATED_QUOTE
+    assert parse_csv_body(b'h1,h2\n"a"b,1\n2,"closed"\n')[2] is None
+
+
+def test_long_cells_are_read_whole():
+    long_text = "x" * 300_000
+    header, rows, reason = parse_csv_body(f'h1,notes\n1,"{long_text}"\n'.encode())
+    assert reason is None and rows == [["1", long_text]]
