@@ -542,3 +542,29 @@ def approx_distinct_links(labelled: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(link, rsd).alias("links"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def weekly_link_ber(labelled: DataFrame) -> DataFrame:
+    """PRBS bit error rate per link and UTC week (weeks start on Monday).
+
+    Links are (system, chip, port, lane), all present; rows need a test time
+    and both bit counts.  A rising weekly rate shows a link degrading before
+    it fails outright.
+    """
+    from rigroll.functions.text import utc_day
+
+    day = utc_day("test_ts")
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    ok = F.col("test_ts").isNotNull() & _both("bits_tested", "bit_errors")
+    for c in ("system", *LINK):
+        ok = ok & F.col(c).isNotNull()
+    agg = (
+        labelled.where((F.col("kind") == "PRBS") & ok)
+        .groupBy("system", *LINK, monday.alias("week"))
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            F.sum("bits_tested").alias("bits"),
+            F.sum("bit_errors").alias("errors"),
+        )
+    )
+    return agg.withColumn("ber", F.when(F.col("bits") != 0, F.col("errors") / F.col("bits")))

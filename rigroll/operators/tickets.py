@@ -278,3 +278,15 @@ def shared_content_edges(outcomes: DataFrame) -> DataFrame:
         .select("content_sha256")
     )
     return pairs.join(shared, "content_sha256", "left_semi")
+
+
+def retriable_fetches(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Failed CSV fetches of requested issues that a server error (5xx) caused.
+
+    These are worth fetching again; missing uris and client errors are not.
+    """
+    asked = requests.select(F.col("ticket_key").alias("issue_key")).distinct()
+    failed = outcomes.where(
+        ~F.col("fetch_ok") & F.col("http_status").between(500, 599)
+    ).join(asked, "issue_key", "left_semi")
+    return failed.select("issue_key", "att_pos", "filename", "uri", "http_status")

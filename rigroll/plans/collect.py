@@ -274,3 +274,8 @@ def upsert_issue_export(spark: SparkSession, table: str, export: DataFrame) -> D
     merged = T.current_issues(export) if existing is None else T.merge_issue_export(existing, export)
     path = versions.write_version(merged.repartition("issue_key"), table)
     return spark.read.parquet(path)
+
+
+def retriable_fetches(spark: SparkSession, root: str) -> DataFrame:
+    inp = load_inputs(spark, root)
+    return T.retriable_fetches(inp.requests, inp.outcomes)

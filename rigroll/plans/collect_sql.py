@@ -182,3 +182,11 @@ FROM (
   AND NOT starts_with(landed_name, '.') AND content_bytes > 0)
 """
 )
+
+RETRIABLE_FETCHES_SQL = _with(
+    """
+SELECT issue_key, att_pos, filename, uri, http_status FROM outcome
+WHERE NOT fetch_ok AND http_status BETWEEN 500 AND 599
+  AND issue_key IN (SELECT ticket_key FROM req)
+"""
+)

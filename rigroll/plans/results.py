@@ -160,3 +160,7 @@ def link_count_exact(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("firmware").agg(
         F.count_distinct(F.when(whole, F.struct("system", "chip", "port", "lane"))).alias("links")
     )
+
+
+def weekly_link_ber(spark: SparkSession, root: str) -> DataFrame:
+    return R.weekly_link_ber(_labelled(spark, root))

@@ -356,3 +356,20 @@ SELECT system, firmware, kind, system || '_' || firmware AS report_name, CAST(co
 FROM lab GROUP BY system, firmware, kind
 """
 )
+
+WEEKLY_LINK_BER_SQL = _with(
+    """
+SELECT system, chip, port, lane, week, samples, bits, errors,
+  CASE WHEN bits <> 0 THEN CAST(errors AS DOUBLE) / bits END AS ber
+FROM (
+  SELECT system, chip, port, lane,
+    CAST(date_trunc('week', CAST(timezone('UTC', test_ts) AS DATE)) AS DATE) AS week,
+    CAST(count(*) AS BIGINT) AS samples, CAST(sum(bits_tested) AS BIGINT) AS bits,
+    CAST(sum(bit_errors) AS BIGINT) AS errors
+  FROM lab WHERE kind = 'PRBS' AND test_ts IS NOT NULL AND bits_tested IS NOT NULL
+    AND bit_errors IS NOT NULL AND system IS NOT NULL AND chip IS NOT NULL
+    AND port IS NOT NULL AND lane IS NOT NULL
+  GROUP BY ALL
+)
+"""
+)

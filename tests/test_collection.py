@@ -26,6 +26,7 @@ CASES = [
     ("fetch_failures_by_status", S.FETCH_FAILURES_BY_STATUS_SQL),
     ("duplicate_attachment_content", S.DUPLICATE_ATTACHMENT_CONTENT_SQL),
     ("current_issue_versions", S.CURRENT_ISSUE_VERSIONS_SQL),
+    ("retriable_fetches", S.RETRIABLE_FETCHES_SQL),
 ]
 
 

@@ -34,6 +34,7 @@ CASES = [
     ("reloaded_files", S.RELOADED_FILES_SQL, None),
     ("late_landings", S.LATE_LANDINGS_SQL, None),
     ("group_report", S.GROUP_REPORT_SQL, None),
+    ("weekly_link_ber", S.WEEKLY_LINK_BER_SQL, None),
 ]
 
 
