@@ -240,28 +240,31 @@ def missing_systems(admitted_files: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def run_totals(labels: DataFrame, labelled: DataFrame) -> DataFrame:
-    """One row: groups processed, generated and failed; files and rows counted."""
-    files = labels.agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("files_admitted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("files_rejected"),
-    )
+    """One row: groups processed, generated and failed; files and rows counted.
+
+    Per-group row counts and per-file admission flags are stacked into one
+    table, so all totals come from a single global aggregate.
+    """
     groups = admitted(labels).select(*GROUP).distinct()
     with_rows = labelled.where(F.col("kind").isin("PRBS", "DATA")).groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    per_group = groups.join(with_rows, list(GROUP), "left").agg(
-        F.count(F.lit(1)).alias("groups_processed"),
-        F.count_if(F.col("_rows") > 0).alias("groups_generated"),
-        F.count_if(F.col("_rows").isNull()).alias("groups_failed"),
-    )
-    rows = labelled.agg(F.count(F.lit(1)).alias("rows_compiled"))
-    return per_group.crossJoin(files).crossJoin(rows).select(
-        "groups_processed",
-        "groups_generated",
-        "groups_failed",
-        "files_admitted",
-        "files_rejected",
-        "rows_compiled",
+    per_group = groups.join(with_rows, list(GROUP), "left").select(
+        F.lit(True).alias("_group"), "_rows", F.lit(None).cast("boolean").alias("_admitted")
+    )
+    per_file = labels.select(
+        F.lit(False).alias("_group"),
+        F.lit(None).cast("bigint").alias("_rows"),
+        F.col("reject_reason").isNull().alias("_admitted"),
+    )
+    g = F.col("_group")
+    return per_group.unionByName(per_file).agg(
+        F.count_if(g).alias("groups_processed"),
+        F.count_if(g & (F.col("_rows") > 0)).alias("groups_generated"),
+        F.count_if(g & F.col("_rows").isNull()).alias("groups_failed"),
+        F.count_if(~g & F.col("_admitted")).alias("files_admitted"),
+        F.count_if(~g & ~F.col("_admitted")).alias("files_rejected"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows_compiled"),
     )
 
 

@@ -373,3 +373,20 @@ FROM (
 )
 """
 )
+
+REFRESHED_SUMMARIES_SQL = _with(
+    """
+, changed AS (
+  SELECT DISTINCT system, firmware FROM lab
+  WHERE landed_at >= (SELECT max(landed_at) FROM result_rows) - INTERVAL 7 DAY
+),
+lane_status AS (
+  SELECT system, firmware, kind, lane, status, false AS status_total, CAST(count(*) AS BIGINT) AS rows
+  FROM lab GROUP BY system, firmware, kind, lane, status
+  UNION ALL
+  SELECT system, firmware, kind, lane, NULL AS status, true AS status_total, CAST(count(*) AS BIGINT) AS rows
+  FROM lab GROUP BY system, firmware, kind, lane
+)
+SELECT p.* FROM lane_status p SEMI JOIN changed c ON p.system = c.system AND p.firmware = c.firmware
+"""
+)

@@ -185,3 +185,9 @@ def test_consolidation_fails_without_files(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     with pytest.raises(LP.NothingToConsolidate):
         LP.run_consolidation(spark, f"{scratch}/empty", f"{scratch}/out")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_summaries_equal_whole_input_pivot(spark, scale):
+    root = table_root(scale)
+    assert_same(K.refresh_summaries(spark, root), root, results_sql.REFRESHED_SUMMARIES_SQL)
