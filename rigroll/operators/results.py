@@ -424,39 +424,61 @@ def pass_rate(passed: str, failed: str):
     return F.when(done > 0, F.col(passed) / done)
 
 
-def lane_failure_streaks(labelled: DataFrame) -> DataFrame:
+def lane_failure_streaks(labelled: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
     """Longest run of consecutive FAIL measurements per link, earliest on ties.
 
-    Gaps and islands: within a link ordered by (test_ts, row_id), the
-    difference between the overall position and the position among rows of
-    the same outcome is constant along a run.
+    A FAIL row's run is identified by how many non-FAIL rows come before it
+    on its link (in test_ts, row_id order).  That count is the running total
+    over the link's earlier time buckets (a small per-bucket table) plus the
+    count earlier in the row's own bucket, so rows are only ever sorted
+    within one (link, hour): a link holding a large share of all rows still
+    spreads over many tasks.  Runs and the best run per link are then plain
+    aggregates.
     """
     link = ["system", *LINK]
     ok = F.col("test_ts").isNotNull()
     for c in link:
         ok = ok & F.col(c).isNotNull()
     rows = labelled.where(ok).select(
-        *link, "test_ts", "row_id", (norm_status("status") == "FAIL").alias("_fail")
-    ).withColumn("_fail", F.coalesce("_fail", F.lit(False)))
-    order = ["test_ts", "row_id"]
-    pos = F.row_number().over(Window.partitionBy(*link).orderBy(*order))
-    pos_same = F.row_number().over(Window.partitionBy(*link, "_fail").orderBy(*order))
+        *link,
+        "test_ts",
+        "row_id",
+        F.coalesce(norm_status("status") == "FAIL", F.lit(False)).alias("_fail"),
+        F.floor(F.unix_micros("test_ts") / F.lit(bucket_micros)).alias("_bucket"),
+    )
+    passes = (~F.col("_fail")).cast("long")
+    per_bucket = rows.groupBy(*link, "_bucket").agg(F.sum(passes).alias("_passes"))
+    before_bucket = Window.partitionBy(*link).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_bucket.select(
+        *link, "_bucket", F.coalesce(F.sum("_passes").over(before_bucket), F.lit(0)).alias("_offset")
+    )
+    in_bucket = Window.partitionBy(*link, "_bucket").orderBy("test_ts", "row_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    keyed = rows.withColumn("_local", F.coalesce(F.sum(passes).over(in_bucket), F.lit(0)))
     runs = (
-        rows.withColumn("_run", pos - pos_same)
-        .where("_fail")
-        .groupBy(*link, "_run")
+        keyed.where("_fail")
+        .join(offsets, [*link, "_bucket"])
+        .groupBy(*link, (F.col("_offset") + F.col("_local")).alias("_run"))
         .agg(
             F.count(F.lit(1)).alias("longest"),
-            F.min("test_ts").alias("started_at"),
-            F.max("test_ts").alias("ended_at"),
             F.min(F.struct("test_ts", "row_id")).alias("_start"),
+            F.max("test_ts").alias("ended_at"),
         )
     )
-    best = Window.partitionBy(*link).orderBy(F.desc("longest"), "_start")
-    return (
-        runs.withColumn("_pick", F.row_number().over(best))
-        .where(F.col("_pick") == 1)
-        .select(*link, "longest", "started_at", "ended_at")
+    rank = F.struct(
+        F.col("longest"),
+        (-F.unix_micros(F.col("_start.test_ts"))).alias("_t"),
+        (-F.col("_start.row_id")).alias("_r"),
+    )
+    best = runs.groupBy(*link).agg(F.max_by(F.struct("longest", "_start", "ended_at"), rank).alias("_b"))
+    return best.select(
+        *link,
+        F.col("_b.longest").alias("longest"),
+        F.col("_b._start.test_ts").alias("started_at"),
+        F.col("_b.ended_at").alias("ended_at"),
     )
 
 
