@@ -170,15 +170,42 @@ def read_results(parsed: DataFrame) -> DataFrame:
 def _row_offsets(good: DataFrame) -> DataFrame:
     """Per file, the number of rows of earlier files of its (system, firmware, kind).
 
-    A running total over a table of one row per file, ordered by name.
+    A distributed running total over the one-row-per-file table: the table
+    is range-partitioned by (group, file_name), each range is summed up
+    within itself, and each range is offset by the totals of the group's
+    earlier ranges (a table of one row per range).  A group with very many
+    files is thus split over many tasks.
     """
-    sizes = good.select("system", "firmware", "kind", "file_name", F.size("rows").alias("_n"))
-    order = (
-        Window.partitionBy("system", "firmware", "kind")
-        .orderBy("file_name")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    group = ["system", "firmware", "kind"]
+    sizes = good.select(*group, "file_name", F.size("rows").alias("_n"))
+    ranges = good.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = sizes.repartitionByRange(int(ranges), *group, "file_name").withColumn(
+        "_range", F.spark_partition_id()
+    )
+    earlier = Window.unboundedPreceding
+    range_totals = ranged.groupBy(*group, "_range").agg(F.sum("_n").alias("_t"))
+    range_offsets = range_totals.select(
+        *group,
+        "_range",
+        F.coalesce(
+            F.sum("_t").over(Window.partitionBy(*group).orderBy("_range").rowsBetween(earlier, -1)),
+            F.lit(0),
+        ).alias("_base"),
+    )
+    local = ranged.select(
+        *group,
+        "_range",
+        "file_name",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*group, "_range").orderBy("file_name").rowsBetween(earlier, -1)
+            ),
+            F.lit(0),
+        ).alias("_local"),
+    )
+    return local.join(range_offsets, [*group, "_range"]).select(
+        "file_name", (F.col("_base") + F.col("_local")).alias("_offset")
     )
-    return sizes.select("file_name", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
 
 
 def _numbered_rows(labelled_files: DataFrame) -> DataFrame:

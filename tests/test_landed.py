@@ -209,3 +209,24 @@ def test_header_drift(spark, case):
     for n, (header, _, _) in b.parsed.items():
         by[tuple(header)].append(n)
     _same(P.header_drift_report(spark, root), [(list(h), len(ns), min(ns), len(h)) for h, ns in by.items()])
+
+
+def test_row_numbers_continue_across_ranges(spark):
+    from rigroll.operators.landed import compiled_rows
+
+    # One big group spread over every range partition, plus a small second group.
+    files = [(f"f{i:03d}.csv", "s1", "v1_0_0", "PRBS", ["host"], [["h"]] * (i % 5 + 1), None) for i in range(60)]
+    files += [("g.csv", "s2", "v1_0_0", "DATA", ["host"], [["h"], ["h"]], None)]
+    df = spark.createDataFrame(
+        files,
+        "file_name string, system string, firmware string, kind string, header array<string>, "
+        "rows array<array<string>>, malformed string",
+    )
+    got = sorted((r.system, r.row_no, r.file_name, r.row_idx) for r in compiled_rows(df).collect())
+    expected, counters = [], {}
+    for name, system, *_rest in sorted(files):
+        for j in range(len(_rest[3])):
+            n = counters.get(system, 0)
+            expected.append((system, n, name, j))
+            counters[system] = n + 1
+    assert got == sorted(expected)
