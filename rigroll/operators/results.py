@@ -153,7 +153,6 @@ def extract_system(current: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-
 def compile_stats(labelled: DataFrame, columns=PAYLOAD_COLUMNS) -> DataFrame:
     """Rows, files and filled columns per (system, firmware, kind).
 
@@ -185,13 +184,6 @@ def split_by_kind(labelled: DataFrame, columns=PAYLOAD_COLUMNS) -> DataFrame:
     return long.where(F.col("rows_filled") > 0)
 
 
-def kind_table(labelled: DataFrame, kind: str, filled_columns) -> DataFrame:
-    """The rows of one kind, with only the columns that kind fills."""
-    return labelled.where(F.col("kind") == kind).select(
-        "system", "firmware", "kind", "file_name", "row_idx", *filled_columns
-    )
-
-
 def group_summary(labelled: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per group: rows and contributing files of each kind.
 

@@ -181,13 +181,6 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from pyarrow import fs
-
-    filesystem, base = fs.FileSystem.from_uri(path)
-    return filesystem.get_file_info(base).type != fs.FileType.NotFound
-
-
 # ---------------------------------------------------------------------------
 # Incremental consolidation with restart
 # ---------------------------------------------------------------------------

@@ -152,15 +152,5 @@ def group_report(spark: SparkSession, root: str) -> DataFrame:
     return R.group_summary(R.label_rows(current, labels), R.admitted(labels))
 
 
-def link_count_exact(labelled: DataFrame) -> DataFrame:
-    """Exact distinct link count per firmware, to check the approximate report."""
-    whole = F.lit(True)
-    for c in ("system", "chip", "port", "lane"):
-        whole = whole & F.col(c).isNotNull()
-    return labelled.groupBy("firmware").agg(
-        F.count_distinct(F.when(whole, F.struct("system", "chip", "port", "lane"))).alias("links")
-    )
-
-
 def weekly_link_ber(spark: SparkSession, root: str) -> DataFrame:
     return R.weekly_link_ber(_labelled(spark, root))
