@@ -43,26 +43,27 @@ def export_groups(
     and kind fills, and ``read_raw`` shows a kind only its filled columns.  ``rewritten`` lists groups
     whose earlier output is replaced; any kind such a group no longer has
     gets a zero-row manifest entry, so no stale output stays current.
-    Returns the manifest entries written (system, firmware, kind, rows).
+    Returns the manifest entries written (system, firmware, kind, rows,
+    files, columns).
     """
     spark = labelled.sparkSession
     run_id = run_id or outputs.new_run_id()
     entries = labelled.groupBy(*GROUP, "kind").agg(
         F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("file_name").alias("files"),
         *[F.count(c).alias(f"_n_{c}") for c in R.PAYLOAD_COLUMNS],
     )
     filled = F.array_compact(
         F.array(*[F.when(F.col(f"_n_{c}") > 0, F.lit(c)) for c in R.PAYLOAD_COLUMNS])
     )
-    entries = entries.select(*GROUP, "kind", "rows", filled.alias("columns"))
+    entries = entries.select(*GROUP, "kind", "rows", "files", filled.alias("columns"))
     entries = _persist(entries, f"{out_dir}/_work/entries-{run_id}")
     raw = labelled.select(*GROUP, "kind", "file_name", "row_idx", *R.PAYLOAD_COLUMNS)
     outputs.append_group_data(raw, f"{out_dir}/raw", run_id, fmt, sizes=entries)
     outputs.append_group_data(R.pivot_summary(labelled), f"{out_dir}/summary", run_id, by_group=False)
+    entries_all = entries.select(*GROUP, "kind", "rows", "columns")
     if rewritten is not None:
-        entries_all = entries.unionByName(outputs.tombstones(rewritten, entries, KINDS))
-    else:
-        entries_all = entries
+        entries_all = entries_all.unionByName(outputs.tombstones(rewritten, entries, KINDS))
     outputs.append_manifest(spark, out_dir, entries_all, run_id)
     return entries
 
@@ -105,12 +106,59 @@ def run_result_consolidation(
             raise NothingSelected("no group matches the requested systems")
         admitted = admitted.join(selected.select(*GROUP), GROUP, "left_semi")
     labelled = current.join(admitted, "file_name")
-    export_groups(labelled, out_dir, fmt=fmt)
-    groups = _persist(R.group_summary(labelled, admitted), f"{out_dir}/groups")
-    R.run_totals(catalog, labelled).write.mode("errorifexists").parquet(f"{out_dir}/run_totals")
+    entries = export_groups(labelled, out_dir, fmt=fmt)
+    groups = _persist(group_report_from_entries(entries, admitted), f"{out_dir}/groups")
+    run_totals_from_entries(entries, catalog).write.mode("errorifexists").parquet(f"{out_dir}/run_totals")
     return groups
 
 
+def group_report_from_entries(entries: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Per-group report from the per-(group, kind) entries; every admitted group appears."""
+    zero = F.lit(0).cast("bigint")
+
+    def of(kind: str, measure: str):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(measure))), zero)
+
+    per = entries.groupBy(*GROUP).agg(
+        of("PRBS", "rows").alias("prbs_rows"),
+        of("DATA", "rows").alias("data_rows"),
+        of("PRBS", "files").alias("prbs_files"),
+        of("DATA", "files").alias("data_files"),
+    )
+    out = admitted.select(*GROUP).distinct().join(per, GROUP, "left")
+    return out.select(
+        *GROUP,
+        report_name("system", "firmware").alias("report_name"),
+        *[F.coalesce(c, zero).alias(c) for c in ("prbs_rows", "data_rows", "prbs_files", "data_files")],
+        (F.coalesce("prbs_rows", zero) + F.coalesce("data_rows", zero) > 0).alias("generated"),
+    )
+
+
+def run_totals_from_entries(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Run totals from the per-(group, kind) entries and the file catalog."""
+    per_group = (
+        R.admitted(catalog)
+        .select(*GROUP)
+        .distinct()
+        .join(entries.groupBy(*GROUP).agg(F.sum("rows").alias("_rows")), GROUP, "left")
+        .select(F.lit(True).alias("_group"), "_rows", F.lit(None).cast("boolean").alias("_admitted"))
+    )
+    per_file = catalog.select(
+        F.lit(False).alias("_group"),
+        F.lit(None).cast("bigint").alias("_rows"),
+        F.col("reject_reason").isNull().alias("_admitted"),
+    )
+    g = F.col("_group")
+    return per_group.unionByName(per_file).agg(
+        F.count_if(g).alias("groups_processed"),
+        F.count_if(g & (F.col("_rows") > 0)).alias("groups_generated"),
+        F.count_if(g & ~(F.coalesce(F.col("_rows"), F.lit(0)) > 0)).alias("groups_failed"),
+        F.count_if(~g & F.col("_admitted")).alias("files_admitted"),
+        F.count_if(~g & ~F.col("_admitted")).alias("files_rejected"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows_compiled"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # (spark, table_root) jobs
 # ---------------------------------------------------------------------------
