@@ -237,40 +237,82 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
 class IncrementalConsolidation:
     """Apply batches of newly landed rows to a current-rows table and outputs.
 
-    State per applied batch: the current rows, the per-file labels, both
-    written as new folders, and recorded in an append-only progress table
-    only after the batch's outputs are written.  A batch that was recorded
-    is never applied twice; one that was not is applied again from the last
-    recorded state.
+    The current rows and the per-file labels are kept in ``buckets`` hash
+    buckets of file_name (``current/bucket=B/run=R``, ``labels/...``).  A
+    batch rewrites only the buckets its files fall in, as new ``run``
+    folders, so the cost of a batch follows its size, not the table's.
+    After the batch's outputs are written, one row (batch, run, buckets,
+    extra) is appended to the progress record; the current version of a
+    bucket is the latest recorded run that rewrote it.  A recorded batch is
+    never applied twice; an unrecorded attempt's folders are never read.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, buckets: int = 64):
         self.spark = spark
         self.out_dir = out_dir
+        self.buckets = buckets
         self.progress = f"{out_dir}/_progress"
 
-    def recorded(self) -> DataFrame | None:
+    def _recorded(self) -> list:
         try:
-            return self.spark.read.parquet(self.progress)
+            return self.spark.read.parquet(self.progress).collect()  # one small row per batch
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
+                return []
             raise
 
     def last_state(self):
-        rec = self.recorded()
-        if rec is None:
+        rows = self._recorded()
+        if not rows:
             return set(), None
-        rows = rec.collect()  # one small row per applied batch
-        done = {r.batch for r in rows}
-        last = max(rows, key=lambda r: r.batch)
-        return done, last
+        return {r.batch for r in rows}, max(rows, key=lambda r: r.batch)
+
+    def _versions(self, rows, only=None) -> DataFrame:
+        """(bucket, run) of the current version of each bucket (at most ``buckets`` rows)."""
+        latest = {}
+        for r in sorted(rows, key=lambda r: r.batch):
+            for b in r.buckets:
+                latest[b] = r.run
+        pairs = [(b, run) for b, run in latest.items() if only is None or b in only]
+        return self.spark.createDataFrame(pairs, "bucket int, run string")
+
+    def _read(self, table: str, rows, template: DataFrame, only=None) -> DataFrame:
+        versions = self._versions(rows, only)
+        if not rows or versions.isEmpty():
+            return template.limit(0)
+        from pyspark.sql import types as T
+
+        schema = T.StructType(
+            [*template.schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("run", T.StringType())]
+        )
+        data = (
+            self.spark.read.schema(schema)
+            .option("basePath", f"{self.out_dir}/{table}")
+            .parquet(f"{self.out_dir}/{table}")
+        )
+        return data.join(F.broadcast(versions), ["bucket", "run"], "left_semi").drop("bucket", "run")
+
+    def _bucket(self, col: str = "file_name"):
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+
+    def _write(self, df: DataFrame, table: str, run: str, spread: str) -> None:
+        # Up to 8 writers per bucket, so a bucket holding one very large file
+        # is not written by a single task.
+        (
+            df.withColumn("bucket", self._bucket())
+            .withColumn("run", F.lit(run))
+            .repartition("bucket", F.pmod(F.xxhash64(F.col(spread)), F.lit(8)))
+            .write.mode("append")
+            .partitionBy("bucket", "run")
+            .parquet(f"{self.out_dir}/{table}")
+        )
 
-    def _state_frames(self, last, template: DataFrame):
-        if last is None:
-            empty_rows = template.limit(0)
-            return empty_rows, R.file_labels(empty_rows)
-        return self.spark.read.parquet(last.current), self.spark.read.parquet(last.labels)
+    def current(self, template: DataFrame) -> DataFrame:
+        """All current rows (every bucket's current version)."""
+        return self._read("current", self._recorded(), template)
+
+    def labels(self, template: DataFrame) -> DataFrame:
+        return self._read("labels", self._recorded(), R.file_labels(template.limit(0)))
 
     def apply(self, batch: int, new_rows: DataFrame, export: bool = True, extra=None) -> bool:
         """Apply one batch; returns False when it was already applied.
@@ -280,48 +322,53 @@ class IncrementalConsolidation:
         that writes a derived table for this batch at ``path`` from the
         labelled rows of the touched files before and after the batch.
         """
-        done, last = self.last_state()
-        if batch in done:
+        recorded = self._recorded()
+        if any(r.batch == batch for r in recorded):
             return False
-        prev, prev_labels = self._state_frames(last, new_rows)
-        attempt = uuid.uuid4().hex[:12]
-        touched = new_rows.select("file_name").distinct()
-        touched = _persist(touched, f"{self.out_dir}/_work/touched-{batch}-{attempt}")
-        kept = prev.join(touched, "file_name", "left_anti")
-        redo = R.current_rows(prev.join(touched, "file_name", "left_semi").unionByName(new_rows))
-        current = _persist(kept.unionByName(redo), f"{self.out_dir}/current/b{batch:06d}-{attempt}")
-        new_file_labels = R.file_labels(current.join(touched, "file_name", "left_semi"))
-        labels = _persist(
-            prev_labels.join(touched, "file_name", "left_anti").unionByName(new_file_labels),
-            f"{self.out_dir}/labels/b{batch:06d}-{attempt}",
+        last = max(recorded, key=lambda r: r.batch) if recorded else None
+        run = f"b{batch:09d}-{uuid.uuid4().hex[:12]}"
+        touched = _persist(
+            new_rows.select("file_name").distinct().withColumn("bucket", self._bucket()),
+            f"{self.out_dir}/_work/touched-{run}",
         )
-        before = R.admitted(prev_labels.join(touched, "file_name", "left_semi")).select(*GROUP)
-        after = R.admitted(new_file_labels).select(*GROUP)
-        groups = _persist(
-            before.unionByName(after).distinct(), f"{self.out_dir}/_work/groups-{batch}-{attempt}"
+        hit = sorted(r.bucket for r in touched.select("bucket").distinct().collect())  # <= buckets
+        label_template = R.file_labels(new_rows.limit(0))
+        prev = self._read("current", recorded, new_rows, set(hit))
+        prev_labels = self._read("labels", recorded, label_template, set(hit))
+        files = touched.select("file_name")
+        kept = prev.join(files, "file_name", "left_anti")
+        redo = R.current_rows(prev.join(files, "file_name", "left_semi").unionByName(new_rows))
+        self._write(kept.unionByName(redo), "current", run, spread="row_id")
+        rewritten = self._read("current", [*recorded, _Step(batch + 0.5, run, hit)], new_rows, set(hit))
+        new_file_labels = R.file_labels(rewritten.join(files, "file_name", "left_semi"))
+        self._write(
+            prev_labels.join(files, "file_name", "left_anti").unionByName(new_file_labels),
+            "labels",
+            run,
+            spread="file_name",
         )
+        new_file_labels = _persist(new_file_labels, f"{self.out_dir}/_work/labels-{run}")
+        before = R.admitted(prev_labels.join(files, "file_name", "left_semi")).select(*GROUP)
+        after = R.admitted(new_file_labels).select(*GROUP)
+        groups = _persist(before.unionByName(after).distinct(), f"{self.out_dir}/_work/groups-{run}")
         if export:
-            affected = R.admitted(labels).join(groups, GROUP, "left_semi")
+            steps = [*recorded, _Step(batch + 0.5, run, hit)]
+            all_labels = self._read("labels", steps, label_template)
+            affected = R.admitted(all_labels).join(groups, GROUP, "left_semi")
+            current = self._read("current", steps, new_rows)
             export_groups(current.join(affected, "file_name"), self.out_dir, rewritten=groups)
         extra_path = None
         if extra is not None:
-            extra_path = f"{self.out_dir}/extra/b{batch:06d}-{attempt}"
+            extra_path = f"{self.out_dir}/extra/{run}"
             prev_touched = R.label_rows(
-                prev.join(touched, "file_name", "left_semi"),
-                prev_labels.join(touched, "file_name", "left_semi"),
+                prev.join(files, "file_name", "left_semi"),
+                prev_labels.join(files, "file_name", "left_semi"),
             )
-            next_touched = R.label_rows(current.join(touched, "file_name", "left_semi"), new_file_labels)
+            next_touched = R.label_rows(rewritten.join(files, "file_name", "left_semi"), new_file_labels)
             extra(prev_touched, next_touched, None if last is None else last.extra, extra_path)
         self.spark.createDataFrame(
-            [
-                (
-                    batch,
-                    f"{self.out_dir}/current/b{batch:06d}-{attempt}",
-                    f"{self.out_dir}/labels/b{batch:06d}-{attempt}",
-                    extra_path,
-                )
-            ],
-            "batch long, current string, labels string, extra string",
+            [(batch, run, hit, extra_path)],
+            "batch long, run string, buckets array<int>, extra string",
         ).write.mode("append").parquet(self.progress)
         return True
 
@@ -329,13 +376,19 @@ class IncrementalConsolidation:
         _, last = self.last_state()
         return None if last is None else last.extra
 
-    def group_report(self) -> DataFrame:
-        _, last = self.last_state()
-        current = self.spark.read.parquet(last.current)
-        labels = self.spark.read.parquet(last.labels)
+    def group_report(self, template: DataFrame) -> DataFrame:
+        current = self.current(template)
+        labels = self.labels(template)
         return R.group_summary(R.label_rows(current, labels), R.admitted(labels))
 
 
+class _Step:
+    """A progress entry not yet recorded: lets a batch read the buckets it just wrote."""
+
+    def __init__(self, batch, run, buckets):
+        self.batch, self.run, self.buckets, self.extra = batch, run, buckets, None
+
+
 def landed_at_batches(rows: DataFrame, batches: int):
     """Equal landed_at ranges covering every row, as (index, filter) pairs."""
     lo, hi = rows.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
@@ -357,7 +410,7 @@ def run_incremental_consolidation(
             return None
         if job.apply(b, rows.where(cond)):
             applied += 1
-    return job.group_report()
+    return job.group_report(rows)
 
 
 def consolidate_restart(spark: SparkSession, root: str) -> DataFrame:
@@ -375,6 +428,5 @@ def current_result_rows_table(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, RESULT_ROWS)
     for b, cond in landed_at_batches(rows, 2):
         job.apply(b, rows.where(cond), export=False)
-    _, last = job.last_state()
-    current = spark.read.parquet(last.current)
+    current = job.current(rows)
     return current.select(*R.ROW_KEY_COLUMNS, *[c for c in current.columns if c not in R.ROW_KEY_COLUMNS])
