@@ -68,9 +68,15 @@ def export_groups(
     return entries
 
 
-def read_raw(spark: SparkSession, out_dir: str, kind: str, fmt: str = "parquet") -> DataFrame:
-    """Current raw rows of one kind, with only the payload columns that kind fills."""
-    return outputs.read_current(spark, out_dir, "raw", kind, fmt, payload=R.PAYLOAD_COLUMNS)
+def read_raw(
+    spark: SparkSession, out_dir: str, kind: str, fmt: str = "parquet", payload_all: bool = False
+) -> DataFrame:
+    """Current raw rows of one kind, with only the payload columns that kind fills.
+
+    ``payload_all`` keeps every payload column (the stored schema).
+    """
+    payload = None if payload_all else R.PAYLOAD_COLUMNS
+    return outputs.read_current(spark, out_dir, "raw", kind, fmt, payload=payload)
 
 
 def manifest_view(entries: DataFrame) -> DataFrame:
@@ -351,12 +357,16 @@ class IncrementalConsolidation:
         before = R.admitted(prev_labels.join(files, "file_name", "left_semi")).select(*GROUP)
         after = R.admitted(new_file_labels).select(*GROUP)
         groups = _persist(before.unionByName(after).distinct(), f"{self.out_dir}/_work/groups-{run}")
+        next_touched = R.label_rows(rewritten.join(files, "file_name", "left_semi"), new_file_labels)
         if export:
-            steps = [*recorded, _Step(batch + 0.5, run, hit)]
-            all_labels = self._read("labels", steps, label_template)
-            affected = R.admitted(all_labels).join(groups, GROUP, "left_semi")
-            current = self._read("current", steps, new_rows)
-            export_groups(current.join(affected, "file_name"), self.out_dir, rewritten=groups)
+            # A group's new output is its previous output without the touched
+            # files' rows, plus the touched files' rows that now label into it.
+            columns = [*GROUP, "kind", "file_name", "row_idx", *R.PAYLOAD_COLUMNS]
+            kept_rows = self._group_output(groups, next_touched.select(*columns)).join(
+                files, "file_name", "left_anti"
+            )
+            fresh = next_touched.join(groups, GROUP, "left_semi").select(*columns)
+            export_groups(kept_rows.unionByName(fresh), self.out_dir, rewritten=groups)
         extra_path = None
         if extra is not None:
             extra_path = f"{self.out_dir}/extra/{run}"
@@ -364,7 +374,6 @@ class IncrementalConsolidation:
                 prev.join(files, "file_name", "left_semi"),
                 prev_labels.join(files, "file_name", "left_semi"),
             )
-            next_touched = R.label_rows(rewritten.join(files, "file_name", "left_semi"), new_file_labels)
             extra(prev_touched, next_touched, None if last is None else last.extra, extra_path)
         self.spark.createDataFrame(
             [(batch, run, hit, extra_path)],
@@ -372,6 +381,27 @@ class IncrementalConsolidation:
         ).write.mode("append").parquet(self.progress)
         return True
 
+    def _group_output(self, groups: DataFrame, template: DataFrame) -> DataFrame:
+        """Current raw output rows of the given groups (none before the first export)."""
+        try:
+            self.spark.read.parquet(f"{self.out_dir}/manifest").schema
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return template.limit(0)
+            raise
+        try:
+            parts = [
+                read_raw(self.spark, self.out_dir, kind, payload_all=True).withColumn("kind", F.lit(kind))
+                for kind in KINDS
+            ]
+        except Exception as err:
+            # Exports so far wrote no rows at all.
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err) and "PATH_NOT_FOUND" not in str(err):
+                raise
+            return template.limit(0)
+        out = parts[0].unionByName(parts[1]).join(groups, GROUP, "left_semi")
+        return out.select(*[F.col(f.name).cast(f.dataType) for f in template.schema.fields])
+
     def last_extra(self) -> str | None:
         _, last = self.last_state()
         return None if last is None else last.extra

@@ -70,14 +70,15 @@ def test_summaries_equal_pivot_over_raw(spark, scratch):
     assert_same(stored.select(cols), table_root("sf0.01"), results_sql.PIVOT_SUMMARY_SQL, cols)
 
 
-def test_incremental_with_stop_equals_full_run(spark, scratch):
-    rows = _rows(spark)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_with_stop_equals_full_run(spark, scratch, scale):
+    rows = _rows(spark, scale)
     full = K.run_result_consolidation(spark, rows, f"{scratch}/full")
     assert K.run_incremental_consolidation(spark, rows, f"{scratch}/inc", batches=5, stop_after=2) is None
     inc = K.run_incremental_consolidation(spark, rows, f"{scratch}/inc", batches=5)
     assert normalise(inc.collect()) == normalise(full.collect())
     assert _current_outputs(spark, f"{scratch}/inc") == _current_outputs(spark, f"{scratch}/full")
-    assert_same(inc, table_root("sf0.01"), results_sql.GROUP_REPORT_SQL)
+    assert_same(inc, table_root(scale), results_sql.GROUP_REPORT_SQL)
 
 
 def test_selected_systems(spark, scratch):
