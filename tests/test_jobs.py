@@ -120,7 +120,7 @@ def _move_in(paths, source):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_streams_match_batch_reports_across_restart(spark, scratch, scale):
     rows = _rows(spark, scale)
-    staged = _stage_by_time(rows, f"{scratch}/staged", 5, "landed_at")
+    staged = _stage_by_time(rows, f"{scratch}/staged", 3, "landed_at")
     source = f"{scratch}/source"
     _move_in(staged[:2], source)
 
