@@ -93,9 +93,10 @@ def firmware_sort_key(firmware: Column | str) -> Column:
     """Order firmware versions by major, minor, patch as integers, bare before erisc_."""
     fw = col_of(firmware)
     nums = F.regexp_extract_all(fw, F.lit(r"(\d+)"), 1)
+    # try_cast: a number too long for 38 digits sorts as null instead of failing.
     return F.struct(
-        F.get(nums, 0).cast("decimal(38,0)").alias("major"),
-        F.get(nums, 1).cast("decimal(38,0)").alias("minor"),
-        F.get(nums, 2).cast("decimal(38,0)").alias("patch"),
+        F.get(nums, 0).try_cast("decimal(38,0)").alias("major"),
+        F.get(nums, 1).try_cast("decimal(38,0)").alias("minor"),
+        F.get(nums, 2).try_cast("decimal(38,0)").alias("patch"),
         fw.startswith("erisc_").cast("int").alias("erisc"),
     )

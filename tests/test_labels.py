@@ -72,3 +72,15 @@ def test_strip_matches_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(ustrip("t")).collect()]
     assert got == [t.strip() for t in texts]
+
+
+def test_firmware_order_numeric_then_bare_before_erisc(spark):
+    from pyspark.sql import Window
+
+    from rigroll.functions.labels import firmware_sort_key
+
+    versions = ["v2_10_0", "erisc_v2_4_7", "v2_4_7", "v10_0_0", "v2_9_99", "v1_0_" + "9" * 45]
+    df = spark.createDataFrame([(v,) for v in versions], "fw string")
+    order = Window.orderBy(firmware_sort_key("fw"), "fw")
+    got = [r.fw for r in df.withColumn("n", F.row_number().over(order)).orderBy("n").collect()]
+    assert got == ["v1_0_" + "9" * 45, "v2_4_7", "erisc_v2_4_7", "v2_9_99", "v2_10_0", "v10_0_0"]
