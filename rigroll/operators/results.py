@@ -287,17 +287,33 @@ def _both(a: str, b: str):
     return F.col(a).isNotNull() & F.col(b).isNotNull()
 
 
+def exact_sum(c) -> F.Column:
+    """Sum accumulated as decimal(38,0): bit and packet counts summed over a
+    large group can pass the bigint range, where a bigint sum would fail."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast("decimal(38,0)"))
+
+
+def ratio(num: str, den: str) -> F.Column:
+    """num / den as a double, null when den is 0 or null."""
+    return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
+
+
+def as_bigint(c: str) -> F.Column:
+    """A count back as bigint (null only beyond the bigint range)."""
+    return F.col(c).try_cast("bigint").alias(c)
+
+
 def prbs_ber_summary(labelled: DataFrame) -> DataFrame:
     """Bits, errors and bit error rate per system, firmware and link (PRBS)."""
     ok = _both("bits_tested", "bit_errors")
     agg = labelled.where(F.col("kind") == "PRBS").groupBy(*GROUP, *LINK).agg(
         F.count_if(ok).alias("samples"),
-        F.sum(F.when(ok, F.col("bits_tested"))).alias("bits"),
-        F.sum(F.when(ok, F.col("bit_errors"))).alias("errors"),
+        exact_sum(F.when(ok, F.col("bits_tested"))).alias("bits"),
+        exact_sum(F.when(ok, F.col("bit_errors"))).alias("errors"),
     )
-    return agg.withColumn(
-        "ber",
-        F.when(F.col("bits") != 0, F.col("errors").cast("double") / F.col("bits").cast("double")),
+    return agg.select(
+        *GROUP, *LINK, "samples", as_bigint("bits"), as_bigint("errors"), ratio("errors", "bits").alias("ber")
     )
 
 
@@ -305,21 +321,18 @@ def packet_loss_summary(labelled: DataFrame) -> DataFrame:
     """Packets sent, received, lost and CRC errors per system, firmware and lane."""
     ok = _both("packets_sent", "packets_received")
     agg = labelled.where(F.col("kind") == "DATA").groupBy(*GROUP, "lane").agg(
-        F.sum(F.when(ok, F.col("packets_sent"))).alias("sent"),
-        F.sum(F.when(ok, F.col("packets_received"))).alias("received"),
-        F.coalesce(F.sum("crc_errors"), F.lit(0).cast("bigint")).alias("crc_errors"),
-    )
-    lost = F.col("sent") - F.col("received")
+        exact_sum(F.when(ok, F.col("packets_sent"))).alias("sent"),
+        exact_sum(F.when(ok, F.col("packets_received"))).alias("received"),
+        F.coalesce(exact_sum("crc_errors"), F.lit(0).cast("decimal(38,0)")).alias("crc_errors"),
+    ).withColumn("lost", F.col("sent") - F.col("received"))
     return agg.select(
         *GROUP,
         "lane",
-        "sent",
-        "received",
-        lost.alias("lost"),
-        "crc_errors",
-        F.when(F.col("sent") != 0, lost.cast("double") / F.col("sent").cast("double")).alias(
-            "loss_rate"
-        ),
+        as_bigint("sent"),
+        as_bigint("received"),
+        as_bigint("lost"),
+        as_bigint("crc_errors"),
+        ratio("lost", "sent").alias("loss_rate"),
     )
 
 
@@ -329,20 +342,18 @@ def firmware_ber_comparison(labelled: DataFrame) -> DataFrame:
     status = norm_status("status")
     agg = labelled.where(F.col("kind") == "PRBS").groupBy("firmware").agg(
         F.count_distinct("system").alias("systems"),
-        F.sum(F.when(ok, F.col("bits_tested"))).alias("bits"),
-        F.sum(F.when(ok, F.col("bit_errors"))).alias("errors"),
+        exact_sum(F.when(ok, F.col("bits_tested"))).alias("bits"),
+        exact_sum(F.when(ok, F.col("bit_errors"))).alias("errors"),
         F.count_if(status == "FAIL").alias("_fails"),
         F.count("status").alias("_with_status"),
     )
     return agg.select(
         "firmware",
         "systems",
-        "bits",
-        "errors",
-        F.when(F.col("bits") != 0, F.col("errors") / F.col("bits")).alias("ber"),
-        F.when(F.col("_with_status") > 0, F.col("_fails") / F.col("_with_status")).alias(
-            "fail_share"
-        ),
+        as_bigint("bits"),
+        as_bigint("errors"),
+        ratio("errors", "bits").alias("ber"),
+        ratio("_fails", "_with_status").alias("fail_share"),
     )
 
 
@@ -354,9 +365,9 @@ def firmware_regressions(labelled: DataFrame) -> DataFrame:
     per = (
         labelled.where((F.col("kind") == "PRBS") & ok)
         .groupBy(*GROUP)
-        .agg(F.sum("bits_tested").alias("bits"), F.sum("bit_errors").alias("errors"))
+        .agg(exact_sum("bits_tested").alias("bits"), exact_sum("bit_errors").alias("errors"))
         .where(F.col("bits") != 0)
-        .select(*GROUP, (F.col("errors") / F.col("bits")).alias("ber"))
+        .select(*GROUP, ratio("errors", "bits").alias("ber"))
     )
     order = Window.partitionBy("system").orderBy(firmware_sort_key("firmware"), "firmware")
     paired = per.select(
@@ -384,9 +395,9 @@ def worst_lanes_topk(labelled: DataFrame, k: int = 10) -> DataFrame:
     links = (
         labelled.where((F.col("kind") == "PRBS") & ok)
         .groupBy(*GROUP, *LINK)
-        .agg(F.sum("bits_tested").alias("bits"), F.sum("bit_errors").alias("errors"))
+        .agg(exact_sum("bits_tested").alias("bits"), exact_sum("bit_errors").alias("errors"))
         .where(F.col("bits") != 0)
-        .select(*GROUP, *LINK, (F.col("errors") / F.col("bits")).alias("ber"))
+        .select(*GROUP, *LINK, ratio("errors", "bits").alias("ber"))
     )
     ranked = links.withColumn(
         "rank", F.rank().over(Window.partitionBy("system").orderBy(F.desc("ber")))
@@ -580,8 +591,10 @@ def weekly_link_ber(labelled: DataFrame) -> DataFrame:
         .groupBy("system", *LINK, monday.alias("week"))
         .agg(
             F.count(F.lit(1)).alias("samples"),
-            F.sum("bits_tested").alias("bits"),
-            F.sum("bit_errors").alias("errors"),
+            exact_sum("bits_tested").alias("bits"),
+            exact_sum("bit_errors").alias("errors"),
         )
     )
-    return agg.withColumn("ber", F.when(F.col("bits") != 0, F.col("errors") / F.col("bits")))
+    return agg.select(
+        "system", *LINK, "week", "samples", as_bigint("bits"), as_bigint("errors"), ratio("errors", "bits").alias("ber")
+    )
