@@ -186,9 +186,16 @@ def consolidate_selected_systems(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_by_system(spark: SparkSession, root: str) -> DataFrame:
-    """Export every group's raw rows per kind; returns the written manifest."""
+    """Export every group's raw rows per kind; returns the written manifest.
+
+    The current rows are written once and the export's passes (entries, raw
+    rows, summaries) read that copy instead of recomputing it.
+    """
     out = run_dir(spark, "export")
-    labelled = R.labelled_rows(read_table(spark, root, RESULT_ROWS))
+    rows = read_table(spark, root, RESULT_ROWS)
+    current = _persist(R.current_rows(rows), f"{out}/_work/current")
+    labels = _persist(R.file_labels(R.latest_landing(rows)), f"{out}/_work/labels")
+    labelled = current.join(R.admitted(labels), "file_name")
     return manifest_view(export_groups(labelled, out, fmt="csv"))
 
 
