@@ -192,13 +192,17 @@ def export_by_system(spark: SparkSession, root: str) -> DataFrame:
     rows, summaries) read that copy instead of recomputing it.
     """
     out = run_dir(spark, "export")
-    rows = read_table(spark, root, RESULT_ROWS)
-    current = _persist(R.current_rows(rows), f"{out}/_work/current")
-    labels = _persist(R.file_labels(R.latest_landing(rows)), f"{out}/_work/labels")
-    labelled = current.join(R.admitted(labels), "file_name")
+    labelled = _labelled_once(read_table(spark, root, RESULT_ROWS), f"{out}/_work")
     return manifest_view(export_groups(labelled, out, fmt="csv"))
 
 
+def _labelled_once(rows: DataFrame, path: str) -> DataFrame:
+    """Labelled current rows, written once so several passes read the copy."""
+    current = _persist(R.current_rows(rows), f"{path}/current")
+    labels = _persist(R.file_labels(R.latest_landing(rows)), f"{path}/labels")
+    return current.join(R.admitted(labels), "file_name")
+
+
 def changed_groups(labelled: DataFrame, since) -> DataFrame:
     """Groups with a current row landed at or after ``since``."""
     return labelled.where(F.col("landed_at") >= F.lit(since)).select(*GROUP).distinct()
@@ -221,9 +225,9 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
     last = rows.agg(F.max("landed_at")).first()[0]
     since = last - dt.timedelta(days=7)
     out = run_dir(spark, "refresh")
-    before = R.labelled_rows(rows.where(F.col("landed_at") < F.lit(since)))
+    before = _labelled_once(rows.where(F.col("landed_at") < F.lit(since)), f"{out}/_work/before")
     export_groups(before, out)
-    now = R.labelled_rows(rows)
+    now = _labelled_once(rows, f"{out}/_work/now")
     relanded = now.where(F.col("landed_at") >= F.lit(since)).select("file_name").distinct()
     changed = changed_groups(now, since).unionByName(
         before.join(relanded, "file_name", "left_semi").select(*GROUP).distinct()
