@@ -127,7 +127,6 @@ def duplicate_attachment_content(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_content_ticket_clusters(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     edges = T.shared_content_edges(load_inputs(spark, root).outcomes)
     return components.clusters(edges, "issue_key", "content_sha256")
 
@@ -145,9 +144,14 @@ def land_winners(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land(inp: CollectionInputs, winners: DataFrame, folder: str) -> int:
-    """Write the winners' bodies into the landing folder; returns files written."""
+    """Write the winners' bodies into the landing folder; returns files written.
+
+    Receipts are kept next to the folder; a name that is not safe as a file name
+    is refused and has a receipt without bytes.
+    """
     files = winners.join(inp.bodies, "uri").select("landed_name", "content")
-    return landing.write_files(files, folder).count()
+    receipts = persist(landing.write_files(files, folder), f"{folder}-receipts/{uuid.uuid4().hex}")
+    return receipts.where("bytes is not null").count()
 
 
 def persist(df: DataFrame, path: str) -> DataFrame:
@@ -160,15 +164,17 @@ def run_collection(inp: CollectionInputs, out_dir: str) -> DataFrame:
     """The whole collection: land files, write results, totals and errors.
 
     Fetch outcomes are written once and reused, so the landing and the
-    reports read the same facts even if a task is re-run.  Returns the
+    reports read the same facts even if a task is re-run.  A later run into the
+    same folder adds a newer version of each table.  Returns the
     per-ticket results read back from the written table.
     """
-    outcomes = persist(inp.outcomes, f"{out_dir}/_work/outcomes")
+    spark = inp.requests.sparkSession
+    outcomes = spark.read.parquet(versions.write_version(inp.outcomes, f"{out_dir}/_work/outcomes"))
     inp = CollectionInputs(inp.requests, inp.current, outcomes, inp.bodies)
     land(inp, winners_of(inp), f"{out_dir}/landing")
-    results = persist(results_of(inp), f"{out_dir}/ticket_results")
-    T.collection_totals(results).write.mode("errorifexists").parquet(f"{out_dir}/collection_totals")
-    T.error_report(results).write.mode("errorifexists").parquet(f"{out_dir}/error_report")
+    results = spark.read.parquet(versions.write_version(results_of(inp), f"{out_dir}/ticket_results"))
+    versions.write_version(T.collection_totals(results), f"{out_dir}/collection_totals")
+    versions.write_version(T.error_report(results), f"{out_dir}/error_report")
     return results
 
 
@@ -194,10 +200,11 @@ def run_collection_resumable(
 ) -> DataFrame | None:
     """Collection in request-position batches with a durable progress record.
 
-    Requests are cut into ``batches`` ranges of req_pos.  Each batch writes
+    Requests after the last recorded position are cut into ``batches`` ranges of
+    req_pos, so a run also takes in requests added since.  Each batch writes
     its results to a folder of its own attempt, lands its own last writes
     (later batches overwrite earlier files, exactly as the request order
-    says) and only then appends (batch, results folder) to the progress
+    says) and only then appends (batch, results folder, last position) to the progress
     record.  A restart skips recorded batches; an unrecorded attempt's
     folder is simply never read.  ``stop_after`` ends the run after that
     many newly finished batches and returns None, as a stop would.
@@ -207,27 +214,24 @@ def run_collection_resumable(
     progress = f"{out_dir}/_progress"
     outcomes = persist(inp.outcomes, f"{out_dir}/_work/outcomes-{attempt}")
     inp = CollectionInputs(inp.requests, inp.current, outcomes, inp.bodies)
-    lo, hi = inp.requests.agg(F.min("req_pos"), F.max("req_pos")).first()
-    finished = _finished_batches(spark, progress)
+    finished, until = _finished_batches(spark, progress)
+    first = max(finished, default=-1) + 1
+    new = inp.requests if until is None else inp.requests.where(F.col("req_pos") > until)
+    lo, hi = new.agg(F.min("req_pos"), F.max("req_pos")).first()
     if lo is not None:
         step = max(1, -(-(hi + 1 - lo) // batches))
-        newly = 0
         for b in range(-(-(hi + 1 - lo) // step)):
-            if b in finished:
-                continue
-            if stop_after is not None and newly >= stop_after:
+            if stop_after is not None and b >= stop_after:
                 return None
-            part = inp.requests.where(
-                (F.col("req_pos") >= lo + b * step) & (F.col("req_pos") < lo + (b + 1) * step)
-            )
-            path = f"{out_dir}/ticket_results/batch-{b:05d}-{attempt}"
+            end = min(hi, lo + (b + 1) * step - 1)
+            part = new.where((F.col("req_pos") >= lo + b * step) & (F.col("req_pos") <= end))
+            path = f"{out_dir}/ticket_results/batch-{first + b:05d}-{attempt}"
             results_of(inp, part).write.mode("errorifexists").parquet(path)
             land(inp, winners_of(inp, part), f"{out_dir}/landing")
-            spark.createDataFrame([(b, path)], "batch int, path string").write.mode("append").parquet(
-                progress
-            )
-            finished[b] = path
-            newly += 1
+            spark.createDataFrame(
+                [(first + b, path, end)], "batch int, path string, until long"
+            ).write.mode("append").parquet(progress)
+            finished[first + b] = path
     if finished:
         results = spark.read.parquet(*sorted(finished.values()))
     else:
@@ -238,15 +242,15 @@ def run_collection_resumable(
     return results
 
 
-def _finished_batches(spark: SparkSession, progress: str) -> dict[int, str]:
-    """Recorded batches and their result folders (one small row per batch)."""
+def _finished_batches(spark: SparkSession, progress: str) -> tuple[dict[int, str], int | None]:
+    """Recorded batches' result folders, and the last request position done."""
     try:
         rows = spark.read.parquet(progress).collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return {}
+            return {}, None
         raise
-    return {r.batch: r.path for r in rows}
+    return {r.batch: r.path for r in rows}, max((r.until for r in rows), default=None)
 
 
 def collect_restart(spark: SparkSession, root: str) -> DataFrame:

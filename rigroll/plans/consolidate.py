@@ -18,7 +18,7 @@ from rigroll.functions.labels import KINDS, report_name
 from rigroll.operators import results as R
 from rigroll.plans.results import NothingSelected
 from rigroll.session import run_dir
-from rigroll.sources import outputs
+from rigroll.sources import outputs, versions
 from rigroll.sources.tables import RESULT_ROWS, WANTED_SYSTEMS, read_table
 
 GROUP = ["system", "firmware"]
@@ -29,6 +29,11 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _publish(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the table's next version and continue from the written copy."""
+    return df.sparkSession.read.parquet(versions.write_version(df, table))
+
+
 def export_groups(
     labelled: DataFrame,
     out_dir: str,
@@ -98,23 +103,29 @@ def run_result_consolidation(
     summaries, the group report and run totals.  With ``wanted`` only the
     listed systems are consolidated; unmatched names are written as
     warnings and a non-empty list that matches nothing is an error.
+
+    A later run into the same folder replaces the output of the groups it
+    covers: all groups, or those of the listed systems.  The catalog, the group
+    report and the totals are versioned tables whose newest version is the last
+    run's (``rigroll.sources.versions``).
     """
-    current = _persist(R.current_rows(rows), f"{out_dir}/_work/current")
-    catalog = _persist(R.file_labels(current), f"{out_dir}/catalog")
+    earlier = outputs.written_groups(spark, out_dir)
+    current = _publish(R.current_rows(rows), f"{out_dir}/_work/current")
+    catalog = _publish(R.file_labels(current), f"{out_dir}/catalog")
     admitted = R.admitted(catalog)
     if wanted is not None:
         keep_all = wanted.isEmpty()
-        R.missing_systems(admitted, wanted).write.mode("errorifexists").parquet(
-            f"{out_dir}/missing_systems"
-        )
+        versions.write_version(R.missing_systems(admitted, wanted), f"{out_dir}/missing_systems")
         selected = R.filter_systems(admitted, wanted, keep_all)
         if not keep_all and selected.isEmpty():
             raise NothingSelected("no group matches the requested systems")
         admitted = admitted.join(selected.select(*GROUP), GROUP, "left_semi")
+        earlier = R.filter_systems(earlier, wanted, keep_all).select(*GROUP)
     labelled = current.join(admitted, "file_name")
-    entries = export_groups(labelled, out_dir, fmt=fmt)
-    groups = _persist(group_report_from_entries(entries, admitted), f"{out_dir}/groups")
-    run_totals_from_entries(entries, catalog).write.mode("errorifexists").parquet(f"{out_dir}/run_totals")
+    rewritten = _publish(earlier.union(admitted.select(*GROUP)).distinct(), f"{out_dir}/_work/rewritten")
+    entries = export_groups(labelled, out_dir, rewritten=rewritten, fmt=fmt)
+    groups = _publish(group_report_from_entries(entries, admitted), f"{out_dir}/groups")
+    versions.write_version(run_totals_from_entries(entries, catalog), f"{out_dir}/run_totals")
     return groups
 
 
@@ -331,9 +342,19 @@ class IncrementalConsolidation:
     def labels(self, template: DataFrame) -> DataFrame:
         return self._read("labels", self._recorded(), R.file_labels(template.limit(0)))
 
-    def apply(self, batch: int, new_rows: DataFrame, export: bool = True, extra=None) -> bool:
+    def applied_until(self) -> tuple[int, int | None]:
+        """(next batch number, greatest landed_at applied in microseconds)."""
+        rows = self._recorded()
+        until = [r.until for r in rows if r.until is not None]
+        return max((r.batch for r in rows), default=-1) + 1, max(until, default=None)
+
+    def apply(
+        self, batch: int, new_rows: DataFrame, export: bool = True, extra=None, until: int | None = None
+    ) -> bool:
         """Apply one batch; returns False when it was already applied.
 
+        ``until`` is the greatest landed_at that the batch covers, in microseconds.
+
         ``export`` rewrites the affected groups' outputs.  ``extra`` is an
         optional callable ``(prev_touched, next_touched, last_extra, path)``
         that writes a derived table for this batch at ``path`` from the
@@ -387,8 +408,8 @@ class IncrementalConsolidation:
             )
             extra(prev_touched, next_touched, None if last is None else last.extra, extra_path)
         self.spark.createDataFrame(
-            [(batch, run, hit, extra_path)],
-            "batch long, run string, buckets array<int>, extra string",
+            [(batch, run, hit, extra_path, until)],
+            "batch long, run string, buckets array<int>, extra string, until long",
         ).write.mode("append").parquet(self.progress)
         return True
 
@@ -431,26 +452,33 @@ class _Step:
 
 
 def landed_at_batches(rows: DataFrame, batches: int):
-    """Equal landed_at ranges covering every row, as (index, filter) pairs."""
+    """Equal landed_at ranges covering every row, as (index, filter, last landed_at)."""
     lo, hi = rows.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
     if lo is None:
         return []
     step = max(1, -(-(hi + 1 - lo) // batches))
     t = F.unix_micros("landed_at")
-    return [(b, (t >= lo + b * step) & (t < lo + (b + 1) * step)) for b in range(batches)]
+    return [
+        (b, (t >= lo + b * step) & (t < lo + (b + 1) * step), min(hi, lo + (b + 1) * step - 1))
+        for b in range(-(-(hi + 1 - lo) // step))
+    ]
 
 
 def run_incremental_consolidation(
     spark: SparkSession, rows: DataFrame, out_dir: str, batches: int = 6, stop_after: int | None = None
 ) -> DataFrame | None:
-    """Consolidate landing batches in landed_at order; resumable after a stop."""
+    """Consolidate landing batches in landed_at order; resumable after a stop.
+
+    A run starts after the last landing that was applied, so it continues a
+    stopped run and takes in what has landed since a finished one.
+    """
     job = IncrementalConsolidation(spark, out_dir)
-    applied = 0
-    for b, cond in landed_at_batches(rows, batches):
-        if stop_after is not None and applied >= stop_after:
+    first, until = job.applied_until()
+    new = rows if until is None else rows.where(F.unix_micros("landed_at") > until)
+    for b, cond, last in landed_at_batches(new, batches):
+        if stop_after is not None and b >= stop_after:
             return None
-        if job.apply(b, rows.where(cond)):
-            applied += 1
+        job.apply(first + b, new.where(cond), until=last)
     return job.group_report(rows)
 
 
@@ -467,7 +495,7 @@ def current_result_rows_table(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "current-rows")
     job = IncrementalConsolidation(spark, out)
     rows = read_table(spark, root, RESULT_ROWS)
-    for b, cond in landed_at_batches(rows, 2):
+    for b, cond, _ in landed_at_batches(rows, 2):
         job.apply(b, rows.where(cond), export=False)
     current = job.current(rows)
     return current.select(*R.ROW_KEY_COLUMNS, *[c for c in current.columns if c not in R.ROW_KEY_COLUMNS])

@@ -17,11 +17,8 @@ from pyspark.sql import functions as F
 from rigroll.operators import landed as L
 from rigroll.plans import collect as C
 from rigroll.session import run_dir
-from rigroll.sources import landing
-
-
-# Upper bound on distinct (kind, column name) pairs compiled into tables.
-MAX_COLUMNS = 10_000
+from rigroll.sources import landing, versions
+from rigroll.sources.outputs import new_run_id
 
 
 class NothingToConsolidate(ValueError):
@@ -156,12 +153,16 @@ def lineage(inp: C.CollectionInputs, files: DataFrame, cons: Consolidation) -> D
 def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Consolidate a landing folder into per-group outputs and audits.
 
-    Writes under ``out_dir``: the catalog of scanned files with reject
-    reasons, the quarantine of malformed files, compiled rows per system,
-    firmware and kind (partitioned so each group is its own folder), the
+    Writes the catalog of scanned files with reject reasons, the quarantine
+    of malformed files, compiled rows per kind with a folder per system, the
     lane-by-status summary per group and kind, and the run totals.  Returns
     one row per group.  Fails when nothing is scanned or nothing admitted.
+
+    Every run writes to a folder of its own under ``out_dir`` and is recorded
+    once it is complete; ``current_output`` names the last one, which replaces
+    all earlier output.
     """
+    home, out_dir = out_dir, f"{out_dir}/run={new_run_id()}"
     files = landing.scan_folder(spark, landing_dir)
     cons = consolidation(files)
     parsed_path = f"{out_dir}/_work/parsed"
@@ -176,9 +177,7 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
         raise NothingToConsolidate("no scanned file carries system, firmware and kind")
     labelled_files = L.with_labels(parsed, catalog)
     L.skip_bad_files(labelled_files).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    layout = L.column_layout(labelled_files).limit(MAX_COLUMNS + 1).collect()
-    if len(layout) > MAX_COLUMNS:
-        raise ValueError(f"{len(layout)} distinct result columns; at most {MAX_COLUMNS} are compiled")
+    layout = L.column_layout(labelled_files).collect()  # the tables' schema: a row per column
     from rigroll.operators import results as R
 
     for kind in sorted({c.kind for c in layout}):
@@ -194,10 +193,8 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
         write_by_system(table, sizes, f"{out_dir}/raw/kind={kind}")
         # Read back with the table's own schema so the system folder names stay text.
         raw = spark.read.schema(table.schema).parquet(f"{out_dir}/raw/kind={kind}").withColumn("kind", F.lit(kind))
-        for needed in ("lane", "status"):
-            if needed not in names:
-                raw = raw.withColumn(needed, F.lit(None).cast("string"))
-        R.pivot_summary(raw).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/summary/kind={kind}")
+        counted = raw.select("system", "firmware", "kind", *[_by_header(columns, h) for h in ("lane", "status")])
+        R.pivot_summary(counted).write.mode("errorifexists").parquet(f"{out_dir}/summary/kind={kind}")
     compiled = L.compiled_rows(labelled_files, columns=())
     L.landed_group_summary(catalog, compiled).write.mode("errorifexists").parquet(f"{out_dir}/groups")
     groups = spark.read.parquet(f"{out_dir}/groups")
@@ -206,9 +203,28 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
         F.count_if("generated").alias("groups_generated"),
         F.count_if(~F.col("generated")).alias("groups_failed"),
     ).write.mode("errorifexists").parquet(f"{out_dir}/run_totals")
+    versions.write_version(spark.createDataFrame([(out_dir,)], "folder string"), f"{home}/finished")
     return groups
 
 
+def _by_header(columns: list[tuple[str, str, str]], header: str):
+    """The cell under ``header``, in whatever letter case a row's file writes it.
+
+    ``columns`` is (header name, Spark type, output name).
+    """
+    same = sorted((c for c in columns if c[0].strip().lower() == header), key=lambda c: c[0] != header)
+    cells = [F.col(f"`{name}`") for _, _, name in same]
+    if len({kind for _, kind, _ in same}) > 1:
+        cells = [c.cast("string") for c in cells]
+    return F.coalesce(*cells, F.lit(None)).alias(header) if cells else F.lit(None).cast("string").alias(header)
+
+
+def current_output(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder with the outputs of the last finished run into ``out_dir``."""
+    finished = versions.read_latest(spark, f"{out_dir}/finished")
+    return None if finished is None else finished.first()[0]
+
+
 def write_by_system(table: DataFrame, sizes: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write compiled rows with one folder per system, sorted by firmware and row_no.
 

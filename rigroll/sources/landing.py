@@ -51,7 +51,8 @@ def write_files(files: DataFrame, folder: str, name_col: str = "landed_name", co
     """Write each row's bytes to ``folder/<name>``; returns one receipt per file.
 
     The caller must hand in at most one row per name.  Names that are not a
-    single path component are refused (never written outside the folder).
+    single path component are refused (never written outside the folder); their
+    receipt has no bytes.
     """
 
     def write(batches):
@@ -62,7 +63,11 @@ def write_files(files: DataFrame, folder: str, name_col: str = "landed_name", co
             contents = batch.column(content_col).to_pylist()
             out_names, out_bytes = [], []
             for name, data in zip(names, contents):
-                if data is None or not _safe_component(name):
+                if data is None:
+                    continue
+                if not _safe_component(name):
+                    out_names.append(name)
+                    out_bytes.append(None)
                     continue
                 tmp = f"{base}/.writing-{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(tmp) as stream:

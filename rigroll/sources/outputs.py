@@ -23,6 +23,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,18 @@ _COMMITTER = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 # Target rows per raw output file; a system gets one file per this many rows.
 ROWS_PER_FILE = 1_000_000
+# Writers per kind of a dataset that is not kept in folders per system.
+SUMMARY_FILES = 16
+
+# Cells come back exactly as written: padding, quotes, line breaks, empty text and null.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def append_group_data(
@@ -65,7 +78,8 @@ def append_group_data(
     """
     out = df.withColumn("run", F.lit(run_id))
     if not by_group:
-        writer = out.repartition("kind").write.mode("append").options(**_COMMITTER).partitionBy("kind", "run")
+        part = F.pmod(F.xxhash64("system"), F.lit(SUMMARY_FILES))
+        writer = out.repartition("kind", part).write.mode("append").options(**_COMMITTER).partitionBy("kind", "run")
     else:
         if sizes is not None:
             per_system = sizes.groupBy("kind", "system").agg(
@@ -79,13 +93,13 @@ def append_group_data(
         writer = (
             out.repartition("kind", "system", "_bucket")
             .drop("_bucket")
-            .sortWithinPartitions("kind", *GROUP)
+            .sortWithinPartitions("kind", *GROUP, *[c for c in ("file_name", "row_idx") if c in df.columns])
             .write.mode("append")
             .options(**_COMMITTER)
             .partitionBy("kind", "run", "system")
         )
     if fmt == "csv":
-        writer.option("header", True).option("nullValue", "").option("emptyValue", '""').csv(root)
+        writer.options(**CSV_OPTIONS).csv(root)
     else:
         writer.parquet(root)
 
@@ -131,7 +145,7 @@ def read_current(
     root = f"{out_dir}/{dataset}"
     reader = spark.read.option("basePath", root)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": "true"})
     inferred = (reader.csv(root) if fmt == "csv" else reader.parquet(root)).schema
     text = {"kind", "run", *GROUP}
     # Partition values are parsed from folder names; with this schema they stay text.
@@ -150,6 +164,16 @@ def read_current(
     return current.select(*[c for c in current.columns if c not in payload or c in filled])
 
 
+def written_groups(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Groups that have current output; none before the first run."""
+    try:
+        return current_manifest(spark, out_dir).select(*GROUP).distinct()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "system string, firmware string")
+
+
 def tombstones(rewritten_groups: DataFrame, written: DataFrame, kinds) -> DataFrame:
     """Manifest rows with rows = 0 for kinds a rewritten group no longer has."""
     every_kind = rewritten_groups.select(*GROUP).distinct().withColumn(

@@ -17,7 +17,7 @@ from rigroll.plans import consolidate as K
 from rigroll.plans import landed as LP
 from rigroll.plans import results_sql
 from rigroll.plans.results import NothingSelected
-from rigroll.sources import outputs
+from rigroll.sources import outputs, versions
 from rigroll.streaming import results as SR
 from rigroll.streaming import tickets as ST
 
@@ -86,7 +86,7 @@ def test_selected_systems(spark, scratch):
     wanted = spark.read.parquet(f"{table_root('sf0.01')}/wanted_systems.parquet")
     got = K.run_result_consolidation(spark, rows, f"{scratch}/a", wanted=wanted)
     assert_same(got, table_root("sf0.01"), results_sql.SELECTED_GROUP_REPORT_SQL)
-    missing = spark.read.parquet(f"{scratch}/a/missing_systems")
+    missing = versions.read_latest(spark, f"{scratch}/a/missing_systems")
     assert_same(missing, table_root("sf0.01"), results_sql.MISSING_SYSTEMS_SQL)
     nobody = spark.createDataFrame([(1, "no-such-host")], "sel_pos long, system string")
     with pytest.raises(NothingSelected):
@@ -174,10 +174,9 @@ def test_landing_folder_consolidation(spark, scratch):
     ]
     assert normalise(groups.collect()) == normalise(expected)
     compiled = sum(1 for _ in b.compiled())
+    out = LP.current_output(spark, f"{scratch}/out")
     raw_rows = sum(
-        spark.read.parquet(f"{scratch}/out/raw/kind={k}").count()
-        for k in KINDS
-        if os.path.isdir(f"{scratch}/out/raw/kind={k}")
+        spark.read.parquet(f"{out}/raw/kind={k}").count() for k in KINDS if os.path.isdir(f"{out}/raw/kind={k}")
     )
     assert raw_rows == compiled
 
