@@ -136,6 +136,21 @@ def skip_bad_files(labelled_files: DataFrame) -> DataFrame:
     )
 
 
+def reject_reason_summary(files: DataFrame) -> DataFrame:
+    """Files counted by reason, by reason and ticket, and by reason and firmware.
+
+    ``files`` has (file_name, reason, issue_key, firmware).  ``breakdown`` tells a null
+    firmware apart from a breakdown without firmware.
+    """
+    breakdown = (
+        F.when(F.grouping("issue_key") == 0, "ticket").when(F.grouping("firmware") == 0, "firmware").otherwise("reason")
+    )
+    counted = files.groupingSets(
+        [["reason"], ["reason", "issue_key"], ["reason", "firmware"]], "reason", "issue_key", "firmware"
+    ).agg(F.count(F.lit(1)).alias("files"), breakdown.alias("breakdown"))
+    return counted.select("breakdown", "reason", "issue_key", "firmware", "files")
+
+
 def raw_cells(parsed: DataFrame, keep=()) -> DataFrame:
     """One row per data row and header column of well-formed files, raw text.
 

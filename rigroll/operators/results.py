@@ -260,6 +260,21 @@ def run_totals(labels: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
+def system_firmware_matrix(labelled: DataFrame) -> DataFrame:
+    """PRBS and packet rows of every system with every firmware version, 0 where untested.
+
+    The result is the product of two short lists of names, so these are crossed.
+    """
+    counts = labelled.groupBy(*GROUP).agg(
+        F.count_if(F.col("kind") == "PRBS").alias("prbs_rows"), F.count_if(F.col("kind") == "DATA").alias("data_rows")
+    )
+    pairs = counts.select("system").distinct().crossJoin(counts.select("firmware").distinct())
+    zero = F.lit(0).cast("bigint")
+    return pairs.join(counts, list(GROUP), "left").select(
+        *GROUP, *[F.coalesce(c, zero).alias(c) for c in ("prbs_rows", "data_rows")]
+    )
+
+
 def pivot_summary(labelled: DataFrame, row_key: str = "lane", column_key: str = "status") -> DataFrame:
     """Counts per (group, kind, row_key, column_key) plus a total per row_key.
 

@@ -106,6 +106,17 @@ def header_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return L.header_drift_report(_from_tables(spark, root).parsed)
 
 
+def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected and quarantined files per reason, per ticket and per firmware."""
+    cons = _from_tables(spark, root)
+    bad = L.skip_bad_files(cons.labelled_files)
+    files = cons.catalog.join(bad, "file_name", "left").select(
+        "file_name", "firmware", F.coalesce("reject_reason", "reason").alias("reason")
+    )
+    owners = C.land_winners(spark, root).select(F.col("landed_name").alias("file_name"), "issue_key")
+    return L.reject_reason_summary(files.where("reason is not null").join(owners, "file_name"))
+
+
 def null_token_audit(spark: SparkSession, root: str) -> DataFrame:
     return L.null_token_audit(_from_tables(spark, root).parsed)
 

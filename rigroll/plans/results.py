@@ -97,6 +97,10 @@ def pivot_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.pivot_summary(_labelled(spark, root))
 
 
+def system_firmware_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return R.system_firmware_matrix(_labelled(spark, root))
+
+
 def prbs_ber_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.prbs_ber_summary(_labelled(spark, root))
 

@@ -357,6 +357,17 @@ FROM lab GROUP BY system, firmware, kind
 """
 )
 
+SYSTEM_FIRMWARE_MATRIX_SQL = _with(
+    """
+SELECT s.system, f.firmware,
+  CAST(count(*) FILTER (l.kind = 'PRBS') AS BIGINT) AS prbs_rows,
+  CAST(count(*) FILTER (l.kind = 'DATA') AS BIGINT) AS data_rows
+FROM (SELECT DISTINCT system FROM lab) s CROSS JOIN (SELECT DISTINCT firmware FROM lab) f
+LEFT JOIN lab l ON l.system = s.system AND l.firmware = f.firmware
+GROUP BY s.system, f.firmware
+"""
+)
+
 WEEKLY_LINK_BER_SQL = _with(
     """
 SELECT system, chip, port, lane, week, samples, bits, errors,

@@ -35,6 +35,7 @@ CASES = [
     ("late_landings", S.LATE_LANDINGS_SQL, None),
     ("group_report", S.GROUP_REPORT_SQL, None),
     ("weekly_link_ber", S.WEEKLY_LINK_BER_SQL, None),
+    ("system_firmware_matrix", S.SYSTEM_FIRMWARE_MATRIX_SQL, None),
 ]
 
 
