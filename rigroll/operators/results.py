@@ -293,6 +293,55 @@ def pivot_summary(labelled: DataFrame, row_key: str = "lane", column_key: str =
     )
 
 
+MEASURES = (
+    "duration_s",
+    "bits_tested",
+    "bit_errors",
+    "ber",
+    "packets_sent",
+    "packets_received",
+    "crc_errors",
+    "retries",
+)
+
+
+def pivot_measures(labelled: DataFrame, measures=MEASURES) -> DataFrame:
+    """Count, sum, mean, least and greatest of every measure per lane, and over all lanes.
+
+    Rows are reduced to one per lane first; the totals over all lanes add those up.
+    NaN counts as missing.  Whole numbers are summed exactly.
+    """
+    keys = ["system", "firmware", "kind"]
+    types = dict(labelled.dtypes)
+
+    def facts(measure: str) -> F.Column:
+        value = F.col(measure)
+        if types[measure] in ("double", "float"):
+            value = F.when(~F.isnan(value), value)
+            total = F.sum(value)
+        else:
+            total = exact_sum(value)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("samples"),
+            total.cast("double").alias("total"),
+            F.min(value).cast("double").alias("least"),
+            F.max(value).cast("double").alias("greatest"),
+        )
+
+    lanes = labelled.groupBy(*keys, "lane").agg(F.array(*map(facts, measures)).alias("facts"))
+    long = lanes.select(*keys, "lane", F.inline("facts")).where("samples > 0")
+    summed = long.groupingSets([[*keys, "measure", "lane"], [*keys, "measure"]], *keys, "measure", "lane").agg(
+        (F.grouping("lane") == 1).alias("lane_total"),
+        F.sum("samples").alias("samples"),
+        F.sum("total").alias("total"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+    )
+    mean = (F.col("total") / F.col("samples")).alias("mean")
+    return summed.select(*keys, "lane", "lane_total", "measure", "samples", "total", mean, "least", "greatest")
+
+
 # ---------------------------------------------------------------------------
 # Measurement reports
 # ---------------------------------------------------------------------------

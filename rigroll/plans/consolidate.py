@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigroll.functions.labels import KINDS, report_name
+from rigroll.operators import failures
 from rigroll.operators import results as R
 from rigroll.plans.results import NothingSelected
 from rigroll.session import run_dir
@@ -22,6 +24,7 @@ from rigroll.sources import outputs, versions
 from rigroll.sources.tables import RESULT_ROWS, WANTED_SYSTEMS, read_table
 
 GROUP = ["system", "firmware"]
+SUMMARIES = {"summary": R.pivot_summary}
 
 
 def _persist(df: DataFrame, path: str) -> DataFrame:
@@ -40,9 +43,12 @@ def export_groups(
     run_id: str | None = None,
     rewritten: DataFrame | None = None,
     fmt: str = "parquet",
+    summaries: dict[str, Callable[[DataFrame], DataFrame]] = SUMMARIES,
 ) -> DataFrame:
     """Write raw rows and summaries of the groups in ``labelled``.
 
+    ``summaries`` names each summary's folder and the report that fills it.
+
     Raw files keep every payload column, so runs that rewrite different
     groups share one schema; the manifest records which columns each group
     and kind fills, and ``read_raw`` shows a kind only its filled columns.  ``rewritten`` lists groups
@@ -65,7 +71,8 @@ def export_groups(
     entries = _persist(entries, f"{out_dir}/_work/entries-{run_id}")
     raw = labelled.select(*GROUP, "kind", "file_name", "row_idx", *R.PAYLOAD_COLUMNS)
     outputs.append_group_data(raw, f"{out_dir}/raw", run_id, fmt, sizes=entries)
-    outputs.append_group_data(R.pivot_summary(labelled), f"{out_dir}/summary", run_id, by_group=False)
+    for name, report in summaries.items():
+        outputs.append_group_data(report(labelled), f"{out_dir}/{name}", run_id, by_group=False)
     entries_all = entries.select(*GROUP, "kind", "rows", "columns")
     if rewritten is not None:
         entries_all = entries_all.unionByName(outputs.tombstones(rewritten, entries, KINDS))
@@ -207,6 +214,76 @@ def export_by_system(spark: SparkSession, root: str) -> DataFrame:
     return manifest_view(export_groups(labelled, out, fmt="csv"))
 
 
+def read_summaries(spark: SparkSession, out_dir: str, name: str = "summary") -> DataFrame:
+    """The current summary rows of all kinds."""
+    prbs, data = [
+        outputs.read_current(spark, out_dir, name, kind).withColumn("kind", F.lit(kind)) for kind in KINDS
+    ]
+    return prbs.unionByName(data)
+
+
+def pivot_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Write every group's raw rows and lane-by-status summary; returns the summaries."""
+    out = run_dir(spark, "pivot-summary")
+    export_groups(_labelled_once(read_table(spark, root, RESULT_ROWS), f"{out}/_work"), out)
+    return read_summaries(spark, out).select(
+        *GROUP, "kind", "lane", "status", "status_total", "rows"
+    )
+
+
+def pivot_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Write every group's raw rows and summary of measures; returns the summaries."""
+    out = run_dir(spark, "pivot-measures")
+    labelled = _labelled_once(read_table(spark, root, RESULT_ROWS), f"{out}/_work")
+    export_groups(labelled, out, summaries=SUMMARIES | {"measures": R.pivot_measures})
+    return read_summaries(spark, out, "measures").select(
+        *GROUP, "kind", "lane", "lane_total", "measure", "samples", "total", "mean", "least", "greatest"
+    )
+
+
+def split_by_kind(spark: SparkSession, root: str) -> DataFrame:
+    """Write one table per kind; returns the columns that each one has."""
+    out = run_dir(spark, "split-by-kind")
+    return write_kind_tables(_labelled_once(read_table(spark, root, RESULT_ROWS), f"{out}/_work"), out)
+
+
+def write_kind_tables(labelled: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``<out_dir>/<kind>``: labelled rows with only the columns that the kind fills.
+
+    Returns how many rows fill each column.
+    """
+    filled = _publish(R.split_by_kind(labelled), f"{out_dir}/filled_columns")
+    columns = filled.select("kind", "column_name").collect()  # at most every payload column per kind
+    for kind in KINDS:
+        mine = {c.column_name for c in columns if c.kind == kind}
+        versions.write_version(
+            labelled.where(F.col("kind") == kind).select(
+                "row_id", "file_name", "row_idx", *GROUP, *[c for c in R.PAYLOAD_COLUMNS if c in mine]
+            ),
+            f"{out_dir}/{kind}",
+        )
+    return filled
+
+
+def debug_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write each system's report of links that fail now; returns all of them."""
+    out = run_dir(spark, "debug-report")
+    return write_debug_reports(_labelled_once(read_table(spark, root, RESULT_ROWS), f"{out}/_work"), out)
+
+
+def write_debug_reports(labelled: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``debug_report``, a table with a folder per system.
+
+    The new version replaces all earlier reports, so a system without failing links
+    has none left.
+    """
+    report = failures.debug_report(labelled)
+    spread = report.repartitionByRange("system", "kind", *R.LINK)
+    path = versions.write_version(spread, f"{out_dir}/debug_report", "system")
+    # With the report's own schema, system folder names stay text.
+    return labelled.sparkSession.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
 def _labelled_once(rows: DataFrame, path: str) -> DataFrame:
     """Labelled current rows, written once so several passes read the copy."""
     current = _persist(R.current_rows(rows), f"{path}/current")
@@ -245,14 +322,7 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
     ).distinct()
     changed = _persist(changed, f"{out}/_work/changed")
     refresh_groups(spark, now, changed, out)
-    parts = [
-        outputs.read_current(spark, out, "summary", kind).withColumn("kind", F.lit(kind))
-        for kind in KINDS
-    ]
-    summaries = parts[0]
-    for p in parts[1:]:
-        summaries = summaries.unionByName(p)
-    return summaries.join(changed, GROUP, "left_semi").select(
+    return read_summaries(spark, out).join(changed, GROUP, "left_semi").select(
         "system", "firmware", "kind", "lane", "status", "status_total", "rows"
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigroll.operators import failures
 from rigroll.operators import results as R
 from rigroll.sources.tables import RESULT_ROWS, WANTED_SYSTEMS, read_table
 
@@ -97,6 +98,22 @@ def pivot_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.pivot_summary(_labelled(spark, root))
 
 
+def pivot_measures(spark: SparkSession, root: str) -> DataFrame:
+    return R.pivot_measures(_labelled(spark, root))
+
+
+def debug_report(spark: SparkSession, root: str) -> DataFrame:
+    return failures.debug_report(_labelled(spark, root))
+
+
+def failure_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return failures.failure_patterns(_labelled(spark, root))
+
+
+def first_fail_after_upgrade(spark: SparkSession, root: str) -> DataFrame:
+    return failures.first_fail_after_upgrade(_labelled(spark, root))
+
+
 def system_firmware_matrix(spark: SparkSession, root: str) -> DataFrame:
     return R.system_firmware_matrix(_labelled(spark, root))
 

@@ -401,3 +401,99 @@ lane_status AS (
 SELECT p.* FROM lane_status p SEMI JOIN changed c ON p.system = c.system AND p.firmware = c.firmware
 """
 )
+
+_MEASURE_ROWS = " UNION ALL ".join(
+    f"SELECT system, firmware, kind, lane, '{m}' AS measure, CAST({m} AS DOUBLE) AS v FROM lab"
+    for m in (
+        "duration_s", "bits_tested", "bit_errors", "ber", "packets_sent", "packets_received", "crc_errors", "retries"
+    )
+)
+
+PIVOT_MEASURES_SQL = _with(
+    f"""
+, vals AS (SELECT * FROM ({_MEASURE_ROWS}) WHERE v IS NOT NULL AND NOT isnan(v))
+SELECT system, firmware, kind, lane, grouping(lane) = 1 AS lane_total, measure,
+  count(*) AS samples, sum(v) AS total, avg(v) AS mean, min(v) AS least, max(v) AS greatest
+FROM vals
+GROUP BY GROUPING SETS ((system, firmware, kind, measure, lane), (system, firmware, kind, measure))
+"""
+)
+
+_VERDICTS = f"""
+, verdicts AS (
+  SELECT *, upper(trim(status, {_WS})) = 'FAIL' AS failed FROM lab
+  WHERE upper(trim(status, {_WS})) IN ('PASS', 'FAIL')
+)
+"""
+
+DEBUG_REPORT_SQL = _with(
+    _VERDICTS
+    + """
+, placed AS (
+  SELECT *,
+    sum(CASE WHEN failed THEN 0 ELSE 1 END) OVER (
+      PARTITION BY system, kind, chip, port, lane ORDER BY test_ts DESC, row_id DESC) AS passes_after,
+    max(CASE WHEN NOT failed THEN test_ts END) OVER (PARTITION BY system, kind, chip, port, lane) AS last_pass_at,
+    row_number() OVER (PARTITION BY system, kind, chip, port, lane ORDER BY test_ts DESC, row_id DESC) AS back
+  FROM verdicts WHERE chip IS NOT NULL AND port IS NOT NULL AND lane IS NOT NULL AND test_ts IS NOT NULL
+),
+run AS (
+  SELECT system, kind, chip, port, lane, min(test_ts) AS failing_since, count(*) AS failures
+  FROM placed WHERE passes_after = 0 GROUP BY ALL
+)
+SELECT system, kind, chip, port, lane, failing_since, failures, last_pass_at, firmware, file_name, row_idx, notes
+FROM run JOIN placed USING (system, kind, chip, port, lane) WHERE back = 1
+"""
+)
+
+FAILURE_PATTERNS_SQL = _with(
+    _VERDICTS
+    + """
+, cells AS (
+  SELECT row_id, kind, failed, place, factor, value FROM (
+    SELECT row_id, kind, failed,
+      unnest([1, 2, 3, 4, 5, 6]) AS place,
+      unnest(['system', 'firmware', 'chip', 'port', 'lane', 'pattern']) AS factor,
+      unnest([system, firmware, CAST(chip AS VARCHAR), CAST(port AS VARCHAR), CAST(lane AS VARCHAR), pattern]) AS value
+    FROM verdicts
+  ) WHERE value IS NOT NULL
+),
+sets AS (
+  SELECT kind, failed, factor AS factor_a, value AS value_a, NULL AS factor_b, NULL AS value_b FROM cells
+  UNION ALL
+  SELECT a.kind, a.failed, a.factor, a.value, b.factor, b.value
+  FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.place < b.place
+),
+usual AS (SELECT kind, avg(CAST(failed AS INT)) AS share FROM verdicts GROUP BY kind)
+SELECT s.kind, factor_a, value_a, factor_b, value_b, count(*) AS rows, count(*) FILTER (failed) AS failed,
+  avg(CAST(failed AS INT)) AS fail_share, avg(CAST(failed AS INT)) / any_value(u.share) AS lift
+FROM sets s JOIN usual u ON s.kind = u.kind
+GROUP BY s.kind, factor_a, value_a, factor_b, value_b
+HAVING count(*) FILTER (failed) > 0
+"""
+)
+
+FIRST_FAIL_AFTER_UPGRADE_SQL = _with(
+    _VERDICTS
+    + """
+, first_run AS (
+  SELECT system, firmware, min(test_ts) AS upgraded_at,
+    [CAST(x AS DECIMAL(38,0)) for x in regexp_extract_all(firmware, '[0-9]+')]
+      || [CAST(starts_with(firmware, 'erisc_') AS DECIMAL(38,0))] AS version
+  FROM lab WHERE test_ts IS NOT NULL GROUP BY system, firmware
+),
+upgraded AS (
+  SELECT n.system, n.firmware, n.upgraded_at FROM first_run n JOIN first_run o
+    ON n.system = o.system AND n.firmware <> o.firmware AND o.upgraded_at <= n.upgraded_at
+  GROUP BY ALL HAVING bool_and(n.version > o.version)
+)
+SELECT system, firmware, chip, port, lane, upgraded_at, test_ts AS failed_at, row_id,
+  (epoch_us(test_ts) - epoch_us(upgraded_at)) / 3.6e9 AS hours_since
+FROM (
+  SELECT v.*, u.upgraded_at,
+    row_number() OVER (PARTITION BY system, firmware, chip, port, lane ORDER BY test_ts, row_id) AS rn
+  FROM verdicts v JOIN upgraded u USING (system, firmware)
+  WHERE failed AND chip IS NOT NULL AND port IS NOT NULL AND lane IS NOT NULL AND test_ts IS NOT NULL
+) WHERE rn = 1
+"""
+)

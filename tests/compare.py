@@ -50,6 +50,15 @@ def normalise(rows):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _close(a, b) -> bool:
+    """Equal, or numbers that fall to neighbouring values when rounded to nine digits."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1.01e-8)
+    return a == b
+
+
 def assert_same(df, root: str, sql: str, columns=None):
     cols, expected = duck(root, sql)
     columns = columns or df.columns
@@ -57,7 +66,7 @@ def assert_same(df, root: str, sql: str, columns=None):
     order = [cols.index(c) for c in columns]
     expected = [tuple(r[i] for i in order) for r in expected]
     g, e = normalise(got), normalise(expected)
-    if g != e:
+    if len(g) != len(e) or not all(map(_close, g, e)):
         missing = [r for r in e if r not in g][:5]
         extra = [r for r in g if r not in e][:5]
         raise AssertionError(

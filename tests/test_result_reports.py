@@ -36,6 +36,10 @@ CASES = [
     ("group_report", S.GROUP_REPORT_SQL, None),
     ("weekly_link_ber", S.WEEKLY_LINK_BER_SQL, None),
     ("system_firmware_matrix", S.SYSTEM_FIRMWARE_MATRIX_SQL, None),
+    ("pivot_measures", S.PIVOT_MEASURES_SQL, None),
+    ("debug_report", S.DEBUG_REPORT_SQL, None),
+    ("failure_patterns", S.FAILURE_PATTERNS_SQL, None),
+    ("first_fail_after_upgrade", S.FIRST_FAIL_AFTER_UPGRADE_SQL, None),
 ]
 
 
