@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigroll.operators import landed as L
+from rigroll.operators import results as R
 from rigroll.plans import collect as C
+from rigroll.plans.results import NothingSelected
 from rigroll.session import run_dir
 from rigroll.sources import landing, versions
 from rigroll.sources.outputs import new_run_id
+from rigroll.sources.tables import WANTED_SYSTEMS, read_table
 
 
 class NothingToConsolidate(ValueError):
@@ -161,7 +164,9 @@ def lineage(inp: C.CollectionInputs, files: DataFrame, cons: Consolidation) -> D
 # ---------------------------------------------------------------------------
 
 
-def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+def run_consolidation(
+    spark: SparkSession, landing_dir: str, out_dir: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """Consolidate a landing folder into per-group outputs and audits.
 
     Writes the catalog of scanned files with reject reasons, the quarantine
@@ -169,9 +174,13 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
     lane-by-status summary per group and kind, and the run totals.  Returns
     one row per group.  Fails when nothing is scanned or nothing admitted.
 
+    With ``wanted`` (system), unless it is empty, only the listed systems' files are
+    compiled; names without a file are written to ``missing_systems``, and a list that
+    matches nothing is an error.
+
     Every run writes to a folder of its own under ``out_dir`` and is recorded
-    once it is complete; ``current_output`` names the last one, which replaces
-    all earlier output.
+    once it is complete.  It replaces the earlier output of the systems it covers:
+    ``current_output`` says which folder holds a system's.
     """
     home, out_dir = out_dir, f"{out_dir}/run={new_run_id()}"
     files = landing.scan_folder(spark, landing_dir)
@@ -186,11 +195,15 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
         raise NothingToConsolidate(f"no result file found in {landing_dir}")
     if catalog.where(F.col("reject_reason").isNull()).isEmpty():
         raise NothingToConsolidate("no scanned file carries system, firmware and kind")
+    selects = wanted is not None and not wanted.isEmpty()
+    if selects:
+        R.missing_systems(R.admitted(catalog), wanted).write.parquet(f"{out_dir}/missing_systems")
+        catalog = catalog.join(wanted.select("system").distinct(), "system", "left_semi")
+        if R.admitted(catalog).isEmpty():
+            raise NothingSelected("no group matches the requested systems")
     labelled_files = L.with_labels(parsed, catalog)
     L.skip_bad_files(labelled_files).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     layout = L.column_layout(labelled_files).collect()  # the tables' schema: a row per column
-    from rigroll.operators import results as R
-
     for kind in sorted({c.kind for c in layout}):
         mine = sorted((c for c in layout if c.kind == kind), key=lambda c: tuple(c.first_seen))
         names = L.output_names([c.column_name for c in mine])
@@ -214,7 +227,11 @@ def run_consolidation(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
         F.count_if("generated").alias("groups_generated"),
         F.count_if(~F.col("generated")).alias("groups_failed"),
     ).write.mode("errorifexists").parquet(f"{out_dir}/run_totals")
-    versions.write_version(spark.createDataFrame([(out_dir,)], "folder string"), f"{home}/finished")
+    finished = groups.select("system", F.lit(out_dir).alias("folder")).distinct()
+    earlier = current_output(spark, home)
+    if selects and earlier is not None:
+        finished = finished.union(earlier.join(wanted, "system", "left_anti").select("system", "folder"))
+    versions.write_version(finished, f"{home}/finished")
     return groups
 
 
@@ -230,10 +247,9 @@ def _by_header(columns: list[tuple[str, str, str]], header: str):
     return F.coalesce(*cells, F.lit(None)).alias(header) if cells else F.lit(None).cast("string").alias(header)
 
 
-def current_output(spark: SparkSession, out_dir: str) -> str | None:
-    """The folder with the outputs of the last finished run into ``out_dir``."""
-    finished = versions.read_latest(spark, f"{out_dir}/finished")
-    return None if finished is None else finished.first()[0]
+def current_output(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """(system, folder): the run folder under ``out_dir`` that holds each system's current output."""
+    return versions.read_latest(spark, f"{out_dir}/finished")
 
 
 def write_by_system(table: DataFrame, sizes: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -267,6 +283,14 @@ def consolidate_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return run_consolidation(spark, f"{out}/collect/landing", f"{out}/consolidate")
 
 
+def consolidate_selected_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Collect into a fresh folder, then consolidate the wanted systems' files only."""
+    out = run_dir(spark, "consolidate-selected-landed")
+    C.run_collection(C.load_inputs(spark, root), f"{out}/collect")
+    wanted = read_table(spark, root, WANTED_SYSTEMS)
+    return run_consolidation(spark, f"{out}/collect/landing", f"{out}/consolidate", wanted)
+
+
 def collect_then_consolidate(spark: SparkSession, root: str) -> DataFrame:
     """End to end: ticket keys to landed files to per-system reports."""
     out = run_dir(spark, "collect-then-consolidate")

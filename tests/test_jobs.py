@@ -174,7 +174,7 @@ def test_landing_folder_consolidation(spark, scratch):
     ]
     assert normalise(groups.collect()) == normalise(expected)
     compiled = sum(1 for _ in b.compiled())
-    out = LP.current_output(spark, f"{scratch}/out")
+    out = LP.current_output(spark, f"{scratch}/out").first().folder
     raw_rows = sum(
         spark.read.parquet(f"{out}/raw/kind={k}").count() for k in KINDS if os.path.isdir(f"{out}/raw/kind={k}")
     )

@@ -84,7 +84,8 @@ def test_landed_files_consolidate_again_and_join_header_cases(spark, scratch):
             f.write(text)
     for _ in range(2):
         assert LP.run_consolidation(spark, f"{scratch}/landing", f"{scratch}/out").count() == 1
-    summary = spark.read.parquet(f"{LP.current_output(spark, f'{scratch}/out')}/summary/kind=PRBS")
+    folder = LP.current_output(spark, f"{scratch}/out").first().folder
+    summary = spark.read.parquet(f"{folder}/summary/kind=PRBS")
     assert {(r.status, r.rows) for r in summary.where("not status_total").collect()} == {("PASS", 1), ("FAIL", 1)}
 
 
