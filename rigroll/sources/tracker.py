@@ -9,9 +9,9 @@ requests.  A failing call is recorded (status 0, or no issue) and never
 stops the run.
 
 The results have the schemas of the ``issues`` and ``attachment_bodies``
-tables, so every collection job runs on them unchanged.  Write them out
-once before several jobs read them: a re-run task would call the tracker
-again.
+tables, so every collection job runs on them unchanged.
+``rigroll.plans.live`` stores them before it reads them, as a task that runs
+again would call the tracker again.
 """
 
 from __future__ import annotations
@@ -58,6 +58,9 @@ ISSUE_SCHEMA = T.StructType(
 # Status recorded when the fetch call itself failed (no HTTP answer).
 NO_RESPONSE = 0
 
+# Fetched bodies are handed on after this many bytes, so a task holds few of them at once.
+_CHUNK_BYTES = 32 << 20
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -77,7 +80,7 @@ def fetch_bodies(uris: DataFrame, fetch: Callable[[str], tuple[int, bytes | None
 
     def run(batches):
         for batch in batches:
-            rows = {name: [] for name in arrow_schema.names}
+            rows, size = {name: [] for name in arrow_schema.names}, 0
             for uri in batch.column("uri").to_pylist():
                 try:
                     status, body = fetch(uri)
@@ -88,6 +91,10 @@ def fetch_bodies(uris: DataFrame, fetch: Callable[[str], tuple[int, bytes | None
                 rows["content_type"].append(None)
                 rows["content"].append(body if status == 200 else None)
                 rows["fetched_at"].append(_now())
+                size += len(rows["content"][-1] or b"")
+                if size >= _CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
+                    rows, size = {name: [] for name in arrow_schema.names}, 0
             yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
 
     distinct = uris.select("uri").where("uri IS NOT NULL").distinct().repartition(tasks)
