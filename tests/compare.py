@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -11,6 +12,11 @@ import duckdb
 TABLES = ("result_rows", "issues", "attachment_bodies", "ticket_requests", "wanted_systems")
 
 
+def table_root(scale: str) -> str:
+    """The folder of one table set, such as sf0.01."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

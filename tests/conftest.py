@@ -6,7 +6,6 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -17,13 +16,7 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_root(scale: str) -> str:
-    return str(Path(data_dir()) / scale)
+from compare import table_root
 
 
 @pytest.fixture(scope="session")

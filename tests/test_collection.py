@@ -7,8 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duck
-from conftest import table_root
+from compare import assert_same, duck, table_root
 from rigroll.plans import collect as C
 from rigroll.plans import collect_sql as S
 

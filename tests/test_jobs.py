@@ -7,8 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duck, normalise
-from conftest import table_root
+from compare import assert_same, duck, normalise, table_root
 from rigroll.functions.labels import KINDS
 from rigroll.operators import results as R
 from rigroll.plans import collect as C

@@ -11,8 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from compare import duck, normalise
-from conftest import table_root
+from compare import duck, normalise, table_root
 from rigroll.functions.csvtext import parse_csv_body
 from rigroll.functions.text import NA_TOKENS
 from rigroll.plans import collect_sql

@@ -7,8 +7,7 @@ import uuid
 
 import pytest
 
-from compare import normalise
-from conftest import table_root
+from compare import normalise, table_root
 from rigroll.plans import collect as C
 from rigroll.plans import live
 from rigroll.sources import tracker, versions

@@ -7,8 +7,7 @@ import re
 
 import pytest
 
-from compare import normalise
-from conftest import table_root
+from compare import normalise, table_root
 from rigroll.operators import typed
 from rigroll.plans import collect as C
 from rigroll.plans import landed as LP

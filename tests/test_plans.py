@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import table_root
+from compare import table_root
 from rigroll.plans import collect as C
 from rigroll.plans import results as P
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import table_root
+from compare import table_root
 from rigroll.plans import collect as C
 from rigroll.plans import landed as LP
 

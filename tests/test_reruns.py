@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from conftest import table_root
 from pyspark.sql import functions as F
 
-from compare import normalise
+from compare import normalise, table_root
 from rigroll.operators import results as R
 from rigroll.plans import collect as C
 from rigroll.plans import consolidate as K

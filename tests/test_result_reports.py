@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duck
+from compare import assert_same, duck, table_root
 from rigroll.operators import results as R
 from rigroll.plans import results as P
 from rigroll.plans import results_sql as S
@@ -46,8 +46,6 @@ CASES = [
 @pytest.mark.parametrize("name,sql,columns", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, name, sql, columns, scale):
-    from conftest import table_root
-
     root = table_root(scale)
     assert_same(getattr(P, name)(spark, root), root, sql, columns)
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from compare import assert_same
-from conftest import table_root
+from compare import assert_same, table_root
 from rigroll.operators import tickets as T
 from rigroll.plans import collect as C
 from rigroll.plans import collect_sql as S
