@@ -4,8 +4,8 @@ This is the per-file helper run inside Spark tasks; Spark decides which
 files each task parses.  It uses the standard library's ``csv`` reader.
 
 Rules: UTF-8 text, a leading byte-order mark dropped, comma separator,
-double-quoted cells that may hold commas, newlines and doubled quotes, LF
-or CRLF line ends, empty lines skipped, the first record is the header.
+double-quoted cells that may hold commas, newlines and doubled quotes, LF,
+CRLF or CR line ends, empty lines skipped, the first record is the header.
 Cells are returned exactly as parsed (unquoted, not trimmed).
 
 A file is malformed, first reason first, when its bytes are not valid
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 
 # Cells may be long free text; lift the reader's default 128 KiB cell limit.
@@ -60,6 +61,16 @@ def _ends_inside_quotes(text: str) -> bool:
     return inside
 
 
+def parse_csv_head(data: bytes) -> tuple[list[str], list[list[str]]]:
+    """Return (header, the first data row if there is one), reading no further.
+
+    Both are what ``parse_csv_body`` finds, whatever is wrong later in the file.
+    """
+    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", errors="replace", newline="")
+    records = list(itertools.islice(filter(None, csv.reader(text)), 2))
+    return (records[0], records[1:]) if records else ([], [])
+
+
 def parse_csv_body(data: bytes) -> tuple[list[str], list[list[str]], str | None]:
     """Return (header, data rows, malformed reason or None)."""
     reason = None

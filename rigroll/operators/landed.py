@@ -3,7 +3,8 @@
 Input is a DataFrame of (file_name, bytes, content), either listed from a
 landing folder or derived from the fetched attachment bodies.  Each file is
 parsed once on an executor into (header, rows of raw cells, malformed
-reason); every later step is a built-in DataFrame expression over those
+reason), or only up to its first row where labels or headers are all that is
+asked; every later step is a built-in DataFrame expression over those
 arrays: labels come from the first row, cells are exploded by position,
 columns are aligned by name, and types are decided by one aggregation.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rigroll.functions.csvtext import parse_csv_body
+from rigroll.functions.csvtext import parse_csv_body, parse_csv_head
 from rigroll.functions.labels import firmware_from_name, kind_of, reject_reason, report_name, system_from_host
 from rigroll.functions.text import NA_TOKENS, na_to_null
 
@@ -78,6 +79,26 @@ def parse_files(files: DataFrame) -> DataFrame:
     return files.select("file_name", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
+def parse_heads(files: DataFrame, *keep: str) -> DataFrame:
+    """One row per file: the text columns ``keep``, its header, and its first data row in ``rows``."""
+    kept = ["file_name", *keep]
+    cells = T.ArrayType(T.StringType())
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in kept])
+    schema = schema.add("header", cells).add("rows", T.ArrayType(cells))
+
+    def parse(batches):
+        for batch in batches:
+            heads = [parse_csv_head(data.as_buffer() if data.is_valid else b"") for data in batch.column("content")]
+            columns = [
+                *[batch.column(name).cast(pa.string()) for name in kept],
+                pa.array([header for header, _ in heads], pa.list_(pa.string())),
+                pa.array([rows for _, rows in heads], pa.list_(pa.list_(pa.string()))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return files.select(*kept, "content").mapInArrow(parse, schema)
+
+
 def scan_rule(name="file_name", size="bytes") -> F.Column:
     """Files the consolidator picks up: '.csv' exactly, not hidden, not empty."""
     n = F.col(name)
@@ -111,22 +132,26 @@ def probe_first_row(parsed: DataFrame) -> DataFrame:
     )
 
 
+def labelled(parsed: DataFrame) -> DataFrame:
+    """Parsed files or heads with system, firmware, kind and the first reason they cannot be grouped."""
+    first, header = F.get(F.col("rows"), 0), F.col("header")
+    return parsed.withColumns(
+        {
+            "system": system_from_host(_cell(first, header, "host")),
+            "firmware": firmware_from_name("file_name"),
+            "kind": kind_of(_cell(first, header, "test_type"), "file_name"),
+        }
+    ).withColumn("reject_reason", reject_reason("system", "firmware", "kind"))
+
+
 def file_catalog(parsed: DataFrame) -> DataFrame:
     """Labels of every scanned file plus the first reason it cannot be grouped."""
-    probe = probe_first_row(parsed)
-    labelled = probe.select(
-        "file_name",
-        system_from_host("first_host").alias("system"),
-        firmware_from_name("file_name").alias("firmware"),
-        kind_of("first_test_type", "file_name").alias("kind"),
-    )
-    return labelled.withColumn("reject_reason", reject_reason("system", "firmware", "kind"))
+    return labelled(parsed).select("file_name", "system", "firmware", "kind", "reject_reason")
 
 
-def with_labels(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Parsed admitted files with their labels."""
-    admitted = catalog.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    return parsed.join(admitted, "file_name")
+def admitted_files(parsed: DataFrame) -> DataFrame:
+    """Parsed files that can be grouped, with their labels."""
+    return labelled(parsed).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def skip_bad_files(labelled_files: DataFrame) -> DataFrame:
@@ -223,36 +248,47 @@ def _row_offsets(good: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_rows(labelled_files: DataFrame) -> DataFrame:
-    """Exploded data rows of well-formed admitted files with their row_no."""
+def _numbered_rows(labelled_files: DataFrame, names: list[str]) -> DataFrame:
+    """Data rows of well-formed admitted files with their row_no and the texts under ``names``.
+
+    A header is searched once per file, not once per row.
+    """
     good = labelled_files.where(F.col("malformed").isNull())
-    rows = good.select(
-        "file_name", "system", "firmware", "kind", "header",
+    places = F.array(*[F.array_position("header", F.lit(name)).cast("int") - 1 for name in names])
+    rows = good.join(_row_offsets(good), "file_name").select(
+        "system", "firmware", "kind", "file_name", "_offset",
+        places.cast("array<int>").alias("_places"),
         F.posexplode("rows").alias("row_idx", "_row"),
     )
-    return rows.join(_row_offsets(good), "file_name").select(
+    return rows.select(
         "system",
         "firmware",
         "kind",
         (F.col("_offset") + F.col("row_idx")).cast("bigint").alias("row_no"),
         "file_name",
         F.col("row_idx").cast("bigint").alias("row_idx"),
-        "header",
+        "_places",
         "_row",
     )
 
 
+def _text(i: int) -> F.Column:
+    """The row's text under the i-th name given to ``_numbered_rows``; missing-value tokens are null."""
+    return na_to_null(F.get(F.col("_row"), F.get(F.col("_places"), i)))
+
+
 def compiled_rows(labelled_files: DataFrame, columns=("host", "test_type", "status")) -> DataFrame:
     """Rows of well-formed admitted files with named cells aligned by column name.
 
     row_no numbers rows within (system, firmware, kind) in (file_name,
     row_idx) order.  It is the file's offset -- a running total over the
     per-file row counts, a table of one row per file -- plus the row's
-    position, so no task ever sorts a whole group's rows.
+    position, so no task ever sorts a whole group's rows.  The files are read
+    twice: pass a stored table.
     """
-    named = [na_to_null(_cell(F.col("_row"), F.col("header"), c)).alias(c) for c in columns]
-    return _numbered_rows(labelled_files).select(
-        "system", "firmware", "kind", "row_no", "file_name", "row_idx", *named
+    return _numbered_rows(labelled_files, list(columns)).select(
+        "system", "firmware", "kind", "row_no", "file_name", "row_idx",
+        *[_text(i).alias(name) for i, name in enumerate(columns)],
     )
 
 
@@ -284,7 +320,7 @@ def _decide(all_int, all_float, all_bool, any_value) -> F.Column:
     )
 
 
-def _typed(cells: DataFrame, keys) -> DataFrame:
+def _typed(cells: DataFrame, keys, *more: F.Column) -> DataFrame:
     value = F.col("value")
     is_int, is_float, is_bool = type_flags(value)
     agg = cells.groupBy(*keys).agg(
@@ -292,8 +328,10 @@ def _typed(cells: DataFrame, keys) -> DataFrame:
         F.bool_and(is_float).alias("_f"),
         F.bool_and(is_bool).alias("_b"),
         F.bool_or(value.isNotNull()).alias("_any"),
+        *more,
     )
-    return agg.select(*keys, _decide(F.col("_i"), F.col("_f"), F.col("_b"), F.col("_any")).alias("spark_type"), "_any")
+    decided = _decide(F.col("_i"), F.col("_f"), F.col("_b"), F.col("_any"))
+    return agg.withColumn("spark_type", decided).select(*keys, "spark_type", "_any", *agg.columns[len(keys) + 4 :])
 
 
 def admitted_cells(labelled_files: DataFrame) -> DataFrame:
@@ -352,23 +390,27 @@ def group_files(catalog: DataFrame) -> DataFrame:
     )
 
 
-def landed_group_summary(catalog: DataFrame, compiled: DataFrame) -> DataFrame:
+def compiled_count() -> F.Column:
+    """How many rows of a parsed file are compiled: none when it is malformed."""
+    return F.when(F.col("malformed").isNull(), F.size("rows")).otherwise(0)
+
+
+def landed_group_summary(labelled_files: DataFrame) -> DataFrame:
     """Per group of admitted files: compiled rows and contributing files per kind."""
-    groups = catalog.where(F.col("reject_reason").isNull()).select("system", "firmware").distinct()
-    per = compiled.groupBy("system", "firmware").agg(
-        F.count_if(F.col("kind") == "PRBS").alias("prbs_rows"),
-        F.count_if(F.col("kind") == "DATA").alias("data_rows"),
-        F.count_distinct(F.when(F.col("kind") == "PRBS", F.col("file_name"))).alias("prbs_files"),
-        F.count_distinct(F.when(F.col("kind") == "DATA", F.col("file_name"))).alias("data_files"),
+    files = labelled_files.select("system", "firmware", "kind", compiled_count().alias("rows"))
+    out = files.groupBy("system", "firmware").agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("rows")).otherwise(0)).alias(f"{k.lower()}_rows") for k in ("PRBS", "DATA")],
+        *[F.count_if((F.col("kind") == k) & (F.col("rows") > 0)).alias(f"{k.lower()}_files") for k in ("PRBS", "DATA")],
     )
-    zero = F.lit(0).cast("bigint")
-    out = groups.join(per, ["system", "firmware"], "left")
     return out.select(
         "system",
         "firmware",
         report_name("system", "firmware").alias("report_name"),
-        *[F.coalesce(c, zero).alias(c) for c in ("prbs_rows", "data_rows", "prbs_files", "data_files")],
-        (F.coalesce("prbs_rows", zero) + F.coalesce("data_rows", zero) > 0).alias("generated"),
+        "prbs_rows",
+        "data_rows",
+        "prbs_files",
+        "data_files",
+        (F.col("prbs_rows") + F.col("data_rows") > 0).alias("generated"),
     )
 
 
@@ -378,13 +420,8 @@ def column_layout(labelled_files: DataFrame) -> DataFrame:
     The position orders a kind's compiled columns as a by-name union of its
     files (in file name order) would.
     """
-    seen = (
-        labelled_files.where(F.col("malformed").isNull())
-        .select("kind", "file_name", F.posexplode("header").alias("column_pos", "column_name"))
-        .groupBy("kind", "column_name")
-        .agg(F.min(F.struct("file_name", "column_pos")).alias("first_seen"))
-    )
-    return infer_types(labelled_files).join(seen, ["kind", "column_name"])
+    first_seen = F.min(F.struct("file_name", "column_pos")).alias("first_seen")
+    return _typed(admitted_cells(labelled_files), ["kind", "column_name"], first_seen).drop("_any")
 
 
 def output_names(names: list[str], reserved=("system", "firmware", "kind", "row_no", "file_name", "row_idx")) -> list[str]:
@@ -414,13 +451,14 @@ def kind_table(labelled_files: DataFrame, kind: str, columns: list[tuple[str, st
     null, and text becomes the column's type.
     """
 
-    def typed(name: str, spark_type: str, out: str) -> F.Column:
-        text = na_to_null(_cell(F.col("_row"), F.col("header"), name))
+    def typed(i: int, spark_type: str, out: str) -> F.Column:
+        text = _text(i)
         if spark_type == "boolean":
             text = F.lower(text)
         return text.try_cast(spark_type).alias(out)
 
-    rows = _numbered_rows(labelled_files.where(F.col("kind") == kind))
+    rows = _numbered_rows(labelled_files.where(F.col("kind") == kind), [name for name, _, _ in columns])
     return rows.select(
-        "system", "firmware", "kind", "row_no", "file_name", "row_idx", *[typed(*c) for c in columns]
+        "system", "firmware", "kind", "row_no", "file_name", "row_idx",
+        *[typed(i, spark_type, out) for i, (_, spark_type, out) in enumerate(columns)],
     )

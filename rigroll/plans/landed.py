@@ -9,8 +9,6 @@ malformed, and compiled by column name.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from rigroll.operators import landed as L
 from rigroll.operators import results as R
 from rigroll.plans import collect as C
 from rigroll.plans.results import NothingSelected
-from rigroll.session import run_dir
+from rigroll.session import run_dir, stored
 from rigroll.sources import landing, versions
 from rigroll.sources.outputs import new_run_id
 from rigroll.sources.tables import WANTED_SYSTEMS, read_table
@@ -28,23 +26,18 @@ class NothingToConsolidate(ValueError):
     """No file was scanned, or no scanned file could be grouped."""
 
 
-@dataclass
-class Consolidation:
-    parsed: DataFrame  # file_name, bytes, header, rows, malformed
-    catalog: DataFrame  # file_name, system, firmware, kind, reject_reason
-    labelled_files: DataFrame  # parsed admitted files with labels
+def _scanned(spark: SparkSession, root: str) -> DataFrame:
+    return C.landed_files(C.load_inputs(spark, root)).where(L.scan_rule())
 
 
-def consolidation(files: DataFrame) -> Consolidation:
-    """Scan, parse and label the given landed files (file_name, bytes, content)."""
-    scanned = files.where(L.scan_rule())
-    parsed = L.parse_files(scanned)
-    catalog = L.file_catalog(parsed)
-    return Consolidation(parsed, catalog, L.with_labels(parsed, catalog))
+def _heads(spark: SparkSession, root: str) -> DataFrame:
+    """Header and first row of every scanned file."""
+    return L.parse_heads(_scanned(spark, root))
 
 
-def _from_tables(spark: SparkSession, root: str) -> Consolidation:
-    return consolidation(C.landed_files(C.load_inputs(spark, root)))
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    """Every scanned file, parsed whole."""
+    return L.parse_files(_scanned(spark, root))
 
 
 # ---------------------------------------------------------------------------
@@ -53,8 +46,7 @@ def _from_tables(spark: SparkSession, root: str) -> Consolidation:
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    files = C.landed_files(C.load_inputs(spark, root))
-    return files.where(L.scan_rule()).select("file_name", "bytes")
+    return _scanned(spark, root).select("file_name", "bytes")
 
 
 def case_skipped_landings(spark: SparkSession, root: str) -> DataFrame:
@@ -66,73 +58,66 @@ def case_skipped_landings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def probe_first_row(spark: SparkSession, root: str) -> DataFrame:
-    return L.probe_first_row(_from_tables(spark, root).parsed)
+    return L.probe_first_row(_heads(spark, root))
 
 
 def file_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return _from_tables(spark, root).catalog
+    return L.file_catalog(_heads(spark, root))
 
 
 def admit_files(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        _from_tables(spark, root)
-        .catalog.where(F.col("reject_reason").isNull())
-        .select("file_name", "system", "firmware", "kind")
-    )
+    return L.admitted_files(_heads(spark, root)).select("file_name", "system", "firmware", "kind")
 
 
 def skip_bad_files(spark: SparkSession, root: str) -> DataFrame:
-    return L.skip_bad_files(_from_tables(spark, root).labelled_files)
+    return L.skip_bad_files(L.admitted_files(_parsed(spark, root)))
 
 
 def read_results(spark: SparkSession, root: str) -> DataFrame:
-    return L.read_results(_from_tables(spark, root).parsed)
+    return L.read_results(_parsed(spark, root))
 
 
 def group_files(spark: SparkSession, root: str) -> DataFrame:
-    return L.group_files(_from_tables(spark, root).catalog)
+    return L.group_files(L.file_catalog(_heads(spark, root)))
 
 
 def infer_types(spark: SparkSession, root: str) -> DataFrame:
-    return L.infer_types(_from_tables(spark, root).labelled_files)
+    return L.infer_types(L.admitted_files(_parsed(spark, root)))
 
 
 def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return L.type_conflicts(_from_tables(spark, root).labelled_files)
+    return L.type_conflicts(L.admitted_files(_parsed(spark, root)))
 
 
 def compile_results(spark: SparkSession, root: str) -> DataFrame:
-    return L.compiled_rows(_from_tables(spark, root).labelled_files)
+    return L.compiled_rows(L.admitted_files(stored(_parsed(spark, root), "compile-parsed")))
 
 
 def header_drift_report(spark: SparkSession, root: str) -> DataFrame:
-    return L.header_drift_report(_from_tables(spark, root).parsed)
+    return L.header_drift_report(_heads(spark, root))
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected and quarantined files per reason, per ticket and per firmware."""
-    cons = _from_tables(spark, root)
-    bad = L.skip_bad_files(cons.labelled_files)
-    files = cons.catalog.join(bad, "file_name", "left").select(
-        "file_name", "firmware", F.coalesce("reject_reason", "reason").alias("reason")
+    files = L.labelled(_parsed(spark, root)).select(
+        "file_name", "firmware", F.coalesce("reject_reason", "malformed").alias("reason")
     )
     owners = C.land_winners(spark, root).select(F.col("landed_name").alias("file_name"), "issue_key")
     return L.reject_reason_summary(files.where("reason is not null").join(owners, "file_name"))
 
 
 def null_token_audit(spark: SparkSession, root: str) -> DataFrame:
-    return L.null_token_audit(_from_tables(spark, root).parsed)
+    return L.null_token_audit(_parsed(spark, root))
 
 
 def ticket_result_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Per found requested issue: landed files, admitted files, compiled rows, groups."""
     inp = C.load_inputs(spark, root)
     files = C.landed_files(inp)
-    cons = consolidation(files)
-    return lineage(inp, files, cons)
+    return lineage(inp, files, L.admitted_files(L.parse_files(files.where(L.scan_rule()))))
 
 
-def lineage(inp: C.CollectionInputs, files: DataFrame, cons: Consolidation) -> DataFrame:
+def lineage(inp: C.CollectionInputs, files: DataFrame, labelled_files: DataFrame) -> DataFrame:
     found = (
         inp.requests.join(
             inp.current.select(F.col("issue_key").alias("ticket_key")), "ticket_key", "left_semi"
@@ -141,9 +126,8 @@ def lineage(inp: C.CollectionInputs, files: DataFrame, cons: Consolidation) -> D
         .distinct()
     )
     owner = files.select("file_name", "issue_key")
-    admitted = cons.catalog.where(F.col("reject_reason").isNull()).select("file_name", "system", "firmware")
-    rows = L.compiled_rows(cons.labelled_files).groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
-    per_file = owner.join(admitted, "file_name", "left").join(rows, "file_name", "left")
+    admitted = labelled_files.select("file_name", "system", "firmware", L.compiled_count().alias("_rows"))
+    per_file = owner.join(admitted, "file_name", "left")
     per_issue = per_file.groupBy("issue_key").agg(
         F.count(F.lit(1)).alias("landed"),
         F.count("system").alias("admitted"),
@@ -184,9 +168,8 @@ def run_consolidation(
     """
     home, out_dir = out_dir, f"{out_dir}/run={new_run_id()}"
     files = landing.scan_folder(spark, landing_dir)
-    cons = consolidation(files)
     parsed_path = f"{out_dir}/_work/parsed"
-    cons.parsed.write.mode("errorifexists").parquet(parsed_path)
+    L.parse_files(files.where(L.scan_rule())).write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     catalog = L.file_catalog(parsed)
     catalog.write.mode("errorifexists").parquet(f"{out_dir}/catalog")
@@ -195,13 +178,13 @@ def run_consolidation(
         raise NothingToConsolidate(f"no result file found in {landing_dir}")
     if catalog.where(F.col("reject_reason").isNull()).isEmpty():
         raise NothingToConsolidate("no scanned file carries system, firmware and kind")
+    labelled_files = L.admitted_files(parsed)
     selects = wanted is not None and not wanted.isEmpty()
     if selects:
         R.missing_systems(R.admitted(catalog), wanted).write.parquet(f"{out_dir}/missing_systems")
-        catalog = catalog.join(wanted.select("system").distinct(), "system", "left_semi")
-        if R.admitted(catalog).isEmpty():
+        labelled_files = labelled_files.join(wanted.select("system").distinct(), "system", "left_semi")
+        if labelled_files.isEmpty():
             raise NothingSelected("no group matches the requested systems")
-    labelled_files = L.with_labels(parsed, catalog)
     L.skip_bad_files(labelled_files).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     layout = L.column_layout(labelled_files).collect()  # the tables' schema: a row per column
     for kind in sorted({c.kind for c in layout}):
@@ -219,8 +202,7 @@ def run_consolidation(
         raw = spark.read.schema(table.schema).parquet(f"{out_dir}/raw/kind={kind}").withColumn("kind", F.lit(kind))
         counted = raw.select("system", "firmware", "kind", *[_by_header(columns, h) for h in ("lane", "status")])
         R.pivot_summary(counted).write.mode("errorifexists").parquet(f"{out_dir}/summary/kind={kind}")
-    compiled = L.compiled_rows(labelled_files, columns=())
-    L.landed_group_summary(catalog, compiled).write.mode("errorifexists").parquet(f"{out_dir}/groups")
+    L.landed_group_summary(labelled_files).write.mode("errorifexists").parquet(f"{out_dir}/groups")
     groups = spark.read.parquet(f"{out_dir}/groups")
     groups.agg(
         F.count(F.lit(1)).alias("groups_processed"),

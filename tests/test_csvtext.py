@@ -7,6 +7,7 @@ from rigroll.functions.csvtext import (
     OVER_WIDE_ROW,
     UNTERMINATED_QUOTE,
     parse_csv_body,
+    parse_csv_head,
 )
 
 
@@ -62,3 +63,18 @@ def test_long_cells_are_read_whole():
     long_text = "x" * 300_000
     header, rows, reason = parse_csv_body(f'h1,notes\n1,"{long_text}"\n'.encode())
     assert reason is None and rows == [["1", long_text]]
+
+
+def test_lone_carriage_return_ends_a_row():
+    assert parse_csv_body(b"a,b\r1,2\r") == (["a", "b"], [["1", "2"]], None)
+
+
+def test_head_is_the_start_of_the_whole_parse():
+    long_row = b"h,n\r\n" + b"x" * 20_000 + "é".encode() * 5_000 + b",1\n2,3\n"
+    files = [
+        b"", b"\n\n", b"h,n\n", b"\xef\xbb\xbf\r\n\r\nh,n\r\n1,2\r\n3,4", b'h,n\n"a\nb""",2\n3,4\n', b'h,n\n1,"open\n2,3\n',
+        b'h,n\n"a"b,1\n2,"open\n', b"h,\xffn\n1,2,3\n\xc3", b'"h\n1,2', b"h\r1\r2", long_row,
+    ]
+    for data in files:
+        header, rows, _ = parse_csv_body(data)
+        assert parse_csv_head(data) == (header, rows[:1]), data[:40]

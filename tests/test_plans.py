@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from compare import table_root
 from rigroll.plans import collect as C
+from rigroll.plans import landed as L
 from rigroll.plans import results as P
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -37,3 +38,14 @@ def test_ticket_scans_skip_attachment_bytes_until_landing(spark):
     root = table_root("sf0.01")
     plan = _plan(C.ticket_results(spark, root))
     assert "content_type" not in plan and "fetched_at" not in plan
+
+
+def test_each_landed_file_is_parsed_once(spark, small_root):
+    whole = (L.skip_bad_files, L.read_results, L.infer_types, L.type_conflicts, L.null_token_audit,
+             L.reject_reason_summary, L.ticket_result_lineage)
+    heads = (L.probe_first_row, L.file_catalog, L.admit_files, L.group_files, L.header_drift_report)
+    for job in (*whole, *heads):
+        df = job(spark, small_root)
+        df.collect()
+        assert _plan(df).split("== Initial Plan ==")[0].count("MapInArrow") == 1, job.__name__
+    assert "MapInArrow" not in _plan(L.compile_results(spark, small_root))
