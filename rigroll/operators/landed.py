@@ -248,16 +248,17 @@ def _row_offsets(good: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_rows(labelled_files: DataFrame, names: list[str]) -> DataFrame:
-    """Data rows of well-formed admitted files with their row_no and the texts under ``names``.
+def _numbered_rows(labelled_files: DataFrame, names: F.Column) -> DataFrame:
+    """Data rows of well-formed admitted files with their row_no and the places of ``names`` in them.
 
     A header is searched once per file, not once per row.
     """
     good = labelled_files.where(F.col("malformed").isNull())
-    places = F.array(*[F.array_position("header", F.lit(name)).cast("int") - 1 for name in names])
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
     rows = good.join(_row_offsets(good), "file_name").select(
         "system", "firmware", "kind", "file_name", "_offset",
-        places.cast("array<int>").alias("_places"),
+        names.alias("_names"),
+        places.alias("_places"),
         F.posexplode("rows").alias("row_idx", "_row"),
     )
     return rows.select(
@@ -267,11 +268,16 @@ def _numbered_rows(labelled_files: DataFrame, names: list[str]) -> DataFrame:
         (F.col("_offset") + F.col("row_idx")).cast("bigint").alias("row_no"),
         "file_name",
         F.col("row_idx").cast("bigint").alias("row_idx"),
+        "_names",
         "_places",
         "_row",
     )
 
 
+def _name_list(names) -> F.Column:
+    return F.array(*map(F.lit, names)).cast("array<string>")
+
+
 def _text(i: int) -> F.Column:
     """The row's text under the i-th name given to ``_numbered_rows``; missing-value tokens are null."""
     return na_to_null(F.get(F.col("_row"), F.get(F.col("_places"), i)))
@@ -286,12 +292,24 @@ def compiled_rows(labelled_files: DataFrame, columns=("host", "test_type", "stat
     position, so no task ever sorts a whole group's rows.  The files are read
     twice: pass a stored table.
     """
-    return _numbered_rows(labelled_files, list(columns)).select(
+    return _numbered_rows(labelled_files, _name_list(columns)).select(
         "system", "firmware", "kind", "row_no", "file_name", "row_idx",
         *[_text(i).alias(name) for i, name in enumerate(columns)],
     )
 
 
+def text_rows(labelled_files: DataFrame) -> DataFrame:
+    """Compiled rows whose ``cells`` map each of the file's column names to the row's text.
+
+    Of columns with the same name the first one counts.
+    """
+    texts = F.transform("_places", lambda place: na_to_null(F.get(F.col("_row"), place)))
+    return _numbered_rows(labelled_files, F.array_distinct("header")).select(
+        "system", "firmware", "kind", "row_no", "file_name", "row_idx",
+        F.map_from_arrays("_names", texts).alias("cells"),
+    )
+
+
 # Value shapes that decide a column's type, tried in this order; a column
 # whose every non-null value fits the first shape gets its type.
 # (\z is the very end of the text; $ would also match before a final newline.)
@@ -457,7 +475,7 @@ def kind_table(labelled_files: DataFrame, kind: str, columns: list[tuple[str, st
             text = F.lower(text)
         return text.try_cast(spark_type).alias(out)
 
-    rows = _numbered_rows(labelled_files.where(F.col("kind") == kind), [name for name, _, _ in columns])
+    rows = _numbered_rows(labelled_files.where(F.col("kind") == kind), _name_list(c[0] for c in columns))
     return rows.select(
         "system", "firmware", "kind", "row_no", "file_name", "row_idx",
         *[typed(i, spark_type, out) for i, (_, spark_type, out) in enumerate(columns)],

@@ -155,12 +155,12 @@ def test_collect_stream_matches_batch(spark, scratch):
 
 
 def test_landing_folder_consolidation(spark, scratch):
-    from test_landed import Brute
+    from test_landed import Brute, landed_bytes
 
     root = table_root("odd")
     C.run_collection(C.load_inputs(spark, root), f"{scratch}/collect")
     groups = LP.run_consolidation(spark, f"{scratch}/collect/landing", f"{scratch}/out")
-    b = Brute(root)
+    b = Brute(landed_bytes(root))
     per = {}
     for g in {(s, f) for s, f, _, _ in b.admitted.values()}:
         per[g] = [0, 0, set(), set()]

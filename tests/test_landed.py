@@ -84,10 +84,14 @@ def _type_of(values):
     return "string"
 
 
+def landed_bytes(root):
+    _, rows = duck(root, WINNER_BYTES_SQL)
+    return {name: bytes(content) for name, content in rows}
+
+
 class Brute:
-    def __init__(self, root):
-        _, rows = duck(root, WINNER_BYTES_SQL)
-        self.files = {name: bytes(content) for name, content in rows}
+    def __init__(self, files):
+        self.files = files
         self.scanned = {
             n: b for n, b in self.files.items()
             if n.endswith(".csv") and not n.startswith(("_", ".")) and len(b) > 0
@@ -130,7 +134,7 @@ class Brute:
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request):
     root = table_root(request.param)
-    return root, Brute(root)
+    return root, Brute(landed_bytes(root))
 
 
 def _same(df, expected):

@@ -14,7 +14,7 @@ from rigroll.plans import landed as LP
 from rigroll.plans import load
 from rigroll.plans.results import NothingSelected
 from rigroll.sources import versions
-from test_landed import Brute, _cell, _value
+from test_landed import Brute, landed_bytes, _cell, _value
 
 LIMIT = {"int": 2**31, "bigint": 2**63}
 
@@ -52,7 +52,7 @@ def _expected(files: dict) -> list[dict]:
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def case(request):
     root = table_root(request.param)
-    return root, Brute(root)
+    return root, Brute(landed_bytes(root))
 
 
 def test_rows_are_typed_by_header(spark, case):
