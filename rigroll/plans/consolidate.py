@@ -20,6 +20,7 @@ from rigroll.operators import failures
 from rigroll.operators import results as R
 from rigroll.plans.results import NothingSelected
 from rigroll.session import run_dir
+from rigroll.sources import buckets as B
 from rigroll.sources import outputs, versions
 from rigroll.sources.tables import RESULT_ROWS, WANTED_SYSTEMS, read_table
 
@@ -335,124 +336,83 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
 class IncrementalConsolidation:
     """Apply batches of newly landed rows to a current-rows table and outputs.
 
-    The current rows and the per-file labels are kept in ``buckets`` hash
-    buckets of file_name (``current/bucket=B/run=R``, ``labels/...``).  A
-    batch rewrites only the buckets its files fall in, as new ``run``
-    folders, so the cost of a batch follows its size, not the table's.
-    After the batch's outputs are written, one row (batch, run, buckets,
-    extra) is appended to the progress record; the current version of a
-    bucket is the latest recorded run that rewrote it.  A recorded batch is
-    never applied twice; an unrecorded attempt's folders are never read.
+    The current rows and the per-file labels are kept in hash buckets of
+    file_name (``sources.buckets``).  A batch rewrites only the buckets its files
+    fall in, so the cost of a batch follows its size, not the table's.
+    After the batch's outputs are written, the job's state is written as the
+    progress record's next version: last batch, buckets, extra table.  A recorded
+    batch is never applied twice; an unrecorded attempt's folders are never read.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, out_dir: str, rows_per_bucket: int = B.ROWS_PER_BUCKET):
         self.spark = spark
         self.out_dir = out_dir
-        self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
         self.progress = f"{out_dir}/_progress"
 
-    def _recorded(self) -> list:
-        try:
-            return self.spark.read.parquet(self.progress).collect()  # one small row per batch
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
+    def _last(self):
+        """The state after the last recorded batch, or None."""
+        state = versions.read_latest(self.spark, self.progress)
+        return None if state is None else state.first()
 
-    def last_state(self):
-        rows = self._recorded()
-        if not rows:
-            return set(), None
-        return {r.batch for r in rows}, max(rows, key=lambda r: r.batch)
-
-    def _versions(self, rows, only=None) -> DataFrame:
-        """(bucket, run) of the current version of each bucket (at most ``buckets`` rows)."""
-        latest = {}
-        for r in sorted(rows, key=lambda r: r.batch):
-            for b in r.buckets:
-                latest[b] = r.run
-        pairs = [(b, run) for b, run in latest.items() if only is None or b in only]
-        return self.spark.createDataFrame(pairs, "bucket int, run string")
-
-    def _read(self, table: str, rows, template: DataFrame, only=None) -> DataFrame:
-        versions = self._versions(rows, only)
-        if not rows or versions.isEmpty():
-            return template.limit(0)
-        from pyspark.sql import types as T
+    def _buckets(self, last) -> B.Buckets:
+        return B.Buckets() if last is None else B.Buckets(**last.buckets.asDict())
 
-        schema = T.StructType(
-            [*template.schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("run", T.StringType())]
-        )
-        data = (
-            self.spark.read.schema(schema)
-            .option("basePath", f"{self.out_dir}/{table}")
-            .parquet(f"{self.out_dir}/{table}")
-        )
-        return data.join(F.broadcast(versions), ["bucket", "run"], "left_semi").drop("bucket", "run")
-
-    def _bucket(self, col: str = "file_name"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def _write(self, df: DataFrame, table: str, run: str, spread: str) -> None:
-        # Up to 8 writers per bucket, so a bucket holding one very large file
-        # is not written by a single task.
-        (
-            df.withColumn("bucket", self._bucket())
-            .withColumn("run", F.lit(run))
-            .repartition("bucket", F.pmod(F.xxhash64(F.col(spread)), F.lit(8)))
-            .write.mode("append")
-            .partitionBy("bucket", "run")
-            .parquet(f"{self.out_dir}/{table}")
-        )
+    def _read(self, table: str, template: DataFrame, buckets: B.Buckets) -> DataFrame:
+        return B.read_buckets(self.spark, f"{self.out_dir}/{table}", template.schema, buckets)
+
+    def _write(self, df: DataFrame, table: str, run: str, count: int, spread: str) -> None:
+        B.write_buckets(df, f"{self.out_dir}/{table}", run, "file_name", count, spread)
 
     def current(self, template: DataFrame) -> DataFrame:
         """All current rows (every bucket's current version)."""
-        return self._read("current", self._recorded(), template)
+        return self._read("current", template, self._buckets(self._last()))
 
     def labels(self, template: DataFrame) -> DataFrame:
-        return self._read("labels", self._recorded(), R.file_labels(template.limit(0)))
+        return self._read("labels", R.file_labels(template.limit(0)), self._buckets(self._last()))
 
     def applied_until(self) -> tuple[int, int | None]:
         """(next batch number, greatest landed_at applied in microseconds)."""
-        rows = self._recorded()
-        until = [r.until for r in rows if r.until is not None]
-        return max((r.batch for r in rows), default=-1) + 1, max(until, default=None)
+        last = self._last()
+        return (0, None) if last is None else (last.batch + 1, last.until)
 
     def apply(
         self, batch: int, new_rows: DataFrame, export: bool = True, extra=None, until: int | None = None
     ) -> bool:
         """Apply one batch; returns False when it was already applied.
 
-        ``until`` is the greatest landed_at that the batch covers, in microseconds.
+        Batches come in ascending order.  ``until`` is the greatest landed_at that the batch covers, in microseconds.
 
         ``export`` rewrites the affected groups' outputs.  ``extra`` is an
         optional callable ``(prev_touched, next_touched, last_extra, path)``
         that writes a derived table for this batch at ``path`` from the
         labelled rows of the touched files before and after the batch.
         """
-        recorded = self._recorded()
-        if any(r.batch == batch for r in recorded):
+        last = self._last()
+        if last is not None and batch <= last.batch:
             return False
-        last = max(recorded, key=lambda r: r.batch) if recorded else None
         run = f"b{batch:09d}-{uuid.uuid4().hex[:12]}"
         touched = _persist(
-            new_rows.select("file_name").distinct().withColumn("bucket", self._bucket()),
-            f"{self.out_dir}/_work/touched-{run}",
+            new_rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")), f"{self.out_dir}/_work/touched-{run}"
         )
-        hit = sorted(r.bucket for r in touched.select("bucket").distinct().collect())  # <= buckets
-        label_template = R.file_labels(new_rows.limit(0))
-        prev = self._read("current", recorded, new_rows, set(hit))
-        prev_labels = self._read("labels", recorded, label_template, set(hit))
         files = touched.select("file_name")
+        buckets = self._buckets(last)
+        landed = touched.agg(F.sum("rows")).first()[0] or 0
+        count, hit, old = buckets.touched(files, "file_name", landed, self.rows_per_bucket)
+        label_template = R.file_labels(new_rows.limit(0))
+        prev = self._read("current", new_rows, old)
+        prev_labels = self._read("labels", label_template, old)
         kept = prev.join(files, "file_name", "left_anti")
         redo = R.current_rows(prev.join(files, "file_name", "left_semi").unionByName(new_rows))
-        self._write(kept.unionByName(redo), "current", run, spread="row_id")
-        rewritten = self._read("current", [*recorded, _Step(batch + 0.5, run, hit)], new_rows, set(hit))
+        self._write(kept.unionByName(redo), "current", run, count, spread="row_id")
+        rewritten = self._read("current", new_rows, B.Buckets(count, 0, {b: run for b in hit}))
+        buckets = buckets.rewritten(count, hit, run, rewritten.count() - prev.count())
         new_file_labels = R.file_labels(rewritten.join(files, "file_name", "left_semi"))
         self._write(
             prev_labels.join(files, "file_name", "left_anti").unionByName(new_file_labels),
             "labels",
             run,
+            count,
             spread="file_name",
         )
         new_file_labels = _persist(new_file_labels, f"{self.out_dir}/_work/labels-{run}")
@@ -468,7 +428,8 @@ class IncrementalConsolidation:
                 files, "file_name", "left_anti"
             )
             fresh = next_touched.join(groups, GROUP, "left_semi").select(*columns)
-            export_groups(kept_rows.unionByName(fresh), self.out_dir, rewritten=groups)
+            output = _persist(kept_rows.unionByName(fresh), f"{self.out_dir}/_work/output-{run}")
+            export_groups(output, self.out_dir, rewritten=groups)
         extra_path = None
         if extra is not None:
             extra_path = f"{self.out_dir}/extra/{run}"
@@ -477,10 +438,11 @@ class IncrementalConsolidation:
                 prev_labels.join(files, "file_name", "left_semi"),
             )
             extra(prev_touched, next_touched, None if last is None else last.extra, extra_path)
-        self.spark.createDataFrame(
-            [(batch, run, hit, extra_path, until)],
-            "batch long, run string, buckets array<int>, extra string, until long",
-        ).write.mode("append").parquet(self.progress)
+        if until is None and last is not None:
+            until = last.until
+        state = [(batch, (buckets.count, buckets.rows, buckets.runs), extra_path, until)]
+        schema = f"batch long, buckets {B.SCHEMA}, extra string, until long"
+        versions.write_version(self.spark.createDataFrame(state, schema), self.progress)
         return True
 
     def _group_output(self, groups: DataFrame, template: DataFrame) -> DataFrame:
@@ -505,7 +467,7 @@ class IncrementalConsolidation:
         return out.select(*[F.col(f.name).cast(f.dataType) for f in template.schema.fields])
 
     def last_extra(self) -> str | None:
-        _, last = self.last_state()
+        last = self._last()
         return None if last is None else last.extra
 
     def group_report(self, template: DataFrame) -> DataFrame:
@@ -514,13 +476,6 @@ class IncrementalConsolidation:
         return R.group_summary(R.label_rows(current, labels), R.admitted(labels))
 
 
-class _Step:
-    """A progress entry not yet recorded: lets a batch read the buckets it just wrote."""
-
-    def __init__(self, batch, run, buckets):
-        self.batch, self.run, self.buckets, self.extra = batch, run, buckets, None
-
-
 def landed_at_batches(rows: DataFrame, batches: int):
     """Equal landed_at ranges covering every row, as (index, filter, last landed_at)."""
     lo, hi = rows.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
