@@ -8,6 +8,10 @@ thresholds, and the expected severity is the sum of these chances.
 Labels say only whether a text is toxic.  Training grades toxic texts 1 to 3 by how many
 different features that mark toxic text they hold; texts that are not toxic have grade 0.
 
+Features are ranked by their correlation with the labels, which does not depend on how
+many rows are labelled, so small samples and rare languages keep their marks.  A feature
+with little evidence is not dropped but held near 0 by a stronger penalty.
+
 The model is fitted on a bounded sample of labelled rows, taken by a hash of the id:
 ``MOST_ROWS`` rows and ``MOST_FEATURES`` features whatever the tables' size.  Scoring
 reads every text whole, in one pass without a shuffle.
@@ -33,7 +37,6 @@ from rigroll.session import stored
 
 MOST_ROWS = 12_000
 MOST_FEATURES = 4_000
-LEAST_FAR = 8.0
 GRADES = 3
 REJECT_FROM = 0.5
 _WORDS = re.compile(r"\w+")
@@ -62,11 +65,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_ordinal(
     rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_features: int,
-    steps: int = 400, rate: float = 0.1, penalty: float = 1e-6,
+    steps: int = 400, rate: float = 0.1, penalty: float | np.ndarray = 1e-6,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by gradient descent (Adam) on the ordinal likelihood.
 
-    ``rows`` and ``columns`` are the places of the features that are present.
+    ``rows`` and ``columns`` are the places of the features that are present;
+    ``penalty`` is one for all features or one for each.
     """
     n, top = len(grades), int(grades.max())
     gaps = np.zeros(top)  # the first threshold, then logarithms of the steps between them
@@ -127,13 +131,13 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, most_f
     if not 0 < n_toxic < n_all:
         return OrdinalModel({}, [0.0] * GRADES)
     rate = n_toxic / n_all
-    # How far a feature's toxic count lies from what chance would give, in standard deviations.
+    # How far a feature's toxic count lies from what chance would give, in standard deviations:
+    # the correlation with the labels times the root of n_all, so both give the same order.
     far = (F.col("toxic") - F.col("seen") * rate) / F.sqrt(F.col("seen") * (rate * (1 - rate)))
     picked = (
         sample.mapInArrow(_count, "feature string, seen long, toxic long")
         .groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-        .withColumn("far", far).where(F.abs("far") >= LEAST_FAR)
-        .orderBy(F.abs("far").desc(), "feature").limit(most_features).collect()
+        .withColumn("far", far).orderBy(F.abs("far").desc(), "feature").limit(most_features).collect()
     )
     names = [r.feature for r in picked]
     table = sample.mapInArrow(_present({f: i for i, f in enumerate(names)}), "toxic int, places array<int>").toArrow()
@@ -141,11 +145,13 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, most_f
     lists = table.column("places").to_pylist()
     rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     columns = np.fromiter((i for x in lists for i in x), np.int64, len(rows))
-    marks = np.array([r.far > 0 for r in picked], float)
+    # Marks are mostly seen in toxic texts, also if two average texts more had held them.
+    marks = np.array([r.far > 0 and r.toxic + 2 * rate > (r.seen + 2) / 2 for r in picked], float)
     held = np.bincount(rows, marks[columns], len(lists)) if len(rows) else np.zeros(len(lists))
     cuts = np.quantile(held[toxic], np.arange(1, GRADES) / GRADES)
     grades = np.where(toxic, 1 + (held[:, None] > cuts).sum(axis=1), 0)
-    weights, thresholds = fit_ordinal(rows, columns, grades, len(names))
+    evidence = np.maximum(0.3, np.abs([r.far for r in picked]))
+    weights, thresholds = fit_ordinal(rows, columns, grades, len(names), penalty=(4 / evidence) ** 4 / n_all)
     return OrdinalModel(dict(zip(names, weights.tolist())), thresholds.tolist())
 
 

@@ -32,6 +32,18 @@ def test_held_out_texts_are_told_apart(spark):
     assert model.severity("grobnik zlunder quarpse") > model.severity("grobnik")
 
 
+def test_few_labels_and_a_rare_language(spark):
+    """Marks seen in a handful of texts are learnt, alone and among many others."""
+    rng = random.Random(4)
+    common = [(t, y) for _, t, y in _texts(rng, 1500)]
+    rare = [(" ".join("".join(rng.choice("vwxyz") for _ in range(5)) for _ in range(30)) + " šmurgl" * (i % 5 == 0), int(i % 5 == 0)) for i in range(40)]
+    for texts, insults in ((common[:40], " ".join(BAD)), (common + rare, "šmurgl")):
+        rows = [(i, t, y) for i, (t, y) in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        model = toxicity.train(docs.drop("toxic"), docs.drop("text"))
+        assert model.severity(f"vwxyz {insults}") >= toxicity.REJECT_FROM > model.severity("vwxyz abcde")
+
+
 def test_odd_rows_and_no_labels(spark, odd_docs, no_docs, odd_rows):
     none = toxicity.train(odd_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     for model in (none, toxicity.OrdinalModel({"text": 9.0}, [1.0, 2.0, 3.0])):
