@@ -9,7 +9,8 @@ merged to spans.  Words that no test text has act as separators in the index, as
 window can contain them.  Documents are never shuffled, and a task holds one shard.
 
 The test texts go to all executors in blocks of at most ``BLOCK_BYTES``; a larger
-set takes one more pass over the documents per block.
+set takes one more pass over the documents per block.  A cut can bring words together
+into a window of any block, so texts that were cut pass all blocks again until none hits.
 
 Odd input: null text has no words and no hits.  A document longer than a shard is
 a shard of its own.  Test texts without words match nothing; repeated ones count
@@ -106,14 +107,28 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*pieces, text[at:]])
 
 
-def _search(shared, width: int, shard_words: int, cut: bool):
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order; those that overlap or touch are one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
+def _search(shared, width: int, shard_words: int, cut: bool, again: bool = False):
+    """Search a block of tests; ``again`` leaves out texts that no pass has cut."""
+
     def shards(batches):
         rows, words, size = [], [], 0
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
+            held = batch.column("first")
             start = 0
             for i in range(len(batch)):
-                own = text_words(texts[i].as_py())
+                own = [] if again and not held[i].as_py() else text_words(texts[i].as_py())
                 words.append(own)
                 size += len(own)
                 if size >= shard_words:
@@ -135,25 +150,41 @@ def _search(shared, width: int, shard_words: int, cut: bool):
                 texts = batch.column("text")
                 if cut and any(spans for spans, _ in mine):
                     texts = _without(texts, [spans for spans, _ in mine], phrases)
-                counts = [len(w) for w in words[at : at + len(batch)]]
+                counts = batch.column("n_words") if again else pa.array([len(w) for w in words[at : at + len(batch)]], pa.int64())
                 at += len(batch)
-                spans = [
-                    [{"start": a, "end": b} for a, b in s] + (old or [])
-                    for (s, _), old in zip(mine, batch.column("spans").to_pylist())
-                ]
+                spans = []
+                for (s, _), old in zip(mine, batch.column("spans").to_pylist()):
+                    both = merged(s + [(o["start"], o["end"]) for o in old or []])
+                    spans.append([{"start": a, "end": b} for a, b in both])
                 items = [sorted(i.union(old or [])) for (_, i), old in zip(mine, batch.column("items").to_pylist())]
                 schema = batch.schema
                 yield pa.record_batch(
                     [
-                        texts, batch.column("row"), pa.array(counts, pa.int64()),
+                        texts, batch.column("row"), counts,
                         pa.array(spans, schema.field("spans").type), pa.array(items, schema.field("items").type),
+                        batch.column("first"),
                     ],
-                    names=["text", "row", "n_words", "spans", "items"],
+                    names=schema.names,
                 )
 
     return run
 
 
+def _cut_found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the spans out of the texts; ``first`` keeps those of the first cut."""
+    for batch in batches:
+        texts, spans, first = (batch.column(c) for c in ("text", "spans", "first"))
+        own = texts.cast(pa.large_binary()).to_pylist()
+        lists, kept = spans.to_pylist(), first.to_pylist()
+        own = [cut_words(t, [(x["start"], x["end"]) for x in s]) if s else t for t, s in zip(own, lists)]
+        new = {
+            "text": pa.array(own, pa.large_binary()).cast(pa.large_string()).cast(texts.type),
+            "spans": pa.array([[] for _ in own], spans.type),
+            "first": pa.array([k or s for k, s in zip(kept, lists)], first.type),
+        }
+        yield pa.record_batch([new.get(c, batch.column(c)) for c in batch.schema.names], names=batch.schema.names)
+
+
 def _without(texts: pa.Array, spans: list, phrases: Phrases) -> pa.Array:
     """Cut the spans; words that a cut brings together may match again, so repeat."""
     out = texts.cast(pa.large_binary()).to_pylist()
@@ -173,35 +204,42 @@ def find_passages(
     """(text, row, n_words, spans, items) for ``rows`` of (text, row).
 
     ``tests`` has (item_id, text).  ``spans`` are the hit words as (start, end)
-    word numbers, merged, in the text as read by the block of tests that found
-    them; ``items`` are the tests with a window in the text.  With ``cut``, the
-    text comes back without any occurrence of a window.  ``row`` is handed through.
+    word numbers, merged over all tests; ``items`` are the tests with a window in
+    the text.  With ``cut``, the text comes back without any occurrence of a window,
+    while ``spans`` count in the text as it was.  ``row`` is handed through.
     """
     size = tests.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
-    out = "text string, row {}, n_words long, spans array<struct<start:int,end:int>>, items array<string>".format(
-        rows.schema["row"].dataType.simpleString()
-    )
+    kind, span = rows.schema["row"].dataType.simpleString(), "array<struct<start:int,end:int>>"
+    out = f"text string, row {kind}, n_words long, spans {span}, items array<string>, first {span}"
     found = rows.select(
-        "text", "row", F.lit(0).alias("n_words"),
+        "text", "row", F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
         F.array().cast("array<string>").alias("items"),
+        F.array().cast("array<struct<start:int,end:int>>").alias("first"),
     )
-    for block in range(blocks):
-        part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        pairs = [
-            (r[0], bytes(r[1]) if r[1] is not None else None)
-            for r in part.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator()
-            if r[0] is not None
-        ]
-        shared = rows.sparkSession.sparkContext.broadcast(pairs)
-        found = found.mapInArrow(_search(shared, width, shard_words, cut), out)
-        if block < blocks - 1:
-            found = stored(found, "passages")
-    return found
+    # With several blocks, all of them search before anything is cut.
+    rounds, again = cut and blocks > 1, False
+    while True:
+        for block in range(blocks):
+            part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+            pairs = [
+                (r[0], bytes(r[1]) if r[1] is not None else None)
+                for r in part.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator()
+                if r[0] is not None
+            ]
+            shared = rows.sparkSession.sparkContext.broadcast(pairs)
+            found = found.mapInArrow(_search(shared, width, shard_words, cut and not rounds, again), out)
+            if block < blocks - 1 or rounds:
+                found = stored(found, "passages")
+        if not rounds or found.where(F.size("spans") > 0).isEmpty():
+            break
+        found, again = found.mapInArrow(_cut_found, out), True
+    spans = F.when(F.size("first") > 0, F.col("first")).otherwise(F.col("spans")).alias("spans") if rounds else "spans"
+    return found.select("text", "row", "n_words", spans, "items")
 
 
-def without_passages(docs: DataFrame, tests: DataFrame, width: int = WIDTH) -> DataFrame:
+def without_passages(docs: DataFrame, tests: DataFrame, width: int = WIDTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with every test window cut out of ``text``.
 
     Documents without hits come back unchanged; those of which no word is left
@@ -209,8 +247,8 @@ def without_passages(docs: DataFrame, tests: DataFrame, width: int = WIDTH) -> D
     """
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select("text", F.struct(F.lit(0).alias("_"), *[docs[c] for c in others]).alias("row"))
-    found = find_passages(rows, tests, width, cut=True)
-    hit = F.size("items") > 0
+    found = find_passages(rows, tests, width, block_bytes=block_bytes, cut=True)
+    hit = F.size("spans") > 0
     new = {c: F.col("row")[c] for c in others} | {"text": F.col("text")}
     if "n_chars" in others:
         new["n_chars"] = F.when(hit, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(new["n_chars"])

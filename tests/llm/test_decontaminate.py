@@ -74,3 +74,16 @@ def test_cut_texts_hold_no_window(spark, odd_docs, no_docs, odd_rows):
     assert kept.count() == len([r for r in odd_rows if r[1] != odd_rows[3][1]])
     assert decontaminate.without_passages(no_docs, items).count() == 0
     assert decontaminate.without_passages(odd_docs, items.limit(0)).count() == len(odd_rows)
+
+
+def test_blocks_of_tests_act_as_one(spark):
+    """Overlapping hits of different blocks count once, and a cut by one block opens no window of another."""
+    tests = [(i, t) for i, t in enumerate(["b c d", "c d e", "d e f", "a x y", "red blue", "green"])]
+    items = spark.createDataFrame(tests, "item_id long, text string")
+    text = "a b c d e f x y end red green blue last"
+    rows = spark.createDataFrame([(text, (1,))], "text string, row struct<id:int>")
+    for size in (64 << 20, 70):
+        found = decontaminate.find_passages(rows, items, width=3, block_bytes=size).first()
+        assert [tuple(s) for s in found.spans] == [(1, 6), (10, 11)]
+        clean = decontaminate.without_passages(spark.createDataFrame([(1, text)], "doc_id int, text string"), items, 3, size)
+        assert clean.first().text.split() == ["end", "last"]
