@@ -14,7 +14,8 @@ into a window of any block, so texts that were cut pass all blocks again until n
 
 Odd input: null text has no words and no hits.  A document longer than a shard is
 a shard of its own.  Test texts without words match nothing; repeated ones count
-under each of their ids.  Empty tables give empty results or no hits.
+under each of their ids; those without an id are searched too, but not named among
+the items.  Empty tables give empty results or no hits.
 """
 
 from __future__ import annotations
@@ -49,13 +50,15 @@ def text_words(text: bytes | None) -> list[bytes]:
 class Phrases:
     """The windows of a block of test texts, grouped by length."""
 
-    def __init__(self, items: Iterable[tuple[str, bytes | None]], width: int):
+    def __init__(self, items: Iterable[tuple[str | None, bytes | None]], width: int):
         self.numbers: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text_words(text)]
             for at in range(max(1, len(words) - width + 1) if words else 0):
-                owners.setdefault(tuple(words[at : at + width]), set()).add(item)
+                own = owners.setdefault(tuple(words[at : at + width]), set())
+                if item is not None:
+                    own.add(item)
         self.windows, self.owners = {}, {}
         for length in {len(w) for w in owners}:
             same = [w for w in owners if len(w) == length]
@@ -226,7 +229,6 @@ def find_passages(
             pairs = [
                 (r[0], bytes(r[1]) if r[1] is not None else None)
                 for r in part.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator()
-                if r[0] is not None
             ]
             shared = rows.sparkSession.sparkContext.broadcast(pairs)
             found = found.mapInArrow(_search(shared, width, shard_words, cut and not rounds, again), out)

@@ -87,3 +87,11 @@ def test_blocks_of_tests_act_as_one(spark):
         assert [tuple(s) for s in found.spans] == [(1, 6), (10, 11)]
         clean = decontaminate.without_passages(spark.createDataFrame([(1, text)], "doc_id int, text string"), items, 3, size)
         assert clean.first().text.split() == ["end", "last"]
+
+
+def test_tests_without_an_id_are_searched(spark):
+    items = spark.createDataFrame([(None, "red green blue"), (2, "one two")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so red green blue end")], "doc_id int, text string")
+    found = decontaminate.find_passages(docs.select("text", F.struct("doc_id").alias("row")), items).first()
+    assert ([tuple(s) for s in found.spans], found["items"]) == ([(1, 4)], [])
+    assert decontaminate.without_passages(docs, items).first().text.split() == ["so", "end"]
