@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigroll.llm import (
     decontaminate,
     embeddings,
+    filter_audit,
     licences,
     mixing,
     pii,
     pitman_yor,
+    resampling,
     secrets,
     simhash,
+    token_files,
     toxicity,
 )
+from rigroll.session import run_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,3 +111,24 @@ def licence_families(spark: SparkSession, root: str) -> DataFrame:
         "row.doc_id", F.size("notices").cast("long").alias("n_notices"),
         F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"), "notices",
     )
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order of applying them."""
+    return filter_audit.filter_interactions(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def token_id_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files; returns what reading them back gives.
+
+    ``tokenizer`` is a tokenizer's file; unless given, one of the folder in TOKENIZER_DIR.
+    """
+    path = Path(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    folder = run_dir(spark, "token-ids")
+    shards = token_files.write_ids(_table(spark, root, "documents"), folder, path.read_text(encoding="utf-8"))
+    return token_files.digests(shards, folder)
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
