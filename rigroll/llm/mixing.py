@@ -6,7 +6,8 @@ fraction is rounded so that the source's total stays on its target:
 
 * two documents with fractional copies meet, and mass (copies times size) moves
   at random from one to the other until one of them is whole.  The chances keep
-  both expectations, and the mass of the pair never changes;
+  both expectations, and the mass of the pair never changes.  The coin for that is
+  independent of the order in which documents meet;
 * the one left over goes on to the next meeting.  Meetings run in small blocks
   of a source, and the blocks' leftovers meet again in fewer blocks, as a tree,
   until one document per source is left, which is rounded to the nearer side.
@@ -80,13 +81,13 @@ def _meet(state: Column, new: Column) -> Column:
     old_gains = new["coin"] * (to_old + to_new) < to_new
 
     def outcome(done: Column, taken: bool, still: Column, mass: Column) -> Column:
-        open_ = F.struct(*[still[f].alias(f) for f in ("size", "coin", "id")], mass.alias("mass"))
+        open_ = F.struct(*[still[f].alias(f) for f in ("size", "id")], mass.alias("mass"))
         whole = F.struct(done["id"].alias("id"), F.lit(taken).alias("taken"))
         return F.struct(open_.alias("open"), F.concat(state["whole"], F.array(whole)).alias("whole"))
 
     return (
         F.when(old.isNull(), F.struct(
-            F.struct(*[new[f].alias(f) for f in ("size", "coin", "id", "mass")]).alias("open"),
+            F.struct(*[new[f].alias(f) for f in ("size", "id", "mass")]).alias("open"),
             state["whole"].alias("whole"),
         ))
         .when(old_gains & (total >= old["size"]), outcome(old, True, new, total - old["size"]))
@@ -103,9 +104,8 @@ def round_copies(units: DataFrame, seed: int = 0, fan_in: int = FAN_IN) -> DataF
     sizes sum to its mass, give or take half of one unit.
     """
     id_type = units.schema["id"].dataType.simpleString()
-    item = f"struct<size:double,coin:double,id:{id_type},mass:double>"
     start = F.struct(
-        F.lit(None).cast(item).alias("open"),
+        F.lit(None).cast(f"struct<size:double,id:{id_type},mass:double>").alias("open"),
         F.array().cast(f"array<struct<id:{id_type},taken:boolean>>").alias("whole"),
     )
     counts = units.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
@@ -120,10 +120,11 @@ def round_copies(units: DataFrame, seed: int = 0, fan_in: int = FAN_IN) -> DataF
         blocks = F.ceil(F.col("n") / float(fan_in**level))
         met = (
             rest.withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed), F.lit(level)), blocks))
-            .withColumn("coin", _coin(F.col("id"), F.lit(seed), F.lit(-level)))
+            .withColumn("turn", F.xxhash64("id", F.lit(seed), F.lit(-level)))
+            .withColumn("coin", _coin(F.lit("coin"), F.col("id"), F.lit(seed), F.lit(level)))
             .groupBy("source", "n", "block")
             # Largest first: what is open at the end is then likely small.
-            .agg(F.sort_array(F.collect_list(F.struct("size", "coin", "id", "mass")), asc=False).alias("items"))
+            .agg(F.sort_array(F.collect_list(F.struct("size", "turn", "id", "coin", "mass")), asc=False).alias("items"))
             .select("source", "n", F.aggregate("items", start, _meet).alias("met"))
         )
         met = stored(met.select("source", "n", "met.open", "met.whole"), "mixing")

@@ -52,6 +52,18 @@ def test_copies_keep_their_expectation(spark):
     assert 0.15 < sum(taken) / 144 < 0.45 and sum(t > 0 for t in taken) >= 8
 
 
+def test_equal_sizes_have_equal_chances(spark):
+    """Over many sources, documents of every size are taken as often as their share says."""
+    sizes = [100] + [50] * 30 + [20] * 30
+    units = spark.createDataFrame(
+        [(61 * s + i, f"s{s}", float(n), 0.3 * n) for s in range(600) for i, n in enumerate(sizes)],
+        "id long, source string, size double, mass double",
+    )
+    taken = mixing.round_copies(units).join(units, ["id", "source"]).groupBy("size").agg(F.avg(F.col("taken").cast("int")).alias("share"))
+    shares = {r["size"]: r.share for r in taken.collect()}
+    assert abs(shares[100] - 0.3) < 0.08 and abs(shares[50] - 0.3) < 0.02 and abs(shares[20] - 0.3) < 0.02
+
+
 def test_odd_rows(odd_docs, no_docs, odd_rows):
     mixed = mixing.mixed_documents(odd_docs)
     assert mixed.schema.simpleString() == odd_docs.schema.simpleString()
