@@ -130,36 +130,50 @@ def near_codes(codes: DataFrame, most_bits: int = MOST_BITS, block: int = BLOCK)
     return groups.mapInArrow(_link_lists(most_bits), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS) -> DataFrame:
-    """(id, code, component) per row of ``docs`` (doc_id, text).
+def _grouped(docs: DataFrame, width: int, most_bits: int) -> DataFrame:
+    """(id, code, component) per row of ``docs``; ``id`` and ``component`` are (doc_id, digest).
 
-    ``component`` is the least id that can be reached over near fingerprints.
+    The digest tells texts apart that share a doc_id.  Components are null where no row has an id.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    named = docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("id"), "text")
     rows = stored(
-        docs.select("doc_id", "text").mapInArrow(_fingerprints(width), f"id {id_type}, code long"),
-        "simhash",
+        named.mapInArrow(_fingerprints(width), f"id struct<doc_id:{id_type},digest:long>, code long"), "simhash"
     )
-    codes = stored(rows.groupBy("code").agg(F.min("id").alias("first")), "simhash-codes")
+    known = F.when(F.col("id.doc_id").isNotNull(), F.col("id"))
+    codes = stored(rows.groupBy("code").agg(F.min(known).alias("first")), "simhash-codes")
     groups = star_components(near_codes(codes.select("code"), most_bits), "a", "b")
-    grouped = stored(codes.join(groups, codes.code == groups.node, "left").select("code", "first", "component"), "simhash-groups")
-    least = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("least"))
-    named = grouped.join(least, "component", "left").select("code", F.coalesce("least", "first").alias("component"))
+    # Only fingerprints with near copies have a component to meet in.
+    grouped = stored(codes.join(groups, codes.code == groups.node).select("code", "first", "component"), "simhash-groups")
+    least = grouped.groupBy("component").agg(F.min("first").alias("least"))
+    found = grouped.join(least, "component").select("code", "least")
+    named = codes.join(found, "code", "left").select("code", F.coalesce("least", "first").alias("component"))
     return rows.join(named, "code").select("id", "code", "component")
 
 
+def near_duplicates(docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS) -> DataFrame:
+    """(id, code, component) per row of ``docs`` (doc_id, text).
+
+    ``component`` is the least id that can be reached over near fingerprints.
+    """
+    return _grouped(docs, width, most_bits).select(
+        F.col("id.doc_id").alias("id"), "code", F.col("component.doc_id").alias("component")
+    )
+
+
 def one_of_each(docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS) -> DataFrame:
     """Rows of ``docs`` without near duplicates: the least id of each group stays.
 
     Rows repeated with id and text stay once; rows without an id go only as such
-    repeats.
+    repeats.  Of texts that share an id, only those go that are copies.
     """
     copies = (
-        near_duplicates(docs, width, most_bits).where("id != component").select(F.col("id").alias("copy_id")).distinct()
+        _grouped(docs, width, most_bits).where("id.doc_id is not null and id != component")
+        .select(F.col("id.doc_id").alias("copy_id"), F.col("id.digest").alias("copy_digest")).distinct()
     )
     rows = docs.select(
         F.col("doc_id").alias("key"), F.xxhash64("text").alias("digest"),
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
     )
-    kept = rows.join(copies, F.col("key") == F.col("copy_id"), "left_anti")
+    kept = rows.join(copies, (F.col("key") == F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left_anti")
     return kept.dropDuplicates(["key", "digest"]).select("row.*")

@@ -65,3 +65,10 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs, odd_rows):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(least.values()))
     assert kept.where("doc_id is null").count() == 1
     assert simhash.one_of_each(no_docs).count() == 0
+
+
+def test_texts_that_share_an_id_go_only_as_copies(spark):
+    long = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, long), (2, long), (2, "another text that nothing else is like"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, simhash.one_of_each(docs).collect()))) == sorted(map(str, {rows[0], rows[2], rows[3]}))
