@@ -3,16 +3,17 @@
 Some strings are secrets on their own: assigned passwords and tokens, access keys,
 long hexadecimal strings.  Others mean something only together: a user or client
 name, an opaque string, a service address.  These weak candidates are reported only
-when complementary parts stand near by:
+when complementary parts stand in the same scope:
 
-* a named account (``ident``) with any secret near by,
-* an opaque string (``opaque``) with an account or access key near by,
-* a service address (``endpoint``) with both near by.
+* a named account (``ident``) with any secret,
+* an opaque string (``opaque``) with an account or access key,
+* a service address (``endpoint``) with both.
 
-Parts join when they start within ``reach`` characters of each other.  All parts of a
-document lie in one row in order of position, and parts of a kind cannot overlap, so
-only a fixed number of neighbours can be in reach: the interval join runs over those
-neighbours inside the row, without a shuffle and without pairing all parts.
+A scope is a stretch of text with parts in it, such as a configuration block.  It ends
+where ``gap`` characters and more hold no part, so neither the length of a part nor the
+number of parts limits it.  All parts of a document lie in one row in order of position:
+the interval join passes over them once to note which kinds each scope has, without a
+shuffle and without pairing parts.
 
 Everything is DataFrame expressions.  Offsets are in code points, ends exclusive.
 
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-REACH = 200
+GAP = 200
 MARK = "[secret]"
 
 _VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -41,8 +42,6 @@ PATTERNS = {
 BASE = ("assign", "access", "hex")
 _KINDS = list(PATTERNS)
 _PART = "array<struct<start:int,rank:int,end:int>>"
-# No part is shorter than five characters, so no more than this many start within reach on one side.
-_NEIGHBOURS = len(_KINDS) * (REACH // 5 + 1)
 
 
 def _parts(text: Column, kind: str) -> Column:
@@ -73,37 +72,53 @@ def _parts(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def _linked(parts: Column, reach: int) -> Column:
-    """Drop weak parts whose complements do not start within reach."""
+def _bits(*kinds: str) -> int:
+    return sum(1 << _KINDS.index(k) for k in kinds)
 
-    def rank_in(part: Column, *kinds: str) -> Column:
-        return part["rank"].isin([_KINDS.index(k) for k in kinds])
 
-    def keep(part: Column, place: Column) -> Column:
-        first = F.greatest(place + 1 - _NEIGHBOURS, F.lit(1))
-        near = F.slice(parts, first, F.lit(2 * _NEIGHBOURS + 1))
+def _scopes(parts: Column, gap: int) -> Column:
+    """(start, end, kinds) of every scope in order; ``kinds`` has a bit per kind of part."""
+    scope = "struct<start:int,end:int,kinds:int>"
+    begin = F.struct(F.array().cast(f"array<{scope}>").alias("done"), F.lit(None).cast(scope).alias("open"))
 
-        def meets(*kinds: str) -> Column:
-            return F.exists(near, lambda o: rank_in(o, *kinds) & (F.abs(o["start"] - part["start"]) <= reach))
+    def add(state: Column, part: Column) -> Column:
+        open_ = state["open"]
+        bit = F.element_at(F.lit([1 << i for i in range(len(_KINDS))]), part["rank"] + 1)
+        joins = part["start"] - open_["end"] < gap
+        return F.struct(
+            F.when(joins | open_.isNull(), state["done"]).otherwise(F.concat(state["done"], F.array(open_))).alias("done"),
+            F.when(
+                joins,
+                F.struct(open_["start"].alias("start"), F.greatest(open_["end"], part["end"]).alias("end"), open_["kinds"].bitwiseOR(bit).alias("kinds")),
+            ).otherwise(F.struct(part["start"].alias("start"), part["end"].alias("end"), bit.alias("kinds"))).alias("open"),
+        )
+
+    return F.aggregate(parts, begin, add, lambda state: F.concat(state["done"], F.array(state["open"])))
+
+
+def _linked(parts: Column, scopes: Column) -> Column:
+    """Drop weak parts whose complements are not in their scope."""
 
-        account = meets("access", "ident")
+    def keep(part: Column) -> Column:
+        kinds = F.get(F.filter(scopes, lambda s: s["end"] >= part["end"]), F.lit(0))["kinds"]
+        account = kinds.bitwiseAND(_bits("access", "ident")) != 0
+        secret = kinds.bitwiseAND(_bits("assign", "hex", "opaque")) != 0
+        rank = part["rank"]
         return (
-            F.when(rank_in(part, *BASE), True)
-            .when(rank_in(part, "ident"), meets("assign", "hex", "opaque"))
-            .when(rank_in(part, "opaque"), account)
-            .otherwise(account & meets("assign", "hex", "opaque"))
+            F.when(rank < len(BASE), True)
+            .when(rank == _KINDS.index("ident"), secret)
+            .when(rank == _KINDS.index("opaque"), account)
+            .otherwise(account & secret)
         )
 
     return F.filter(parts, keep)
 
 
-def with_secrets(rows: DataFrame, reach: int = REACH) -> DataFrame:
+def with_secrets(rows: DataFrame, gap: int = GAP) -> DataFrame:
     """``rows`` (text and others) plus ``secrets``: (start, rank, end) in order.
 
     ``rank`` is the kind's place in ``PATTERNS``.
     """
-    if reach > REACH:
-        raise ValueError(f"reach is at most {REACH}")
     text = F.coalesce("text", F.lit(""))
     columns = rows.columns
     strong = rows.select(
@@ -114,7 +129,8 @@ def with_secrets(rows: DataFrame, reach: int = REACH) -> DataFrame:
     none = F.array().cast(_PART)
     weak = strong.select("*", *[F.when(account, _parts(text, k)).otherwise(none).alias(f"_{k}") for k in ("opaque", "endpoint")])
     merged = weak.select(*columns, F.sort_array(F.concat(*[f"_{k}" for k in _KINDS])).alias("_parts"))
-    return merged.select(*columns, F.when(F.size("_parts") > 0, _linked(F.col("_parts"), reach)).otherwise(none).alias("secrets"))
+    scoped = merged.withColumn("_scopes", F.when(F.size("_parts") > 0, _scopes(F.col("_parts"), gap)))
+    return scoped.select(*columns, F.when(F.size("_parts") > 0, _linked(F.col("_parts"), F.col("_scopes"))).otherwise(none).alias("secrets"))
 
 
 def kind_name(rank: Column) -> Column:
@@ -136,14 +152,14 @@ def base_parts(parts: Column) -> Column:
     return F.filter(parts, lambda p: p["rank"] < len(BASE))
 
 
-def redacted(docs: DataFrame, reach: int = REACH, mark: str = MARK) -> DataFrame:
+def redacted(docs: DataFrame, gap: int = GAP, mark: str = MARK) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``.
 
     Overlapping secrets are one.  Texts without secrets come back unchanged; a
     column ``n_chars`` follows the text's new length.
     """
     packed = docs.select(F.col("text").alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    found = with_secrets(packed, reach)
+    found = with_secrets(packed, gap)
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
 

@@ -46,6 +46,39 @@ def test_weak_parts_count_only_together(spark):
     assert {r.text: set(r.k) for r in secrets.with_secrets(rows).select("text", kinds.alias("k")).collect()} == cases
 
 
+def test_scopes_match_a_plain_version(spark):
+    """Parts of any length link when no stretch of ``GAP`` characters between them is free of parts."""
+    rng = random.Random(5)
+    words = ["login=build-bot", "Zx81QmPl0aWv77Ty", "q7Rt" * 1250, "redis://cache.local:6379", "password=hunter22", "AKIA" + "B7" * 9]
+    texts = [f"user=ann {'q7Rt' * 1250}"] + [
+        " ".join(rng.choice(words) + " " + ". " * rng.choice([0, 3, 60, 98, 99, 100, 130]) for _ in range(rng.randint(1, 6))) for _ in range(150)
+    ]
+    patterns = [re.compile(p) for p in secrets.PATTERNS.values()]
+    names = list(secrets.PATTERNS)
+
+    def plain(text):
+        account = patterns[1].search(text) or patterns[3].search(text)
+        parts = sorted((m.start(), k, m.end()) for k, p in enumerate(patterns) if k < 4 or account for m in p.finditer(text))
+        scopes, end = [], None
+        for part in parts:
+            if end is None or part[0] - end >= secrets.GAP:
+                scopes.append([])
+            scopes[-1].append(part)
+            end = max(part[2], end or 0)
+        kept = []
+        for scope in scopes:
+            kinds = {names[k] for _, k, _ in scope}
+            account, secret = kinds & {"access", "ident"}, kinds & {"assign", "hex", "opaque"}
+            needs = {"ident": secret, "opaque": account, "endpoint": account and secret}
+            kept += [p for p in scope if needs.get(names[p[1]], True)]
+        return ",".join(f"{names[k]}:{a}:{b}" for a, k, b in kept)
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r.s for r in secrets.with_secrets(rows).select("id", secrets.as_text(F.col("secrets")).alias("s")).collect()}
+    assert got == {i: plain(t) for i, t in enumerate(texts)}
+    assert got[0] == "ident:0:8,opaque:9:5009"
+
+
 def test_redaction_and_odd_rows(spark, odd_docs, no_docs, odd_rows):
     docs = spark.createDataFrame([(1, "é token=abcdef0123456789abcdef0123 and AKIA" + "A1" * 8, 62)], "doc_id long, text string, n_chars int")
     assert tuple(secrets.redacted(docs).first()) == (1, "é [secret] and [secret]", 23)
