@@ -12,7 +12,7 @@ vector (links found, and the least vector it is connected to there), never pairs
 that shares several tables counts in the first.  Connected components join the lists.
 
 Odd input: vectors that are null, zero, or hold null or non-finite parts link with
-nothing, and so do vectors of another length.
+nothing, as do vectors without an id.  Vectors of different lengths never link.
 """
 
 from __future__ import annotations
@@ -64,14 +64,14 @@ def _signs(planes: int, tables: int, seed: int):
     return run
 
 
-def _compare(table: int, ids, copies, own, keys, x, least_cosine: float):
+def _compare(table: int, one_block: bool, ids, copies, own, keys, x, least_cosine: float):
     """Per vector of a list: its least connected vector, and links that count here."""
     x = x / np.abs(x).max(axis=1, keepdims=True)
     x = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = x @ x.T >= least_cosine
     np.fill_diagonal(near, False)
     # Pairs within one block meet again in each of its groups; only the block's own counts them.
-    counts_here = near if (own == own[0]).all() else near & (own[:, None] != own)
+    counts_here = near if one_block else near & (own[:, None] != own)
     links = np.zeros(len(ids), np.int64)
     for i in np.flatnonzero(counts_here.any(axis=1)):
         others = np.flatnonzero(counts_here[i])
@@ -93,7 +93,7 @@ def _compare(table: int, ids, copies, own, keys, x, least_cosine: float):
 def _lists(least_cosine: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for table, members in zip(batch.column("table").to_pylist(), batch.column("members")):
+            for table, one_block, members in zip(*(batch.column(c).to_pylist() for c in ("table", "one_block")), batch.column("members")):
                 part = members.values
                 lengths = np.diff(part.field("vector").offsets.to_numpy())
                 field = {k: part.field(k).to_numpy() for k in ("id", "copies", "own")}
@@ -105,7 +105,7 @@ def _lists(least_cosine: float):
                     at = at[np.argsort(field["id"][at])]
                     x = np.stack([part.field("vector")[int(i)].values.to_numpy() for i in at]).astype(np.float64)
                     ids = field["id"][at]
-                    roots, links = _compare(table, ids, field["copies"][at], field["own"][at], keys[at], x, least_cosine)
+                    roots, links = _compare(table, one_block, ids, field["copies"][at], field["own"][at], keys[at], x, least_cosine)
                     some = (links > 0) | (roots != ids)
                     yield pa.record_batch([pa.array(v[some]) for v in (ids, roots, links)], names=["id", "root", "links"])
 
@@ -122,7 +122,8 @@ def near_vectors(
     """
     vector = F.col("embedding")
     usable = F.coalesce(
-        F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(vector, lambda v: v != 0),
+        F.col("vec_id").isNotNull()
+        & F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(vector, lambda v: v != 0),
         F.lit(False),
     )
     # Two 64-bit hashes name a vector.
@@ -147,9 +148,9 @@ def near_vectors(
         filed.join(lengths, ["table", "key"])
         .withColumn("own", F.pmod(F.hash("id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("table", "key", F.least("own", "other"), F.greatest("own", "other"))
+        .groupBy("table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .agg(F.collect_list(F.struct("id", "copies", "own", "keys", "vector")).alias("members"))
-        .select("table", "members")
+        .select("table", (F.col("low") == F.col("high")).alias("one_block"), "members")
     )
     found = stored(groups.mapInArrow(_lists(least_cosine), "id long, root long, links long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -159,6 +160,8 @@ def near_vectors(
         .join(components, F.col("id") == F.col("node"), "left")
         .select("h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
     )
-    return named.select("vec_id", "h1", "h2").join(known, ["h1", "h2"], "left").select(
+    n, k = named.select("vec_id", "h1", "h2", "usable").alias("n"), known.alias("k")
+    same = (F.col("n.h1") == F.col("k.h1")) & (F.col("n.h2") == F.col("k.h2")) & F.col("usable")
+    return n.join(k, same, "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
     )

@@ -30,6 +30,16 @@ def test_links_match_all_pairs(spark):
         assert [(got[i].n_links, got[i].component_id) for i in (506, 507)] == [(1, 506), (1, 506)]
 
 
+def test_mixed_lengths_and_missing_ids(spark):
+    """Every link counts once, also where a long list holds vectors of several lengths."""
+    rng = np.random.default_rng(4)
+    rows = [(i, (np.ones(2 + i % 3) + 0.01 * rng.standard_normal(2 + i % 3)).tolist()) for i in range(48)]
+    table = spark.createDataFrame([*rows, (None, rows[0][1]), (None, None)], "vec_id long, embedding array<double>")
+    got = embeddings.near_vectors(table, recall=0.999999, block=16).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (15, i % 3) for i in range(48)} | {None: (0, None)}
+    assert len(got) == 50
+
+
 def test_recall_at_the_threshold():
     """Pairs that are only just similar enough share a table as often as planned."""
     planes, tables = embeddings.plan_tables(50_000)
