@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigroll.operators import landed as L
+from rigroll.operators import overlaps
 from rigroll.operators import results as R
 from rigroll.plans import collect as C
 from rigroll.plans.results import NothingSelected
@@ -93,6 +94,11 @@ def compile_results(spark: SparkSession, root: str) -> DataFrame:
     return L.compiled_rows(L.admitted_files(stored(_parsed(spark, root), "compile-parsed")))
 
 
+def overlapping_result_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of landed files that hold mostly the same rows."""
+    return overlaps.overlapping_files(_parsed(spark, root))
+
+
 def header_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return L.header_drift_report(_heads(spark, root))
 

@@ -13,11 +13,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigroll.functions.text import norm_status
 from rigroll.operators import failures, typed
 from rigroll.operators import landed as L
+from rigroll.operators.asof import latest_version
 from rigroll.plans import collect as C
 from rigroll.session import run_dir, stored
 from rigroll.sources.outputs import new_run_id
+from rigroll.sources.tables import ISSUES, read_table
 
 _FILES = "file_name string, digest string, run string"
 
@@ -79,3 +82,29 @@ def ticket_retest_report(spark: SparkSession, root: str) -> DataFrame:
     labels = L.file_catalog(parsed).where("reject_reason is null").select("file_name", "system", "kind")
     owners = C.winners_of(inputs).select(F.col("landed_name").alias("file_name"), "issue_key")
     return failures.ticket_retests(typed.typed_rows(parsed).join(labels, "file_name"), owners, inputs.current)
+
+
+def ticket_status_at_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Every failure in the collected files with the status that its ticket had at that time."""
+    inputs = C.load_inputs(spark, root)
+    files = C.landed_files(inputs)
+    parsed = stored(L.parse_files(files.where(L.scan_rule())), "status-parsed")
+    admitted = L.file_catalog(parsed).where("reject_reason is null").select("file_name")
+    owners = C.winners_of(inputs).select(F.col("landed_name").alias("file_name"), "issue_key")
+    failed = typed.typed_rows(parsed).where(norm_status("status") == "FAIL").select("file_name", "row_idx", "test_ts")
+    return failure_statuses(failed.join(admitted, "file_name").join(owners, "file_name"), read_table(spark, root, ISSUES))
+
+
+def failure_statuses(failed: DataFrame, issues: DataFrame) -> DataFrame:
+    """``failed`` (file_name, row_idx, issue_key, test_ts) with the ticket's status then, and since when it had it.
+
+    Of an issue's versions with the same time, the one with the most attachments counts, then
+    the one with the first status.
+    """
+    attachments = F.coalesce(F.array_size("attachments"), F.lit(0))
+    versions = issues.groupBy("issue_key", F.col("updated_at").alias("version_at")).agg(
+        F.min(F.struct((-attachments).alias("fewer"), "status"))["status"].alias("ticket_status")
+    )
+    return latest_version(failed, versions, "issue_key", "test_ts", "version_at").select(
+        "file_name", "row_idx", "issue_key", "test_ts", "version.ticket_status", "version.version_at"
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigroll.operators import failures
+from rigroll.operators import changes, failures
 from rigroll.operators import results as R
 from rigroll.sources.tables import RESULT_ROWS, WANTED_SYSTEMS, read_table
 
@@ -110,6 +110,11 @@ def failure_patterns(spark: SparkSession, root: str) -> DataFrame:
     return failures.failure_patterns(_labelled(spark, root))
 
 
+def link_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady failure rate in every link's history."""
+    return changes.link_change_points(_labelled(spark, root))
+
+
 def first_fail_after_upgrade(spark: SparkSession, root: str) -> DataFrame:
     return failures.first_fail_after_upgrade(_labelled(spark, root))
 

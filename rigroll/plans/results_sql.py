@@ -497,3 +497,25 @@ FROM (
 ) WHERE rn = 1
 """
 )
+
+LINK_ALERTS_SQL = _with(
+    _VERDICTS
+    + """
+, on_link AS (
+  SELECT * FROM verdicts WHERE chip IS NOT NULL AND port IS NOT NULL AND lane IS NOT NULL AND test_ts IS NOT NULL
+),
+told AS (
+  SELECT *, lag(failed) OVER link AS failed_before, lead(test_ts) OVER link AS next_at,
+    min(test_ts) FILTER (NOT failed) OVER (
+      PARTITION BY system, kind, chip, port, lane ORDER BY test_ts, row_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+    ) AS next_pass
+  FROM on_link
+  WINDOW link AS (PARTITION BY system, kind, chip, port, lane ORDER BY test_ts, row_id)
+)
+SELECT 'failing' AS alert, row_id, system, kind, chip, port, lane, test_ts AS started_at, next_pass AS ended_at
+FROM told WHERE failed AND NOT coalesce(failed_before, false)
+UNION ALL
+SELECT 'silent', row_id, system, kind, chip, port, lane, test_ts, next_at
+FROM told WHERE coalesce(next_at, (SELECT max(test_ts) FROM on_link)) - test_ts > INTERVAL 30 DAY
+"""
+)
