@@ -41,7 +41,7 @@ def range_quantiles(sketches: DataFrame, ranges: tuple[int, ...], last_day: F.Co
     inside = F.filter(F.lit(list(ranges)), lambda n: F.datediff(last_day, F.col("day")) < n)
     merged = (
         sketches.where((F.col("samples") > 0) & (F.col("day") <= last_day))
-        .select(*KEYS, F.explode(inside).cast("int").alias("days"), "samples", "sketch")
+        .select(*KEYS, F.explode(inside.cast("array<int>")).alias("days"), "samples", "sketch")
         .groupBy(*KEYS, "days")
         .agg(F.sum("samples").alias("samples"), F.kll_merge_agg_double("sketch").alias("sketch"))
     )

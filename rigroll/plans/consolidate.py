@@ -8,7 +8,6 @@ rewrite only the groups they are asked to; others keep their output.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -294,7 +293,7 @@ def _labelled_once(rows: DataFrame, path: str) -> DataFrame:
 
 def changed_groups(labelled: DataFrame, since) -> DataFrame:
     """Groups with a current row landed at or after ``since``."""
-    return labelled.where(F.col("landed_at") >= F.lit(since)).select(*GROUP).distinct()
+    return labelled.where(F.col("landed_at") >= since).select(*GROUP).distinct()
 
 
 def refresh_groups(spark: SparkSession, labelled: DataFrame, changed: DataFrame, out_dir: str) -> DataFrame:
@@ -311,21 +310,25 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
     that window).  Returns the refreshed groups' new summaries.
     """
     rows = read_table(spark, root, RESULT_ROWS)
-    last = rows.agg(F.max("landed_at")).first()[0]
-    since = last - dt.timedelta(days=7)
+    last = rows.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+    columns = [*GROUP, "kind", "lane", "status", "status_total", "rows"]
+    if last is None:
+        return R.pivot_summary(R.labelled_rows(rows)).select(*columns)
+    # In microseconds, so that a change of clocks in the window does not move its start.
+    since = F.timestamp_micros(F.lit(last - 7 * 86_400_000_000))
     out = run_dir(spark, "refresh")
-    before = _labelled_once(rows.where(F.col("landed_at") < F.lit(since)), f"{out}/_work/before")
+    before = _labelled_once(rows.where(F.col("landed_at") < since), f"{out}/_work/before")
     export_groups(before, out)
     now = _labelled_once(rows, f"{out}/_work/now")
-    relanded = now.where(F.col("landed_at") >= F.lit(since)).select("file_name").distinct()
+    relanded = now.where(F.col("landed_at") >= since).select("file_name").distinct()
     changed = changed_groups(now, since).unionByName(
         before.join(relanded, "file_name", "left_semi").select(*GROUP).distinct()
     ).distinct()
     changed = _persist(changed, f"{out}/_work/changed")
+    if changed.isEmpty():  # nothing that landed in the window can be grouped
+        return R.pivot_summary(now.limit(0)).select(*columns)
     refresh_groups(spark, now, changed, out)
-    return read_summaries(spark, out).join(changed, GROUP, "left_semi").select(
-        "system", "firmware", "kind", "lane", "status", "status_total", "rows"
-    )
+    return read_summaries(spark, out).join(changed, GROUP, "left_semi").select(*columns)
 
 
 # ---------------------------------------------------------------------------
@@ -508,10 +511,10 @@ def run_incremental_consolidation(
 
 
 def consolidate_restart(spark: SparkSession, root: str) -> DataFrame:
-    """Incremental consolidation stopped after two batches, then resumed."""
+    """Incremental consolidation stopped after two batches, if there are more, then resumed."""
     out = run_dir(spark, "consolidate-restart")
     rows = read_table(spark, root, RESULT_ROWS)
-    assert run_incremental_consolidation(spark, rows, out, stop_after=2) is None
+    run_incremental_consolidation(spark, rows, out, stop_after=2)
     return run_incremental_consolidation(spark, rows, out)
 
 

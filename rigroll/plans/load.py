@@ -4,7 +4,7 @@ Layout under an output folder: ``results``, ``bad_cells``, ``quarantine`` and
 ``unknown_headers``, each with a folder per run, and ``files``, which says which run
 loaded a file last and what its bytes were.  A run's entries in ``files`` are written
 last, so a run that fails is never read; a file landed again with other bytes is loaded
-again and replaces its earlier rows.
+again and replaces its earlier rows, and one landed again empty has none.
 """
 
 from __future__ import annotations
@@ -54,6 +54,8 @@ def load_results(files: DataFrame, out_dir: str) -> DataFrame:
         ),
         "load-files",
     )
+    known = loaded_files(spark, out_dir).where("digest is not null").select("file_name")
+    emptied = files.where(~L.scan_rule()).join(known, "file_name", "left_semi").select("file_name", F.lit(None).cast("string").alias("digest"))
     run = new_run_id()
     parsed = stored(L.parse_files(scanned.join(new, "file_name", "left_semi")), "load-parsed")
     quarantined = parsed.where("malformed is not null").select("file_name", F.col("malformed").alias("reason"))
@@ -62,7 +64,7 @@ def load_results(files: DataFrame, out_dir: str) -> DataFrame:
         "bad_cells": typed.bad_cells(parsed),
         "quarantine": quarantined,
         "unknown_headers": typed.unknown_headers(parsed),
-        "files": new,
+        "files": new.union(emptied),
     }.items():
         table.write.parquet(f"{out_dir}/{name}/run={run}")
     return read_loaded(spark, out_dir)

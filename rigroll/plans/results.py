@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigroll.operators import changes, failures
+from rigroll.operators import changes, cofailing, failures, regressions, retests
 from rigroll.operators import results as R
 from rigroll.sources.tables import RESULT_ROWS, WANTED_SYSTEMS, read_table
 
@@ -115,6 +115,19 @@ def link_change_points(spark: SparkSession, root: str) -> DataFrame:
     return changes.link_change_points(_labelled(spark, root))
 
 
+def co_failing_links(spark: SparkSession, root: str) -> DataFrame:
+    return cofailing.co_failing_links(_labelled(spark, root))
+
+
+def significant_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return regressions.significant_regressions(_labelled(spark, root))
+
+
+def retest_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Retest sessions that together reproduce every position failing now."""
+    return retests.retest_plan(failures.debug_report(_labelled(spark, root)))
+
+
 def first_fail_after_upgrade(spark: SparkSession, root: str) -> DataFrame:
     return failures.first_fail_after_upgrade(_labelled(spark, root))
 

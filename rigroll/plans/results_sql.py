@@ -519,3 +519,23 @@ SELECT 'silent', row_id, system, kind, chip, port, lane, test_ts, next_at
 FROM told WHERE coalesce(next_at, (SELECT max(test_ts) FROM on_link)) - test_ts > INTERVAL 30 DAY
 """
 )
+
+CO_FAILING_LINKS_SQL = _with(
+    _VERDICTS
+    + """
+, f AS (
+  SELECT system, chip, port, lane, epoch_us(test_ts) AS s, epoch_us(test_ts) + CAST(round(duration_s * 1000000) AS BIGINT) AS e
+  FROM verdicts
+  WHERE failed AND duration_s > 0 AND NOT isnan(duration_s) AND test_ts IS NOT NULL
+    AND chip IS NOT NULL AND port IS NOT NULL AND lane IS NOT NULL
+),
+n AS (SELECT system, chip, port, lane, count(*) AS failures FROM f GROUP BY ALL)
+SELECT a.system, a.chip AS chip_a, a.port AS port_a, a.lane AS lane_a, b.chip AS chip_b, b.port AS port_b, b.lane AS lane_b,
+  count(*) AS overlaps, any_value(x.failures) AS failures_a, any_value(y.failures) AS failures_b
+FROM f a JOIN f b ON a.system = b.system AND a.s < b.e AND b.s < a.e
+  AND (a.chip < b.chip OR a.chip = b.chip AND (a.port < b.port OR a.port = b.port AND a.lane < b.lane))
+JOIN n x ON x.system = a.system AND x.chip = a.chip AND x.port = a.port AND x.lane = a.lane
+JOIN n y ON y.system = b.system AND y.chip = b.chip AND y.port = b.port AND y.lane = b.lane
+GROUP BY a.system, a.chip, a.port, a.lane, b.chip, b.port, b.lane
+"""
+)
