@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigroll.operators import landed as L
-from rigroll.operators import overlaps
+from rigroll.operators import overlaps, renames
 from rigroll.operators import results as R
 from rigroll.plans import collect as C
 from rigroll.plans.results import NothingSelected
@@ -99,6 +99,11 @@ def overlapping_result_files(spark: SparkSession, root: str) -> DataFrame:
     return overlaps.overlapping_files(_parsed(spark, root))
 
 
+def header_rename_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Unknown header names that are likely renamed columns of the results table."""
+    return renames.header_renames(stored(_parsed(spark, root), "rename-parsed"))
+
+
 def header_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return L.header_drift_report(_heads(spark, root))
 
