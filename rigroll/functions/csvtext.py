@@ -10,17 +10,22 @@ Cells are returned exactly as parsed (unquoted, not trimmed).
 
 A file is malformed, first reason first, when its bytes are not valid
 UTF-8, when a quoted cell is never closed, or when a data row has more
-cells than the header.  Malformed files are still parsed as far as
+cells than the header. Malformed files are still parsed as far as
 possible (invalid bytes replaced, the open quote running to the end) so
 that their header and first row can label them.
+
+Files are parsed as streams.  Rows are handed on in pieces, so memory does
+not grow with a file's number of rows.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import itertools
 import sys
+from collections.abc import Iterator
 
 # Cells may be long free text; lift the reader's default 128 KiB cell limit.
 csv.field_size_limit(sys.maxsize)
@@ -29,36 +34,52 @@ BAD_ENCODING = "bad_encoding"
 UNTERMINATED_QUOTE = "unterminated_quote"
 OVER_WIDE_ROW = "over_wide_row"
 
-_BOM = "\ufeff"
+_CHUNK = 1024 * 1024
 
 
-def _records(text: str, strict: bool) -> list[list[str]]:
-    reader = csv.reader(io.StringIO(text, newline=""), strict=strict)
-    return [rec for rec in reader if rec]
+class Records:
+    """The records of a CSV text, one at a time and without blank lines.
 
+    After the last one, ``open_quote`` tells whether its last cell was never closed.
+    """
 
-def _ends_inside_quotes(text: str) -> bool:
-    """True when a quoted cell is still open at the end of the text.
+    def __init__(self, data: bytes):
+        self._text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", errors="replace", newline="")
+        self._at_end = self.open_quote = False
+
+    def _lines(self) -> Iterator[str]:
+        yield from self._text
+        self._at_end = True
+
+    def __iter__(self) -> Iterator[list[str]]:
+        for record in csv.reader(self._lines()):
+            # The reader asks for a line after the last one only inside a record.
+            self.open_quote = self._at_end
+            if record:
+                yield record
+
+
+def _is_utf8(data: bytes) -> bool:
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    view = memoryview(data)
+    try:
+        for at in range(0, len(view), _CHUNK):
+            decoder.decode(view[at : at + _CHUNK])
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return False
+    return True
 
-    Follows the reader's rules: a quote opens a cell only at its start, two
-    quotes inside it are one literal quote, and any other quote closes it.
-    """
-    inside = False
-    at_cell_start = True
-    i, n = 0, len(text)
-    while i < n:
-        ch = text[i]
-        if inside:
-            if ch == '"':
-                if i + 1 < n and text[i + 1] == '"':
-                    i += 1
-                else:
-                    inside = False
-        elif ch == '"' and at_cell_start:
-            inside = True
-        at_cell_start = not inside and ch in ",\r\n"
-        i += 1
-    return inside
+
+def malformed_reason(data: bytes) -> str | None:
+    """The first reason why the file is malformed, or None."""
+    if not _is_utf8(data):
+        return BAD_ENCODING
+    records = Records(data)
+    rest = iter(records)
+    width = len(next(rest, []))
+    widest = max(map(len, rest), default=0)
+    return UNTERMINATED_QUOTE if records.open_quote else OVER_WIDE_ROW if widest > width else None
 
 
 def parse_csv_head(data: bytes) -> tuple[list[str], list[list[str]]]:
@@ -66,30 +87,26 @@ def parse_csv_head(data: bytes) -> tuple[list[str], list[list[str]]]:
 
     Both are what ``parse_csv_body`` finds, whatever is wrong later in the file.
     """
-    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", errors="replace", newline="")
-    records = list(itertools.islice(filter(None, csv.reader(text)), 2))
+    records = list(itertools.islice(Records(data), 2))
     return (records[0], records[1:]) if records else ([], [])
 
 
 def parse_csv_body(data: bytes) -> tuple[list[str], list[list[str]], str | None]:
-    """Return (header, data rows, malformed reason or None)."""
-    reason = None
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        reason = BAD_ENCODING
-        text = data.decode("utf-8", errors="replace")
-    if text.startswith(_BOM):
-        text = text[1:]
-    try:
-        records = _records(text, strict=True)
-    except csv.Error as err:
-        if reason is None and ("unexpected end of data" in str(err) or _ends_inside_quotes(text)):
-            reason = UNTERMINATED_QUOTE
-        records = _records(text, strict=False)
-    if not records:
-        return [], [], reason
-    header, rows = records[0], records[1:]
-    if reason is None and any(len(r) > len(header) for r in rows):
-        reason = OVER_WIDE_ROW
-    return header, rows, reason
+    """Return (header, data rows, malformed reason or None) of a small file."""
+    records = list(Records(data))
+    return (records[0] if records else []), records[1:], malformed_reason(data)
+
+
+def row_pieces(data: bytes, most_chars: int) -> Iterator[tuple[int, list[list[str]]]]:
+    """Yield (number of the first row, rows) of a file's data rows, about ``most_chars`` at a time.
+
+    A file without data rows gives one empty piece.
+    """
+    start, rows, chars = 0, [], 0
+    for row in itertools.islice(Records(data), 1, None):
+        if chars >= most_chars:
+            yield start, rows
+            start, rows, chars = start + len(rows), [], 0
+        rows.append(row)
+        chars += sum(map(len, row)) + len(row)
+    yield start, rows

@@ -2,11 +2,13 @@
 
 Input is a DataFrame of (file_name, bytes, content), either listed from a
 landing folder or derived from the fetched attachment bodies.  Each file is
-parsed once on an executor into (header, rows of raw cells, malformed
-reason), or only up to its first row where labels or headers are all that is
-asked; every later step is a built-in DataFrame expression over those
-arrays: labels come from the first row, cells are exploded by position,
-columns are aligned by name, and types are decided by one aggregation.
+parsed on an executor into pieces of bounded size (header, first data row,
+rows of raw cells and the number of the first of them), or only up to its first
+row where labels or headers are all that is asked.  The piece with ``start`` 0
+stands for the file; a malformed file has no other, and no rows.  Every later step
+is a built-in DataFrame expression over those arrays: labels come from the first
+row, cells are exploded by position, columns are aligned by name, and types are
+decided from one summary per piece and column.
 """
 
 from __future__ import annotations
@@ -16,87 +18,79 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rigroll.functions.csvtext import parse_csv_body, parse_csv_head
+from rigroll.functions.csvtext import malformed_reason, parse_csv_head, row_pieces
 from rigroll.functions.labels import firmware_from_name, kind_of, reject_reason, report_name, system_from_host
 from rigroll.functions.text import NA_TOKENS, na_to_null
 
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("bytes", T.LongType()),
-        T.StructField("header", T.ArrayType(T.StringType())),
-        T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
-        T.StructField("malformed", T.StringType()),
-    ]
-)
+# A piece's rows hold about this many characters, and output batches about as many,
+# which bounds a worker's memory whatever a file's number of rows.
+PIECE_CHARS = 16 * 1024 * 1024
 
-# Output batches are cut after this many parsed content bytes, which bounds
-# the Python worker's memory whatever the input batch size.
-_PARSE_CHUNK_BYTES = 32 * 1024 * 1024
-
-_ARROW_SCHEMA = pa.schema(
+_CELLS = pa.list_(pa.string())
+_PIECES = pa.schema(
     [
         ("file_name", pa.string()),
         ("bytes", pa.int64()),
-        ("header", pa.list_(pa.string())),
-        ("rows", pa.list_(pa.list_(pa.string()))),
+        ("header", _CELLS),
+        ("first", _CELLS),
+        ("start", pa.int64()),
+        ("rows", pa.list_(_CELLS)),
         ("malformed", pa.string()),
     ]
 )
+_PIECES_DDL = (
+    "file_name string, bytes bigint, header array<string>, first array<string>, start bigint, "
+    "rows array<array<string>>, malformed string"
+)
+
+
+def _parse_batches(piece_chars: int):
+    def pieces(batch):
+        for name, content in zip(batch.column("file_name"), batch.column("content")):
+            data = content.as_buffer() if content.is_valid else b""
+            header, first = parse_csv_head(data)
+            reason = malformed_reason(data)
+            for start, rows in row_pieces(data, piece_chars) if reason is None else [(0, [])]:
+                yield name.as_py(), len(data), header, first[0] if first else None, start, rows, reason
+
+    def run(batches):
+        held, size = [], 0
+        for batch in batches:
+            for piece in pieces(batch):
+                held.append(piece)
+                size += min(piece[1], piece_chars)
+                if size >= piece_chars:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), _PIECES)], schema=_PIECES)
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), _PIECES)], schema=_PIECES)
 
+    return run
 
-def _parse_batches(batches):
-    buf = {f: [] for f in _ARROW_SCHEMA.names}
-    size = 0
-
-    def flush():
-        nonlocal buf, size
-        out = pa.RecordBatch.from_pydict(buf, schema=_ARROW_SCHEMA)
-        buf = {f: [] for f in _ARROW_SCHEMA.names}
-        size = 0
-        return out
-
-    for batch in batches:
-        names = batch.column("file_name").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for name, data in zip(names, contents):
-            data = data or b""
-            header, rows, reason = parse_csv_body(data)
-            buf["file_name"].append(name)
-            buf["bytes"].append(len(data))
-            buf["header"].append(header)
-            buf["rows"].append(rows)
-            buf["malformed"].append(reason)
-            size += len(data)
-            if size >= _PARSE_CHUNK_BYTES:
-                yield flush()
-    if buf["file_name"]:
-        yield flush()
-
-
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file: header, raw data rows and malformed reason (or null)."""
-    return files.select("file_name", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
+
+def parse_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """Pieces of every file: header, first data row, raw data rows from number ``start`` on, malformed reason."""
+    return files.select("file_name", "content").mapInArrow(_parse_batches(piece_chars), _PIECES_DDL)
 
 
 def parse_heads(files: DataFrame, *keep: str) -> DataFrame:
-    """One row per file: the text columns ``keep``, its header, and its first data row in ``rows``."""
+    """One row per file: the text columns ``keep``, its header and its first data row."""
     kept = ["file_name", *keep]
     cells = T.ArrayType(T.StringType())
     schema = T.StructType([T.StructField(name, T.StringType()) for name in kept])
-    schema = schema.add("header", cells).add("rows", T.ArrayType(cells))
+    schema = schema.add("header", cells).add("first", cells)
 
     def parse(batches):
         for batch in batches:
             heads = [parse_csv_head(data.as_buffer() if data.is_valid else b"") for data in batch.column("content")]
             columns = [
                 *[batch.column(name).cast(pa.string()) for name in kept],
-                pa.array([header for header, _ in heads], pa.list_(pa.string())),
-                pa.array([rows for _, rows in heads], pa.list_(pa.list_(pa.string()))),
+                pa.array([header for header, _ in heads], _CELLS),
+                pa.array([rows[0] if rows else None for _, rows in heads], _CELLS),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return files.select(*kept, "content").mapInArrow(parse, schema)
+    return files.select(*kept, "content").mapInArrow(parse, schema).withColumn("start", F.lit(0))
 
 
 def scan_rule(name="file_name", size="bytes") -> F.Column:
@@ -122,11 +116,11 @@ def _cell(row: F.Column, header: F.Column, name: str) -> F.Column:
 
 def probe_first_row(parsed: DataFrame) -> DataFrame:
     """Header, whether a data row exists, and the first row's host and test_type."""
-    first = F.get(F.col("rows"), 0)
-    return parsed.select(
+    first = F.col("first")
+    return parsed.where("start = 0").select(
         "file_name",
         "header",
-        (F.size("rows") > 0).alias("has_data"),
+        first.isNotNull().alias("has_data"),
         _cell(first, F.col("header"), "host").alias("first_host"),
         _cell(first, F.col("header"), "test_type").alias("first_test_type"),
     )
@@ -134,7 +128,7 @@ def probe_first_row(parsed: DataFrame) -> DataFrame:
 
 def labelled(parsed: DataFrame) -> DataFrame:
     """Parsed files or heads with system, firmware, kind and the first reason they cannot be grouped."""
-    first, header = F.get(F.col("rows"), 0), F.col("header")
+    first, header = F.col("first"), F.col("header")
     return parsed.withColumns(
         {
             "system": system_from_host(_cell(first, header, "host")),
@@ -146,7 +140,7 @@ def labelled(parsed: DataFrame) -> DataFrame:
 
 def file_catalog(parsed: DataFrame) -> DataFrame:
     """Labels of every scanned file plus the first reason it cannot be grouped."""
-    return labelled(parsed).select("file_name", "system", "firmware", "kind", "reject_reason")
+    return labelled(parsed.where("start = 0")).select("file_name", "system", "firmware", "kind", "reject_reason")
 
 
 def admitted_files(parsed: DataFrame) -> DataFrame:
@@ -182,12 +176,12 @@ def raw_cells(parsed: DataFrame, keep=()) -> DataFrame:
     A short row gives null for its missing cells.
     """
     rows = parsed.where(F.col("malformed").isNull()).select(
-        "file_name", *keep, "header", F.posexplode("rows").alias("row_idx", "_row")
+        "file_name", *keep, "header", "start", F.posexplode("rows").alias("row_idx", "_row")
     )
     return rows.select(
         "file_name",
         *keep,
-        F.col("row_idx").cast("bigint").alias("row_idx"),
+        (F.col("start") + F.col("row_idx")).alias("row_idx"),
         F.posexplode("header").alias("column_pos", "column_name"),
         "_row",
     ).select(
@@ -208,18 +202,18 @@ def read_results(parsed: DataFrame) -> DataFrame:
 
 
 def _row_offsets(good: DataFrame) -> DataFrame:
-    """Per file, the number of rows of earlier files of its (system, firmware, kind).
+    """Per piece of a file, the number of rows before it in its (system, firmware, kind).
 
-    A distributed running total over the one-row-per-file table: the table
-    is range-partitioned by (group, file_name), each range is summed up
+    A distributed running total over a table of one row per piece: the table
+    is range-partitioned by (group, file_name, start), each range is summed up
     within itself, and each range is offset by the totals of the group's
     earlier ranges (a table of one row per range).  A group with very many
     files is thus split over many tasks.
     """
     group = ["system", "firmware", "kind"]
-    sizes = good.select(*group, "file_name", F.size("rows").alias("_n"))
+    sizes = good.select(*group, "file_name", "start", F.size("rows").alias("_n"))
     ranges = good.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = sizes.repartitionByRange(int(ranges), *group, "file_name").withColumn(
+    ranged = sizes.repartitionByRange(int(ranges), *group, "file_name", "start").withColumn(
         "_range", F.spark_partition_id()
     )
     earlier = Window.unboundedPreceding
@@ -236,15 +230,16 @@ def _row_offsets(good: DataFrame) -> DataFrame:
         *group,
         "_range",
         "file_name",
+        "start",
         F.coalesce(
             F.sum("_n").over(
-                Window.partitionBy(*group, "_range").orderBy("file_name").rowsBetween(earlier, -1)
+                Window.partitionBy(*group, "_range").orderBy("file_name", "start").rowsBetween(earlier, -1)
             ),
             F.lit(0),
         ).alias("_local"),
     )
     return local.join(range_offsets, [*group, "_range"]).select(
-        "file_name", (F.col("_base") + F.col("_local")).alias("_offset")
+        "file_name", "start", (F.col("_base") + F.col("_local")).alias("_offset")
     )
 
 
@@ -255,8 +250,8 @@ def _numbered_rows(labelled_files: DataFrame, names: F.Column) -> DataFrame:
     """
     good = labelled_files.where(F.col("malformed").isNull())
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    rows = good.join(_row_offsets(good), "file_name").select(
-        "system", "firmware", "kind", "file_name", "_offset",
+    rows = good.join(_row_offsets(good), ["file_name", "start"]).select(
+        "system", "firmware", "kind", "file_name", "start", "_offset",
         names.alias("_names"),
         places.alias("_places"),
         F.posexplode("rows").alias("row_idx", "_row"),
@@ -267,7 +262,7 @@ def _numbered_rows(labelled_files: DataFrame, names: F.Column) -> DataFrame:
         "kind",
         (F.col("_offset") + F.col("row_idx")).cast("bigint").alias("row_no"),
         "file_name",
-        F.col("row_idx").cast("bigint").alias("row_idx"),
+        (F.col("start") + F.col("row_idx")).alias("row_idx"),
         "_names",
         "_places",
         "_row",
@@ -287,9 +282,8 @@ def compiled_rows(labelled_files: DataFrame, columns=("host", "test_type", "stat
     """Rows of well-formed admitted files with named cells aligned by column name.
 
     row_no numbers rows within (system, firmware, kind) in (file_name,
-    row_idx) order.  It is the file's offset -- a running total over the
-    per-file row counts, a table of one row per file -- plus the row's
-    position, so no task ever sorts a whole group's rows.  The files are read
+    row_idx) order.  It is the offset of the row's piece -- a running total over
+    a table of one row per piece -- plus the row's position in it, so no task ever sorts a whole group's rows.  The files are read
     twice: pass a stored table.
     """
     return _numbered_rows(labelled_files, _name_list(columns)).select(
@@ -318,14 +312,29 @@ FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|in
 BOOL_PATTERN = r"^(?i:true|false)\z"
 
 
-def type_flags(value: F.Column) -> list[F.Column]:
-    """Per-value tests: fits bigint, fits double, fits boolean (null fits all)."""
-    fits_int = value.rlike(INT_PATTERN) & value.try_cast("bigint").isNotNull()
-    return [
-        F.when(value.isNull(), F.lit(True)).otherwise(fits_int),
-        F.when(value.isNull(), F.lit(True)).otherwise(value.rlike(FLOAT_PATTERN)),
-        F.when(value.isNull(), F.lit(True)).otherwise(value.rlike(BOOL_PATTERN)),
-    ]
+def _column_summaries(labelled_files: DataFrame) -> DataFrame:
+    """Per piece and header column: whether all its values fit a type, and whether it has any.
+
+    The tests run inside the piece's row and stop at the first value that does not fit.
+    """
+    def summary(name: F.Column, place: F.Column) -> F.Column:
+        def value(row: F.Column) -> F.Column:
+            return na_to_null(F.get(row, place))
+
+        def all_fit(test) -> F.Column:
+            return F.forall("rows", lambda row: value(row).isNull() | test(value(row)))
+
+        return F.struct(
+            name.alias("column_name"),
+            place.alias("column_pos"),
+            all_fit(lambda v: v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull()).alias("_i"),
+            all_fit(lambda v: v.rlike(FLOAT_PATTERN)).alias("_f"),
+            all_fit(lambda v: v.rlike(BOOL_PATTERN)).alias("_b"),
+            F.exists("rows", lambda row: value(row).isNotNull()).alias("_any"),
+        )
+
+    good = labelled_files.where(F.col("malformed").isNull() & (F.size("rows") > 0))
+    return good.select("kind", "file_name", F.inline(F.transform("header", summary)))
 
 
 def _decide(all_int, all_float, all_bool, any_value) -> F.Column:
@@ -338,32 +347,22 @@ def _decide(all_int, all_float, all_bool, any_value) -> F.Column:
     )
 
 
-def _typed(cells: DataFrame, keys, *more: F.Column) -> DataFrame:
-    value = F.col("value")
-    is_int, is_float, is_bool = type_flags(value)
-    agg = cells.groupBy(*keys).agg(
-        F.bool_and(is_int).alias("_i"),
-        F.bool_and(is_float).alias("_f"),
-        F.bool_and(is_bool).alias("_b"),
-        F.bool_or(value.isNotNull()).alias("_any"),
-        *more,
+def _typed(labelled_files: DataFrame, keys, *more: F.Column) -> DataFrame:
+    agg = _column_summaries(labelled_files).groupBy(*keys).agg(
+        *[F.bool_and(flag).alias(flag) for flag in ("_i", "_f", "_b")], F.bool_or("_any").alias("_any"), *more
     )
     decided = _decide(F.col("_i"), F.col("_f"), F.col("_b"), F.col("_any"))
     return agg.withColumn("spark_type", decided).select(*keys, "spark_type", "_any", *agg.columns[len(keys) + 4 :])
 
 
-def admitted_cells(labelled_files: DataFrame) -> DataFrame:
-    return raw_cells(labelled_files, keep=("kind",)).withColumn("value", na_to_null("raw"))
-
-
 def infer_types(labelled_files: DataFrame) -> DataFrame:
     """One column type per kind and column name over well-formed admitted files."""
-    return _typed(admitted_cells(labelled_files), ["kind", "column_name"]).drop("_any")
+    return _typed(labelled_files, ["kind", "column_name"]).drop("_any")
 
 
 def type_conflicts(labelled_files: DataFrame) -> DataFrame:
     """Columns typed differently by different files (entirely-null files ignored)."""
-    per_file = _typed(admitted_cells(labelled_files), ["kind", "file_name", "column_name"])
+    per_file = _typed(labelled_files, ["kind", "file_name", "column_name"])
     return (
         per_file.where("_any")
         .groupBy("kind", "column_name")
@@ -387,7 +386,7 @@ def null_token_audit(parsed: DataFrame) -> DataFrame:
 
 def header_drift_report(parsed: DataFrame) -> DataFrame:
     """Distinct headers among scanned files, how many files use each."""
-    return parsed.groupBy("header").agg(
+    return parsed.where("start = 0").groupBy("header").agg(
         F.count(F.lit(1)).alias("files"),
         F.min("file_name").alias("first_file"),
         F.size(F.first("header")).cast("int").alias("column_count"),
@@ -409,16 +408,16 @@ def group_files(catalog: DataFrame) -> DataFrame:
 
 
 def compiled_count() -> F.Column:
-    """How many rows of a parsed file are compiled: none when it is malformed."""
+    """How many rows of a file's piece are compiled: none when it is malformed."""
     return F.when(F.col("malformed").isNull(), F.size("rows")).otherwise(0)
 
 
 def landed_group_summary(labelled_files: DataFrame) -> DataFrame:
     """Per group of admitted files: compiled rows and contributing files per kind."""
-    files = labelled_files.select("system", "firmware", "kind", compiled_count().alias("rows"))
+    files = labelled_files.select("system", "firmware", "kind", "start", compiled_count().alias("rows"))
     out = files.groupBy("system", "firmware").agg(
         *[F.sum(F.when(F.col("kind") == k, F.col("rows")).otherwise(0)).alias(f"{k.lower()}_rows") for k in ("PRBS", "DATA")],
-        *[F.count_if((F.col("kind") == k) & (F.col("rows") > 0)).alias(f"{k.lower()}_files") for k in ("PRBS", "DATA")],
+        *[F.count_if((F.col("kind") == k) & (F.col("start") == 0) & (F.col("rows") > 0)).alias(f"{k.lower()}_files") for k in ("PRBS", "DATA")],
     )
     return out.select(
         "system",
@@ -439,7 +438,7 @@ def column_layout(labelled_files: DataFrame) -> DataFrame:
     files (in file name order) would.
     """
     first_seen = F.min(F.struct("file_name", "column_pos")).alias("first_seen")
-    return _typed(admitted_cells(labelled_files), ["kind", "column_name"], first_seen).drop("_any")
+    return _typed(labelled_files, ["kind", "column_name"], first_seen).drop("_any")
 
 
 def output_names(names: list[str], reserved=("system", "firmware", "kind", "row_no", "file_name", "row_idx")) -> list[str]:

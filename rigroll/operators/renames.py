@@ -57,7 +57,7 @@ def header_renames(parsed: DataFrame, least_score: float = LEAST_SCORE, least_al
         F.sum(F.least("share", "usual")).alias("value_score")
     )
     # A column that stands beside the unknown name in a file cannot be what it was renamed from.
-    headers = good.select("header", F.explode(F.array_distinct("header")).alias("name")).where(~is_known)
+    headers = good.where("start = 0").select("header", F.explode(F.array_distinct("header")).alias("name")).where(~is_known)
     files = headers.groupBy("name").agg(
         F.count(F.lit(1)).alias("files"),
         F.array_distinct(F.flatten(F.collect_set(F.array_intersect("header", F.lit(known))))).alias("beside"),

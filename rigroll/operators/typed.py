@@ -58,10 +58,10 @@ def _texts(parsed: DataFrame) -> DataFrame:
     """
     places = F.array(*[F.array_position("header", F.lit(h)).cast("int") - 1 for h, _ in COLUMNS.values()])
     rows = parsed.where("malformed is null").select(
-        "file_name", places.alias("places"), F.posexplode("rows").alias("row_idx", "row")
+        "file_name", "start", places.alias("places"), F.posexplode("rows").alias("row_idx", "row")
     )
     texts = F.transform("places", lambda place: na_to_null(F.get(F.col("row"), place)))
-    return rows.select("file_name", F.col("row_idx").cast("bigint").alias("row_idx"), texts.alias("texts"))
+    return rows.select("file_name", (F.col("start") + F.col("row_idx")).alias("row_idx"), texts.alias("texts"))
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def header_drift_report(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected and quarantined files per reason, per ticket and per firmware."""
-    files = L.labelled(_parsed(spark, root)).select(
+    files = L.labelled(_parsed(spark, root).where("start = 0")).select(
         "file_name", "firmware", F.coalesce("reject_reason", "malformed").alias("reason")
     )
     owners = C.land_winners(spark, root).select(F.col("landed_name").alias("file_name"), "issue_key")
@@ -137,7 +137,7 @@ def lineage(inp: C.CollectionInputs, files: DataFrame, labelled_files: DataFrame
         .distinct()
     )
     owner = files.select("file_name", "issue_key")
-    admitted = labelled_files.select("file_name", "system", "firmware", L.compiled_count().alias("_rows"))
+    admitted = labelled_files.groupBy("file_name", "system", "firmware").agg(F.sum(L.compiled_count()).alias("_rows"))
     per_file = owner.join(admitted, "file_name", "left")
     per_issue = per_file.groupBy("issue_key").agg(
         F.count(F.lit(1)).alias("landed"),

@@ -8,6 +8,7 @@ from rigroll.functions.csvtext import (
     UNTERMINATED_QUOTE,
     parse_csv_body,
     parse_csv_head,
+    row_pieces,
 )
 
 
@@ -78,3 +79,13 @@ def test_head_is_the_start_of_the_whole_parse():
     for data in files:
         header, rows, _ = parse_csv_body(data)
         assert parse_csv_head(data) == (header, rows[:1]), data[:40]
+
+
+def test_pieces_hold_every_row_once():
+    rows = [[str(i), "x" * (i % 40) + '\n"'] for i in range(500)]
+    text = "n,t\r\n" + "".join('{},"{}"\r\n'.format(n, t.replace('"', '""')) for n, t in rows)
+    pieces = list(row_pieces(text.encode(), 100))
+    assert len(pieces) > 50 and max(sum(len(c) for r in p for c in r) for _, p in pieces) < 150
+    assert [start for start, _ in pieces] == [sum(len(p) for _, p in pieces[:i]) for i in range(len(pieces))]
+    assert [r for _, p in pieces for r in p] == rows
+    assert list(row_pieces(b"n,t\n", 100)) == list(row_pieces(b"", 100)) == [(0, [])]

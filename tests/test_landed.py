@@ -218,12 +218,12 @@ def test_row_numbers_continue_across_ranges(spark):
     from rigroll.operators.landed import compiled_rows
 
     # One big group spread over every range partition, plus a small second group.
-    files = [(f"f{i:03d}.csv", "s1", "v1_0_0", "PRBS", ["host"], [["h"]] * (i % 5 + 1), None) for i in range(60)]
-    files += [("g.csv", "s2", "v1_0_0", "DATA", ["host"], [["h"], ["h"]], None)]
+    files = [(f"f{i:03d}.csv", "s1", "v1_0_0", "PRBS", ["host"], [["h"]] * (i % 5 + 1), 0, None) for i in range(60)]
+    files += [("g.csv", "s2", "v1_0_0", "DATA", ["host"], [["h"], ["h"]], 0, None)]
     df = spark.createDataFrame(
         files,
         "file_name string, system string, firmware string, kind string, header array<string>, "
-        "rows array<array<string>>, malformed string",
+        "rows array<array<string>>, start long, malformed string",
     )
     got = sorted((r.system, r.row_no, r.file_name, r.row_idx) for r in compiled_rows(df).collect())
     expected, counters = [], {}
@@ -233,3 +233,26 @@ def test_row_numbers_continue_across_ranges(spark):
             expected.append((system, n, name, j))
             counters[system] = n + 1
     assert got == sorted(expected)
+
+
+def test_files_in_pieces_give_the_same_reports(spark):
+    """Labels, rows, row numbers and types do not depend on how many pieces a file is parsed into."""
+    from rigroll.operators import landed as L
+
+    body = "host,lane,note\nrig1,0,\n" + "".join(f"other,{i},{'NA' if i % 3 else i / 2}\n" for i in range(1, 300))
+    files = [(f"v1_0_{i}_prbs_test_{j}.csv", body.encode()) for i in range(2) for j in range(2)]
+    files += [("v1_0_0_prbs_test_bad.csv", (body + "1,2,3,4\n").encode()), ("v1_0_0_data_test.csv", b"host,lane\nrig1,x\n")]
+    table = spark.createDataFrame(files, "file_name string, content binary")
+
+    def reports(piece_chars):
+        parsed = L.parse_files(table, piece_chars)
+        admitted = L.admitted_files(parsed)
+        found = (
+            L.file_catalog(parsed), L.skip_bad_files(admitted), L.read_results(parsed), L.compiled_rows(admitted, ("host", "lane")),
+            L.infer_types(admitted), L.type_conflicts(admitted), L.landed_group_summary(admitted), L.header_drift_report(parsed),
+        )
+        return parsed.count(), [normalise(f.collect()) for f in found]
+
+    (few, whole), (many, pieces) = reports(L.PIECE_CHARS), reports(500)
+    assert few == len(files) and many > 5 * few
+    assert whole == pieces
