@@ -52,57 +52,65 @@ GROUP = ("system", "firmware")
 LINK = ("chip", "port", "lane")
 
 
-def latest_landing(rows: DataFrame) -> DataFrame:
-    """Rows of each file name's latest landing (repeats of a row position kept).
+def current_files(rows: DataFrame) -> DataFrame:
+    """One row per file name: when it landed last, that landing's labels and the first reject reason.
 
-    The latest landing time per file is a partial (map-side combined)
-    aggregate, so the semi-join side is one row per file; Spark broadcasts
-    it when its measured size allows and shuffles both sides otherwise.
+    One aggregate that is combined before its shuffle, over the few columns that
+    it needs.  It also says which landing counts, so rows meet no other table of files.
     """
-    latest = rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return rows.join(latest, ["file_name", "landed_at"], "left_semi")
+    newest_first = F.struct(-F.unix_micros("landed_at"), F.col("row_idx"), F.col("row_id"))
+    first = rows.groupBy("file_name").agg(
+        F.min_by(F.struct("host", "test_type"), newest_first).alias("_first"), F.max("landed_at").alias("landed_at")
+    )
+    return _labels(first, "landed_at")
+
+
+def _one_per_position(latest: DataFrame, rows: DataFrame) -> DataFrame:
+    """``latest``, some landings of ``rows``, with only the least row_id of each row position.
+
+    Repeats are found with a narrow hash aggregate -- only the few repeated
+    positions survive it -- and removed with a join that Spark broadcasts while
+    that set is small and leaves out when it is empty, so the wide rows are never
+    sorted or shuffled for this step.
+    """
+    position = ["file_name", "landed_at", "row_idx"]
+    repeats = rows.groupBy(*position).agg(F.count(F.lit(1)).alias("_n"), F.min("row_id").alias("_keep"))
+    kept = latest.join(repeats.where(F.col("_n") > 1).drop("_n"), position, "left")
+    return kept.where(F.col("_keep").isNull() | (F.col("row_id") == F.col("_keep"))).drop("_keep")
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """Rows of each file name's latest landing, one per (file_name, row_idx).
 
     Repeats of a row position inside that landing keep the least row_id.
-    Repeats are found with a narrow hash aggregate over (file_name,
-    row_idx, row_id) -- only the few repeated positions survive it -- and
-    removed with a join that Spark broadcasts while that set is small, so
-    the wide rows are never sorted or shuffled for this step.
     """
-    latest = latest_landing(rows)
-    repeats = (
-        latest.groupBy("file_name", "row_idx")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("row_id").alias("_keep"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
-    )
-    kept = latest.join(repeats, ["file_name", "row_idx"], "left").where(
-        F.col("_keep").isNull() | (F.col("row_id") == F.col("_keep"))
-    )
+    latest = rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    kept = _one_per_position(rows.join(latest, ["file_name", "landed_at"], "left_semi"), rows)
     return kept.select(*ROW_KEY_COLUMNS, *[c for c in rows.columns if c not in ROW_KEY_COLUMNS])
 
 
+def _labels(first: DataFrame, *keep: str) -> DataFrame:
+    labelled = first.select(
+        "file_name",
+        *keep,
+        system_from_host(F.col("_first.host")).alias("system"),
+        firmware_from_name("file_name").alias("firmware"),
+        kind_of(F.col("_first.test_type"), F.col("file_name")).alias("kind"),
+    )
+    return labelled.withColumn("reject_reason", reject_reason("system", "firmware", "kind"))
+
+
 def file_labels(rows: DataFrame) -> DataFrame:
     """One row per file: system, firmware, kind and the first reject reason.
 
     The first row is the one with the least (row_idx, row_id); its host and
-    test_type label the file.  ``rows`` may be current rows or the rows of
-    each file's latest landing -- the first row is the same -- so labels
-    need one per-file aggregate and no row-level shuffle.
+    test_type label the file.  ``rows`` are current rows; ``current_files``
+    labels the files of a landing log.
     """
     first = rows.groupBy("file_name").agg(
         F.min_by(F.struct("host", "test_type"), F.struct("row_idx", "row_id")).alias("_first")
     )
-    labelled = first.select(
-        "file_name",
-        system_from_host(F.col("_first.host")).alias("system"),
-        firmware_from_name("file_name").alias("firmware"),
-        kind_of(F.col("_first.test_type"), F.col("file_name")).alias("kind"),
-    )
-    return labelled.withColumn("reject_reason", reject_reason("system", "firmware", "kind"))
+    return _labels(first)
 
 
 def admitted(labels: DataFrame) -> DataFrame:
@@ -117,13 +125,15 @@ def label_rows(current: DataFrame, labels: DataFrame | None = None) -> DataFrame
     return current.join(admitted(labels), "file_name")
 
 
-def labelled_rows(rows: DataFrame) -> DataFrame:
-    """Landing log straight to labelled current rows.
+def labelled_rows(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Landing log straight to labelled current rows, of all admitted files or those in ``files``.
 
-    Labels come from the latest landing's rows by aggregation, so only the
-    row branch pays for the (file_name, row_idx) window.
+    All rows meet one table of files, which picks the landing and brings the labels.
     """
-    return label_rows(current_rows(rows), file_labels(latest_landing(rows)))
+    if files is None:
+        files = admitted(current_files(rows))
+    kept = _one_per_position(rows.join(files, ["file_name", "landed_at"]), rows)
+    return kept.select(*ROW_KEY_COLUMNS, *[c for c in rows.columns if c not in ROW_KEY_COLUMNS], *GROUP, "kind")
 
 
 # ---------------------------------------------------------------------------
@@ -140,14 +150,6 @@ def extract_firmware(rows: DataFrame) -> DataFrame:
     )
 
 
-def classify_kind(current: DataFrame) -> DataFrame:
-    return file_labels(current).select("file_name", "kind")
-
-
-def extract_system(current: DataFrame) -> DataFrame:
-    return file_labels(current).select("file_name", "system")
-
-
 # ---------------------------------------------------------------------------
 # Compile-side audits
 # ---------------------------------------------------------------------------

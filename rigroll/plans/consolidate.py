@@ -117,9 +117,9 @@ def run_result_consolidation(
     run's (``rigroll.sources.versions``).
     """
     earlier = outputs.written_groups(spark, out_dir)
-    current = _publish(R.current_rows(rows), f"{out_dir}/_work/current")
-    catalog = _publish(R.file_labels(current), f"{out_dir}/catalog")
-    admitted = R.admitted(catalog)
+    files = _publish(R.current_files(rows), f"{out_dir}/_work/files")
+    catalog = _publish(files.drop("landed_at"), f"{out_dir}/catalog")
+    admitted = R.admitted(files)
     if wanted is not None:
         keep_all = wanted.isEmpty()
         versions.write_version(R.missing_systems(admitted, wanted), f"{out_dir}/missing_systems")
@@ -128,7 +128,7 @@ def run_result_consolidation(
             raise NothingSelected("no group matches the requested systems")
         admitted = admitted.join(selected.select(*GROUP), GROUP, "left_semi")
         earlier = R.filter_systems(earlier, wanted, keep_all).select(*GROUP)
-    labelled = current.join(admitted, "file_name")
+    labelled = _publish(R.labelled_rows(rows, admitted), f"{out_dir}/_work/labelled")
     rewritten = _publish(earlier.union(admitted.select(*GROUP)).distinct(), f"{out_dir}/_work/rewritten")
     entries = export_groups(labelled, out_dir, rewritten=rewritten, fmt=fmt)
     groups = _publish(group_report_from_entries(entries, admitted), f"{out_dir}/groups")
@@ -286,9 +286,7 @@ def write_debug_reports(labelled: DataFrame, out_dir: str) -> DataFrame:
 
 def _labelled_once(rows: DataFrame, path: str) -> DataFrame:
     """Labelled current rows, written once so several passes read the copy."""
-    current = _persist(R.current_rows(rows), f"{path}/current")
-    labels = _persist(R.file_labels(R.latest_landing(rows)), f"{path}/labels")
-    return current.join(R.admitted(labels), "file_name")
+    return _persist(R.labelled_rows(rows), f"{path}/labelled")
 
 
 def changed_groups(labelled: DataFrame, since) -> DataFrame:

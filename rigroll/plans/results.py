@@ -40,16 +40,16 @@ def extract_firmware(spark: SparkSession, root: str) -> DataFrame:
     return R.extract_firmware(_rows(spark, root))
 
 
-def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return R.latest_landing(_rows(spark, root))
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    return R.current_files(_rows(spark, root)).drop("landed_at")
 
 
 def classify_kind(spark: SparkSession, root: str) -> DataFrame:
-    return R.classify_kind(_latest(spark, root))
+    return _labels(spark, root).select("file_name", "kind")
 
 
 def extract_system(spark: SparkSession, root: str) -> DataFrame:
-    return R.extract_system(_latest(spark, root))
+    return _labels(spark, root).select("file_name", "system")
 
 
 def label_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def selected_groups(spark: SparkSession, root: str) -> DataFrame:
 
     Raises ``NothingSelected`` when a non-empty list matches no group.
     """
-    labels = R.file_labels(_latest(spark, root))
+    labels = _labels(spark, root)
     wanted = read_table(spark, root, WANTED_SYSTEMS)
     keep_all = wanted.isEmpty()
     out = R.filter_systems(R.admitted(labels), wanted, keep_all)
@@ -83,15 +83,13 @@ def filter_systems(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_systems(spark: SparkSession, root: str) -> DataFrame:
-    labels = R.file_labels(_latest(spark, root))
+    labels = _labels(spark, root)
     wanted = read_table(spark, root, WANTED_SYSTEMS)
     return R.missing_systems(R.admitted(labels), wanted)
 
 
 def run_totals(spark: SparkSession, root: str) -> DataFrame:
-    current = _current(spark, root)
-    labels = R.file_labels(_latest(spark, root))
-    return R.run_totals(labels, R.label_rows(current, labels))
+    return R.run_totals(_labels(spark, root), _labelled(spark, root))
 
 
 def pivot_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -186,9 +184,7 @@ def approx_distinct_links(spark: SparkSession, root: str) -> DataFrame:
 
 def group_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-group row and file counts of each kind (no outputs written)."""
-    current = _current(spark, root)
-    labels = R.file_labels(_latest(spark, root))
-    return R.group_summary(R.label_rows(current, labels), R.admitted(labels))
+    return R.group_summary(_labelled(spark, root), R.admitted(_labels(spark, root)))
 
 
 def weekly_link_ber(spark: SparkSession, root: str) -> DataFrame:
