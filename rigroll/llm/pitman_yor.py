@@ -2,19 +2,21 @@
 
 Every context is a Chinese restaurant whose customers are the words that follow it;
 its tables send one customer each to the restaurant that all contexts share.  A word's
-context is the last byte of the word before it (0 at the start), which tells languages,
-endings and punctuation apart and bounds the number of restaurants at 256.
+context is the word before it (the end mark at the start of a text).  There are 65,536
+restaurants, chosen by hash: frequent words nearly have one of their own, rare ones share.
+That bounds what all tasks have to know, and the cells of any one word, on any corpus.
 
 Gibbs sampling lifts all customers of one word out of one restaurant and seats them
-again, one after another, later ones in groups of growing size.  Words live in different
-partitions and only share the restaurants' numbers of tables, which are brought up to
-date between rounds.  The predictive probabilities are averaged over the last round's
-samples.  A word never seen in training has the probability of any new word.
+again, one after another, later ones in groups of growing size.  Words live in buckets,
+whose number grows with the corpus, and buckets only share the restaurants' numbers of
+tables, which are brought up to date between rounds.  Predictive probabilities come from
+the average of the last round's samples; those of all words and of any new word add up to
+one in every context.  A word never seen in training has the probability of any new word.
 
-Documents are encoded in shards.  A shard asks for each of its different words once, the
-answers come back to the shard, and its documents are scored there: what is shuffled is
-the shards' vocabularies and their encoded text, and no task holds more than one shard.
-Words are known by a 64-bit hash.
+Documents are encoded in shards.  A shard asks every bucket once for its different word
+pairs, the answers come back to the shard, and its documents are scored there.  Pairs and
+answers travel as packed arrays; no task holds more than one shard, or one bucket and one
+shard's questions to it.  Words are known by a 64-bit hash.
 
 Odd input: null and empty texts consist of the end mark.  Without training rows every
 word is new.  Rows that share an id are scored each on their own.
@@ -39,69 +41,109 @@ from rigroll.session import stored
 
 END = b"\n"  # no word holds a line break
 SHARD_TOKENS = 4_000_000
-CONTEXTS = 256
-ROUNDS, SWEEPS, SAMPLES = 2, 2, 4
+BUCKET_BYTES = 16_000_000  # of text per bucket of words
+CONTEXT_BITS = 16
+CONTEXTS = 1 << CONTEXT_BITS
+ROUNDS = ((1, 1), (1, 1), (2, 4))  # sweeps to settle, then sweeps to average
 STRENGTH = 1.0
-
-_ENCODED = (
-    "shard long, doc_id long, held_out boolean, n_tokens int, cells binary, "
-    "word long, first_cell int, contexts array<smallint>, counts array<int>"
-)
+STEPS = 2048  # scores travel in this part of a decimal digit
+MODEL = -1  # in place of a shard: the bucket's training counts
+
+_PAIRS = "bucket int, shard long, first_cell int, words binary, sizes binary, contexts binary, counts binary"
+_ENCODED = f"doc_id long, held_out boolean, n_tokens int, cells binary, {_PAIRS}"
+_PAIR_FIELDS = [
+    ("bucket", pa.int32()), ("shard", pa.int64()), ("first_cell", pa.int32()),
+    ("words", pa.binary()), ("sizes", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary()),
+]
+_SCHEMA = pa.schema([
+    ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int32()), ("cells", pa.binary()), *_PAIR_FIELDS,
+])
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Sorted numbers as differences, bytes of equal weight together, which compresses well."""
-    return np.diff(numbers, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers with bytes of equal weight together, which compresses well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(4, -1).T
-    return np.cumsum(np.ascontiguousarray(planes).view("<u4").ravel(), dtype=np.int64)
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def _batch(schema: pa.Schema, n: int, **columns) -> pa.RecordBatch:
     return pa.record_batch(
-        [columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema
     )
 
 
-_SCHEMA = pa.schema([
-    ("shard", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int32()),
-    ("cells", pa.binary()), ("word", pa.int64()), ("first_cell", pa.int32()),
-    ("contexts", pa.list_(pa.int16())), ("counts", pa.list_(pa.int32())),
-])
-
-
-def _encode_shard(shard: int, ids: list, held: list, texts: list[np.ndarray], words: list[bytes]):
+@dataclass
+class Pairs:
+    """Word pairs of one bucket: words by hash, and for each its contexts with counts."""
+
+    words: np.ndarray
+    sizes: np.ndarray
+    contexts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def read(cls, row: dict) -> Pairs:
+        contexts = np.frombuffer(row["contexts"], "<u2").astype(np.int64)
+        counts = _numbers(row["counts"]) if row["counts"] is not None else np.zeros(0, np.int64)
+        return cls(np.frombuffer(row["words"], "<u8"), _numbers(row["sizes"]), contexts, counts)
+
+    def packed(self) -> dict[str, list[bytes]]:
+        return {
+            "words": [self.words.astype("<u8").tobytes()], "sizes": [_planes(self.sizes)],
+            "contexts": [self.contexts.astype("<u2").tobytes()], "counts": [_planes(self.counts)],
+        }
+
+    def cells(self, place: np.ndarray) -> np.ndarray:
+        """One number per pair, from its word's ``place`` and its context."""
+        return np.repeat(place, self.sizes) << CONTEXT_BITS | self.contexts
+
+
+def merged(parts: list[Pairs]) -> Pairs:
+    """The sum of ``parts``, in order of words and contexts, without pairs that were never counted."""
+    whole = Pairs(*(np.concatenate([getattr(p, k) for p in parts]) for k in ("words", "sizes", "contexts", "counts")))
+    words, place = np.unique(whole.words, return_inverse=True)
+    seen = whole.counts > 0
+    cells, at = np.unique(whole.cells(place)[seen], return_inverse=True)
+    sizes = np.bincount(cells >> CONTEXT_BITS, minlength=len(words))
+    counts = np.bincount(at, whole.counts[seen], len(cells)).astype(np.int64)
+    return Pairs(words[sizes > 0], sizes[sizes > 0], cells & (CONTEXTS - 1), counts)
+
+
+def _encode_shard(shard: int, buckets: int, ids: list, held: list, texts: list[np.ndarray], words: list[bytes]):
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((hashes, bucket))
+    rank = np.empty(len(words), np.int64)
+    rank[order] = np.arange(len(words))
     tokens = np.concatenate(texts)
     ends = np.cumsum([len(t) for t in texts])
-    last = np.frombuffer(b"".join(w[-1:] for w in words), np.uint8).astype(np.int64)
-    context = np.concatenate(([0], last[tokens[:-1]]))
-    context[ends[:-1]] = 0
-    cells, place = np.unique(tokens << 8 | context, return_inverse=True)
+    context = (hashes >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64)
+    before = np.concatenate((tokens[-1:], tokens[:-1]))  # every text ends with the end mark
+    cells, place = np.unique(rank[tokens] << CONTEXT_BITS | context[before], return_inverse=True)
+    del tokens, before
     train = np.repeat(~np.array(held, bool), np.diff(ends, prepend=0))
     counts = np.bincount(place[train], minlength=len(cells))
-    blobs = [_pack(np.sort(p)) for p in np.split(place, ends[:-1])]
     for at in range(0, len(ids), 5000):
         part = slice(at, at + 5000)
+        spans = zip(np.concatenate(([0], ends))[part], ends[part])
+        blobs = [np.diff(np.sort(place[a:b]), prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in spans]
         yield _batch(
-            _SCHEMA, len(ids[part]), shard=pa.array([shard] * len(ids[part])), doc_id=pa.array(ids[part], pa.int64()),
-            held_out=pa.array(held[part]), n_tokens=pa.array([len(t) for t in texts[part]]), cells=pa.array(blobs[part]),
-        )
-    first = np.searchsorted(cells >> 8, np.arange(len(words) + 1))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-    for at in range(0, len(words), 50_000):
-        edge = first[at : at + 50_001]
-        own, offsets = slice(edge[0], edge[-1]), pa.array(edge - edge[0], pa.int32())
-        yield _batch(
-            _SCHEMA, len(edge) - 1, shard=pa.array(np.full(len(edge) - 1, shard)), word=pa.array(hashes[at : at + 50_000]),
-            first_cell=pa.array(edge[:-1]),
-            contexts=pa.ListArray.from_arrays(offsets, pa.array((cells[own] & 255).astype(np.int16))),
-            counts=pa.ListArray.from_arrays(offsets, pa.array(counts[own].astype(np.int32))),
+            _SCHEMA, len(blobs), shard=[shard] * len(blobs), doc_id=ids[part], held_out=held[part],
+            n_tokens=[len(t) for t in texts[part]], cells=blobs,
         )
+    sizes = np.bincount(cells >> CONTEXT_BITS, minlength=len(words))
+    first = np.concatenate(([0], np.cumsum(sizes)))
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        own = slice(first[a], first[b])
+        pairs = Pairs(hashes[order[a:b]], sizes[a:b], cells[own] & (CONTEXTS - 1), counts[own])
+        yield _batch(_SCHEMA, 1, shard=[shard], bucket=[bucket[order[a]]], first_cell=[first[a]], **pairs.packed())
 
 
-def _encode(shard_tokens: int):
+def _encode(shard_tokens: int, buckets: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, shards = TaskContext.get().partitionId(), count()
         numbers, ids, held, texts, size = defaultdict(count().__next__), [], [], [], 0
@@ -114,17 +156,33 @@ def _encode(shard_tokens: int):
                 held.append(out)
                 size += len(words)
                 if size >= shard_tokens:
-                    yield from _encode_shard(task << 32 | next(shards), ids, held, texts, list(numbers))
+                    yield from _encode_shard(task << 32 | next(shards), buckets, ids, held, texts, list(numbers))
                     numbers, ids, held, texts, size = defaultdict(count().__next__), [], [], [], 0
         if ids:
-            yield from _encode_shard(task << 32 | next(shards), ids, held, texts, list(numbers))
+            yield from _encode_shard(task << 32 | next(shards), buckets, ids, held, texts, list(numbers))
 
     return run
 
 
+def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the partition's bucket; what is held stays near the size of the result."""
+    parts, size, limit, bucket = [], 0, 4_000_000, None
+    for batch in batches:
+        for row in batch.to_pylist():
+            bucket = row["bucket"]
+            parts.append(Pairs.read(row))
+            size += len(parts[-1].contexts)
+            if size > limit:
+                parts = [merged(parts)]
+                size = len(parts[0].contexts)
+                limit = max(limit, 2 * size)
+    if parts:
+        yield _batch(pa.schema(_PAIR_FIELDS), 1, bucket=[bucket], shard=[MODEL], **merged(parts).packed())
+
+
 @dataclass
 class Restaurants:
-    """What all partitions share: per context customers and tables, and the discounts."""
+    """What all buckets share: per context customers and tables, and the discounts."""
 
     customers: np.ndarray
     tables: np.ndarray
@@ -132,11 +190,8 @@ class Restaurants:
     discount: float
     parent_discount: float
 
-    def new_table(self) -> np.ndarray:
-        return STRENGTH + self.discount * self.tables
-
     def new_word(self) -> float:
-        return (STRENGTH + self.parent_discount * self.n_words) / (STRENGTH + max(1.0, self.tables.sum()))
+        return (STRENGTH + self.parent_discount * self.n_words) / (STRENGTH + self.tables.sum())
 
 
 def seat(customers: np.ndarray, to_new: np.ndarray, parent: np.ndarray, discount: float, rng) -> np.ndarray:
@@ -157,58 +212,60 @@ def seat(customers: np.ndarray, to_new: np.ndarray, parent: np.ndarray, discount
     return tables
 
 
-def _sweep(word, context, n, tables, at: Restaurants, rng) -> np.ndarray:
-    sent = np.bincount(word, tables)[word] - tables  # by the word's other contexts
-    parent = np.maximum(sent - at.parent_discount, 0) / (STRENGTH + at.tables.sum())
-    others = np.maximum(at.tables[context] - tables, 0)
-    return seat(n, STRENGTH + at.discount * others, parent, at.discount, rng)
-
-
-def _cells(batch: pa.RecordBatch):
-    lists = batch.column("cells")
-    edge = lists.offsets.to_numpy()
-    cells = lists.values
-    word = np.repeat(np.arange(len(batch)), np.diff(edge))
-    context, n = (cells.field(k).to_numpy()[edge[0] : edge[-1]].astype(np.int64) for k in ("context", "n"))
-    return word, context, n, np.random.default_rng(abs(int(batch.column("word")[0].as_py())))
+def sample(pairs: Pairs, at: Restaurants, sweeps: tuple[int, int]) -> np.ndarray:
+    """Tables of each pair, averaged over the samples.  Equal arguments give equal tables.
 
+    A single customer always has one table, so only the others are seated again.
+    """
+    rng = np.random.default_rng(len(pairs.words))
+    many = np.flatnonzero(pairs.counts > 1)
+    word, context, n = np.repeat(np.arange(len(pairs.words)), pairs.sizes)[many], pairs.contexts[many], pairs.counts[many]
+    single = pairs.sizes - np.bincount(word, minlength=len(pairs.words))
+    tables, total = np.ones(len(many), np.int64), np.zeros(len(many))
+    settle, samples = sweeps
+    for step in range(settle + samples):
+        sent = (single + np.bincount(word, tables, len(single)))[word] - tables  # by the word's other contexts
+        parent = np.maximum(sent - at.parent_discount, 0) / (STRENGTH + at.tables.sum())
+        others = np.maximum(at.tables[context] - tables, 0)
+        tables = seat(n, STRENGTH + at.discount * others, parent, at.discount, rng)
+        if step >= settle:
+            total += tables
+    mean = np.ones(len(pairs.counts))
+    mean[many] = total / samples
+    return mean
+
+
+def _context_sums(measure):
+    """Sums by context of ``measure(pairs)``, a tuple of two arrays."""
 
-def _round(at: Restaurants):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS, np.int64)
+        sums = np.zeros((2, CONTEXTS))
         for batch in batches:
-            if len(batch):
-                word, context, n, rng = _cells(batch)
-                tables = np.ones(len(n), np.int64)
-                for _ in range(SWEEPS):
-                    tables = _sweep(word, context, n, tables, at, rng)
-                total += np.bincount(context, tables, CONTEXTS).astype(np.int64)
-        yield pa.record_batch([pa.array(np.arange(CONTEXTS)), pa.array(total)], names=["context", "tables"])
+            for row in batch.to_pylist():
+                pairs = Pairs.read(row)
+                sums += [np.bincount(pairs.contexts, values, CONTEXTS) for values in measure(pairs)]
+        used = np.flatnonzero(sums[1])
+        yield pa.record_batch([pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])], names=["context", "customers", "tables"])
 
     return run
 
 
-def _predict(at: Restaurants):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            word, context, n, rng = _cells(batch)
-            tables, mean = np.ones(len(n), np.int64), np.zeros(len(n))
-            for step in range(SWEEPS + SAMPLES):
-                tables = _sweep(word, context, n, tables, at, rng)
-                mean += tables * (step >= SWEEPS) / SAMPLES
-            sent = np.bincount(word, mean, len(batch))
-            shared = (sent - at.parent_discount) / (STRENGTH + at.tables.sum())
-            edge = pa.array(np.concatenate(([0], np.cumsum(np.bincount(word, minlength=len(batch))))), pa.int32())
-            yield pa.record_batch(
-                [batch.column("word"), pa.array(np.bincount(word, n, len(batch)).astype(np.int64)), pa.array(shared),
-                 pa.ListArray.from_arrays(edge, pa.array(context.astype(np.int16))),
-                 pa.ListArray.from_arrays(edge, pa.array((n - at.discount * mean).astype(np.float32)))],
-                names=["word", "n", "shared", "seen_in", "seated"],
-            )
+def _by_context(model: DataFrame, measure) -> np.ndarray:
+    """Two rows of ``CONTEXTS`` numbers: a fixed size, whatever the corpus."""
+    found = model.mapInArrow(_context_sums(measure), "context long, customers double, tables double").groupBy("context").agg(
+        F.sum("customers").alias("customers"), F.sum("tables").alias("tables")
+    ).toArrow()
+    sums = np.zeros((2, CONTEXTS))
+    sums[:, found["context"].to_numpy()] = found["customers"].to_numpy(), found["tables"].to_numpy()
+    return sums
 
-    return run
+
+def _rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            pairs = Pairs.read(row)
+            found = [len(pairs.words), *(int((v == k).sum()) for v in (pairs.sizes, pairs.counts) for k in (1, 2))]
+            yield pa.record_batch([pa.array([v]) for v in found], names=["words", "word_once", "word_twice", "once", "twice"])
 
 
 def _discount(once: int, twice: int) -> float:
@@ -216,79 +273,126 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def learn(words: DataFrame) -> Restaurants:
-    """Sample the seating of ``words`` (word, cells of (context, n)) and return its state."""
-    size = F.size("cells")
-    n_words, once, twice = words.agg(
-        F.count(F.lit(1)), F.count(F.when(size == 1, 1)), F.count(F.when(size == 2, 1))
-    ).first()
-    n = F.col("n")
-    rows = words.select(F.inline("cells")).groupBy("context").agg(
-        F.sum(n).alias("n"), F.count(n).alias("cells"), F.count(F.when(n == 1, 1)).alias("once"), F.count(F.when(n == 2, 1)).alias("twice")
-    ).collect()  # one row per context
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for r in rows:
-        customers[r.context], tables[r.context] = r.n, r.cells
-    at = Restaurants(customers, tables, n_words, _discount(sum(r.once for r in rows), sum(r.twice for r in rows)), _discount(once, twice))
-    for _ in range(ROUNDS):
-        found = words.mapInArrow(_round(at), "context long, tables long").groupBy("context").agg(F.sum("tables").alias("tables")).collect()
-        for r in found:
-            at.tables[r.context] = r.tables
-    return at
-
-
-def _score(group: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
-    order = np.argsort(answers.column("first_cell").to_numpy())
-    scores = answers.column("scores").combine_chunks()
-    width = np.diff(scores.offsets.to_numpy())[order]
-    scores = scores.take(pa.array(order)).flatten().to_numpy(zero_copy_only=False)
-    base = np.repeat(answers.column("base").to_numpy()[order], width)
-    known = np.repeat(answers.column("known").to_numpy()[order], width)
-    out = []
-    for blob in docs.column("cells"):
-        cells = _unpack(blob.as_buffer())
-        out.append((int(known[cells].sum()), float(base[cells].sum()), float(scores[cells].sum(dtype=np.float64))))
-    n_known, base_score, score = zip(*out) if out else ((), (), ())
-    return pa.table({
-        "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": docs.column("n_tokens").cast(pa.int64()),
-        "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_score, pa.float64()), "score": pa.array(score, pa.float64()),
-    })
-
-
-def score_documents(docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
-    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for ``docs`` of
-    (doc_id, text, held_out).
+def learn(model: DataFrame) -> tuple[Restaurants, Restaurants]:
+    """The state that the last round started from, and the state it led to."""
+    kinds = ["words", "word_once", "word_twice", "once", "twice"]
+    words, word_once, word_twice, once, twice = (
+        v or 0 for v in model.mapInArrow(_rare, ", ".join(f"{k} long" for k in kinds)).agg(*[F.sum(k) for k in kinds]).first()
+    )
+    customers, tables = _by_context(model, lambda pairs: (pairs.counts, np.ones(len(pairs.counts))))
+    after = Restaurants(customers, tables, words, _discount(once, twice), _discount(word_once, word_twice))
+    for sweeps in ROUNDS:
+        at = after
+        tables = _by_context(model, lambda pairs, at=at, sweeps=sweeps: (pairs.counts, sample(pairs, at, sweeps)))[1]
+        after = Restaurants(customers, tables, words, at.discount, at.parent_discount)
+    return at, after
+
+
+class Predictor:
+    """Probabilities of one bucket's words after any context."""
+
+    def __init__(self, pairs: Pairs, before: Restaurants, after: Restaurants):
+        tables = sample(pairs, before, ROUNDS[-1])
+        word = np.repeat(np.arange(len(pairs.words)), pairs.sizes)
+        self.words, self.cells = pairs.words, pairs.cells(np.arange(len(pairs.words)))
+        self.seated = np.append(pairs.counts - after.discount * tables, 0)
+        # The last entry is that of a word never seen.
+        self.n = np.append(np.bincount(word, pairs.counts, len(pairs.words)), 0).astype(np.int64)
+        sent = np.bincount(word, tables, len(pairs.words))
+        self.shared = np.append((sent - after.parent_discount) / (STRENGTH + after.tables.sum()), after.new_word())
+        self.room = STRENGTH + after.customers
+        self.back_off = (STRENGTH + after.discount * after.tables) / self.room
+
+    @staticmethod
+    def _find(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Places of ``asked`` in the sorted ``known``; its length where missing."""
+        place = np.searchsorted(known, asked)
+        inside = place < len(known)
+        place[inside] = np.where(known[place[inside]] == asked[inside], place[inside], len(known))
+        return place
+
+    def __call__(self, asked: Pairs) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word was seen, and the probability of each pair."""
+        word = self._find(self.words, asked.words)
+        seated = self.seated[self._find(self.cells, asked.cells(word))]
+        shared = np.repeat(self.shared[word], asked.sizes)
+        return self.n[word], seated / self.room[asked.contexts] + self.back_off[asked.contexts] * shared
+
+
+def _answer(before: Restaurants, after: Restaurants):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predict = None
+        for batch in batches:
+            for row in batch.to_pylist():
+                pairs = Pairs.read(row)
+                if row["shard"] == MODEL:
+                    predict = Predictor(pairs, before, after)
+                    continue
+                seen, p = predict(pairs)
+                scores = np.rint(-STEPS * np.log10(p)).clip(0, 65535).astype("<u2").tobytes()
+                yield pa.record_batch(
+                    [pa.array([row["shard"]]), pa.array([row["first_cell"]], pa.int32()), pa.array([row["sizes"]]),
+                     pa.array([_planes(seen)]), pa.array([scores])],
+                    names=["shard", "first_cell", "sizes", "seen", "scores"],
+                )
+
+    return run
+
+
+def _score(n_train: int, n_words: int):
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = sorted(answers.to_pylist(), key=lambda row: row["first_cell"])
+        scores = np.concatenate([np.frombuffer(row["scores"], "<u2") for row in rows])
+        seen = np.concatenate([np.repeat(_numbers(row["seen"]), _numbers(row["sizes"])) for row in rows])
+        base = np.log10((seen + 1) / (n_train + n_words + 1))
+        out = []
+        for blob in docs.column("cells"):
+            planes = np.frombuffer(blob.as_buffer(), np.uint8).reshape(4, -1).T
+            cells = np.cumsum(np.ascontiguousarray(planes).view("<u4").ravel(), dtype=np.int64)
+            out.append((np.count_nonzero(seen[cells]), base[cells].sum(), -scores[cells].sum(dtype=np.int64) / STEPS))
+        n_known, base_score, score = zip(*out)
+        return pa.table({
+            "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": docs.column("n_tokens").cast(pa.int64()),
+            "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_score, pa.float64()), "score": pa.array(score, pa.float64()),
+        })
+
+    return run
+
+
+def count_pairs(encoded: DataFrame, buckets: int) -> DataFrame:
+    """One row for each bucket: its words' training counts by context."""
+    return encoded.repartitionById(buckets, "bucket").mapInArrow(_merge, _PAIRS)
+
+
+def encode(docs: DataFrame, shard_tokens: int, buckets: int) -> DataFrame:
+    """Documents as numbers of word pairs, and each shard's pairs by bucket."""
+    return docs.select("doc_id", "text", "held_out").mapInArrow(_encode(shard_tokens, buckets), _ENCODED)
+
+
+def score_documents(docs: DataFrame, shard_tokens: int = SHARD_TOKENS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, perplexity) for
+    ``docs`` of (doc_id, text, held_out).
 
     The model learns from rows that are not held out.  ``score`` is the base-10 logarithm of
-    the text's probability, ``base_score`` that of single words with one added to each count,
+    the text's probability and ``perplexity`` the same per token, as the number of equally
+    likely words; ``base_score`` is the score of single words with one added to each count,
     ``n_known`` the number of tokens seen in training.
     """
-    encoded = stored(docs.select("doc_id", "text", "held_out").mapInArrow(_encode(shard_tokens), _ENCODED), "lm-shards")
-    asked = encoded.where("word is not null")
-    cells = (
-        asked.select("word", F.inline(F.arrays_zip(F.col("contexts").alias("context"), F.col("counts").alias("n"))))
-        .where("n > 0").groupBy("word", "context").agg(F.sum("n").alias("n"))
+    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes
+    encoded = stored(encode(docs, shard_tokens, buckets), "lm-shards")
+    asked = encoded.where("bucket is not null").select("bucket", "shard", "first_cell", "words", "sizes", "contexts", "counts")
+    model = stored(count_pairs(asked, buckets), "lm-pairs")
+    before, after = learn(model)
+    n_train = int(after.customers.sum())
+    questions = asked.withColumn("counts", F.lit(None).cast("binary")).unionByName(model)
+    answers = questions.repartitionById(buckets, "bucket").sortWithinPartitions("shard").mapInArrow(
+        _answer(before, after), "shard long, first_cell int, sizes binary, seen binary, scores binary"
     )
-    words = stored(cells.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("cells")), "lm-words")
-    at = learn(words)
-    n_train, n_words = int(at.customers.sum()), at.n_words
-    model = words.mapInArrow(_predict(at), "word long, n long, shared double, seen_in array<smallint>, seated array<float>")
-    back_off = F.lit((at.new_table() / (STRENGTH + at.customers)).tolist())
-    room = F.lit((STRENGTH + at.customers).tolist())
-    shared = F.coalesce("shared", F.lit(at.new_word()))
-
-    def score(context):
-        own = F.when(F.col("n").isNotNull(), F.get("seated", F.array_position("seen_in", context).cast("int") - 1))
-        place = context.cast("int")
-        return F.log10(F.coalesce(own.cast("double"), F.lit(0.0)) / F.get(room, place) + F.get(back_off, place) * shared).cast("float")
-
-    answers = asked.select("shard", "word", "first_cell", "contexts").join(model, "word", "left").select(
-        "shard", "first_cell", F.transform("contexts", score).alias("scores"),
-        F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n_train + n_words + 1))).alias("base"),
-        F.col("n").isNotNull().alias("known"),
-    )
-    texts = encoded.where("word is null").select(F.col("shard").alias("part"), "doc_id", "held_out", "n_tokens", "cells")
+    texts = encoded.where("bucket is null").select(F.col("shard").alias("part"), "doc_id", "held_out", "n_tokens", "cells")
     scored = texts.groupBy("part").cogroup(answers.groupBy("shard")).applyInArrow(
-        _score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+        _score(n_train, after.n_words), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    )
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
