@@ -86,9 +86,8 @@ class Pairs:
 
     @classmethod
     def read(cls, row: dict) -> Pairs:
-        contexts = np.frombuffer(row["contexts"], "<u2").astype(np.int64)
         counts = _numbers(row["counts"]) if row["counts"] is not None else np.zeros(0, np.int64)
-        return cls(np.frombuffer(row["words"], "<u8"), _numbers(row["sizes"]), contexts, counts)
+        return cls(np.frombuffer(row["words"], "<u8"), _numbers(row["sizes"]), np.frombuffer(row["contexts"], "<u2"), counts)
 
     def packed(self) -> dict[str, list[bytes]]:
         return {
@@ -109,7 +108,17 @@ def merged(parts: list[Pairs]) -> Pairs:
     cells, at = np.unique(whole.cells(place)[seen], return_inverse=True)
     sizes = np.bincount(cells >> CONTEXT_BITS, minlength=len(words))
     counts = np.bincount(at, whole.counts[seen], len(cells)).astype(np.int64)
-    return Pairs(words[sizes > 0], sizes[sizes > 0], cells & (CONTEXTS - 1), counts)
+    return Pairs(words[sizes > 0], sizes[sizes > 0], (cells & (CONTEXTS - 1)).astype(np.uint16), counts)
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and each value's place among them, in little memory."""
+    order = np.argsort(values)
+    ordered = values[order]
+    first = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - 1
+    return ordered[first], place
 
 
 def _encode_shard(shard: int, buckets: int, ids: list, held: list, texts: list[np.ndarray], words: list[bytes]):
@@ -118,12 +127,16 @@ def _encode_shard(shard: int, buckets: int, ids: list, held: list, texts: list[n
     order = np.lexsort((hashes, bucket))
     rank = np.empty(len(words), np.int64)
     rank[order] = np.arange(len(words))
-    tokens = np.concatenate(texts)
     ends = np.cumsum([len(t) for t in texts])
-    context = (hashes >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64)
-    before = np.concatenate((tokens[-1:], tokens[:-1]))  # every text ends with the end mark
-    cells, place = np.unique(rank[tokens] << CONTEXT_BITS | context[before], return_inverse=True)
-    del tokens, before
+    tokens = np.concatenate(texts)
+    texts.clear()
+    context = (hashes >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint16)
+    pairs = rank[tokens]
+    pairs <<= CONTEXT_BITS
+    pairs |= np.roll(context[tokens], 1)  # every text ends with the end mark
+    del tokens
+    cells, place = _numbered(pairs)
+    del pairs
     train = np.repeat(~np.array(held, bool), np.diff(ends, prepend=0))
     counts = np.bincount(place[train], minlength=len(cells))
     for at in range(0, len(ids), 5000):
@@ -132,7 +145,7 @@ def _encode_shard(shard: int, buckets: int, ids: list, held: list, texts: list[n
         blobs = [np.diff(np.sort(place[a:b]), prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in spans]
         yield _batch(
             _SCHEMA, len(blobs), shard=[shard] * len(blobs), doc_id=ids[part], held_out=held[part],
-            n_tokens=[len(t) for t in texts[part]], cells=blobs,
+            n_tokens=np.diff(ends, prepend=0)[part], cells=blobs,
         )
     sizes = np.bincount(cells >> CONTEXT_BITS, minlength=len(words))
     first = np.concatenate(([0], np.cumsum(sizes)))
@@ -151,7 +164,7 @@ def _encode(shard_tokens: int, buckets: int):
             column = batch.column(1).cast(pa.large_binary())
             for i, (doc, out) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
                 words = [*lower_words(column[i].as_py()), END]
-                texts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+                texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 ids.append(doc)
                 held.append(out)
                 size += len(words)
@@ -166,7 +179,7 @@ def _encode(shard_tokens: int, buckets: int):
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for the partition's bucket; what is held stays near the size of the result."""
-    parts, size, limit, bucket = [], 0, 4_000_000, None
+    parts, size, limit, bucket = [], 0, 2_000_000, None
     for batch in batches:
         for row in batch.to_pylist():
             bucket = row["bucket"]
