@@ -145,7 +145,7 @@ def near_vectors(
     lengths = filed.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / F.lit(float(block))).cast("int")
     groups = (
-        filed.join(lengths, ["table", "key"])
+        filed.join(lengths.hint("merge"), ["table", "key"])
         .withColumn("own", F.pmod(F.hash("id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -156,12 +156,12 @@ def near_vectors(
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = star_components(found, "id", "root")
     known = (
-        entries.select("h1", "h2", "id", "copies").join(links, "id", "left")
-        .join(components, F.col("id") == F.col("node"), "left")
+        entries.select("h1", "h2", "id", "copies").join(links.hint("merge"), "id", "left")
+        .join(components.hint("merge"), F.col("id") == F.col("node"), "left")
         .select("h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
     )
     n, k = named.select("vec_id", "h1", "h2", "usable").alias("n"), known.alias("k")
     same = (F.col("n.h1") == F.col("k.h1")) & (F.col("n.h2") == F.col("k.h2")) & F.col("usable")
-    return n.join(k, same, "left").select(
+    return n.join(k.hint("merge"), same, "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
     )

@@ -166,7 +166,7 @@ def mix_sources(
     ).where("taken")
     same = F.col("p.id").eqNullSafe(F.col("x.id")) & F.col("p.source").eqNullSafe(F.col("x.source"))
     copies = F.col("whole") + F.when(F.col("taken"), 1).otherwise(0)
-    return planned.alias("p").join(extra.alias("x"), same, "left").select(
+    return planned.alias("p").join(extra.alias("x").hint("merge"), same, "left").select(
         "p.id", "p.source", "source_size", "target",
         F.when(F.col("size") > 0, copies).otherwise(0).cast("long").alias("copies"),
     )
@@ -186,7 +186,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & F.col("row.source").eqNullSafe(F.col("source"))
     return (
-        rows.join(plan, same)
+        rows.join(plan.hint("merge"), same)
         # Rows that share their id with one that has words may have none themselves.
         .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         .select("row.*")

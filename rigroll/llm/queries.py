@@ -34,7 +34,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     sizes = mixing.document_sizes(_table(spark, root, "documents"))
     plan = mixing.mix_sources(sizes)
     same = F.col("s.id").eqNullSafe(F.col("p.id")) & F.col("s.source").eqNullSafe(F.col("p.source"))
-    return sizes.alias("s").join(plan.alias("p"), same).select(
+    return sizes.alias("s").join(plan.alias("p").hint("merge"), same).select(
         F.col("s.id").alias("doc_id"), "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"), "s.source", "copies",
     )

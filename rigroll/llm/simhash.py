@@ -16,6 +16,9 @@ a large group of near copies costs as many rows as it has members.  Long lists
 are cut into blocks, and every two blocks meet in a group of their own; no task
 holds a whole long list.  Connected components then join the groups.
 
+Both sides of every join grow with the documents, so all are merge joins: a broadcast
+would pass one side through the driver.
+
 Odd input: text without words (null too) has fingerprint zero and is linked like
 any other.  Rows without an id take part but never name a component.
 """
@@ -120,7 +123,7 @@ def near_codes(codes: DataFrame, most_bits: int = MOST_BITS, block: int = BLOCK)
     lists = index.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / F.lit(float(block))).cast("int")
     groups = (
-        index.join(lists, "key")
+        index.join(lists.hint("merge"), "key")
         .withColumn("own", F.pmod(F.hash("code"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
@@ -144,11 +147,11 @@ def _grouped(docs: DataFrame, width: int, most_bits: int) -> DataFrame:
     codes = stored(rows.groupBy("code").agg(F.min(known).alias("first")), "simhash-codes")
     groups = star_components(near_codes(codes.select("code"), most_bits), "a", "b")
     # Only fingerprints with near copies have a component to meet in.
-    grouped = stored(codes.join(groups, codes.code == groups.node).select("code", "first", "component"), "simhash-groups")
+    grouped = stored(codes.join(groups.hint("merge"), codes.code == groups.node).select("code", "first", "component"), "simhash-groups")
     least = grouped.groupBy("component").agg(F.min("first").alias("least"))
-    found = grouped.join(least, "component").select("code", "least")
-    named = codes.join(found, "code", "left").select("code", F.coalesce("least", "first").alias("component"))
-    return rows.join(named, "code").select("id", "code", "component")
+    found = grouped.join(least.hint("merge"), "component").select("code", "least")
+    named = codes.join(found.hint("merge"), "code", "left").select("code", F.coalesce("least", "first").alias("component"))
+    return rows.join(named.hint("merge"), "code").select("id", "code", "component")
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS) -> DataFrame:
@@ -175,5 +178,5 @@ def one_of_each(docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS)
         F.col("doc_id").alias("key"), F.xxhash64("text").alias("digest"),
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
     )
-    kept = rows.join(copies, (F.col("key") == F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left_anti")
+    kept = rows.join(copies.hint("merge"), (F.col("key") == F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left_anti")
     return kept.dropDuplicates(["key", "digest"]).select("row.*")

@@ -6,7 +6,7 @@ neighbours to the least of them.  Both keep components intact, and the edges
 end as stars whose centre is the component's least node.  The number of rounds
 grows with the logarithm of the graph, also for long chains, and no task ever
 holds a node's whole neighbourhood: neighbourhoods meet only in aggregates and
-in joins that adaptive execution may split.  Every round is written to the
+in merge joins that adaptive execution may split, and nothing is broadcast.  Every round is written to the
 shared checkpoint folder, so a lost executor costs one round at most.
 """
 
@@ -29,7 +29,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     least = _least_neighbour(both).select("hi", F.least("least", "hi").alias("least"))
     return (
         both.where(F.col("lo") > F.col("hi"))
-        .join(least, "hi")
+        .join(least.hint("merge"), "hi")
         .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
         .distinct()
     )
@@ -38,7 +38,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     least = _least_neighbour(edges)
     moved = (
-        edges.join(least, "hi")
+        edges.join(least.hint("merge"), "hi")
         .where(F.col("lo") != F.col("least"))
         .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     )
@@ -84,8 +84,8 @@ def clusters(members: DataFrame, node: str, via: str) -> DataFrame:
     """
     members = stored(members.select(node, via).distinct(), "cluster-members")
     least = members.groupBy(via).agg(F.min(node).alias("_least"))
-    labels = star_components(members.join(least, via), node, "_least")
+    labels = star_components(members.join(least.hint("merge"), via), node, "_least")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
+    return labels.join(sizes.hint("merge"), "component").select(
         F.col("node").alias(node), F.col("component").alias("cluster_id"), "cluster_size"
     )

@@ -72,3 +72,9 @@ def test_texts_that_share_an_id_go_only_as_copies(spark):
     rows = [(1, long), (2, long), (2, "another text that nothing else is like"), (3, None), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(str, map(tuple, simhash.one_of_each(docs).collect()))) == sorted(map(str, {rows[0], rows[2], rows[3]}))
+
+
+def test_joins_pass_nothing_through_the_driver(odd_docs):
+    for found in (simhash.near_duplicates(odd_docs), simhash.one_of_each(odd_docs)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

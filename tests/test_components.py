@@ -53,3 +53,12 @@ def test_clusters_link_through_shared_values(spark):
     rows = [("a", 1), ("b", 1), ("b", 2), ("c", 2), ("d", 3), ("d", 3)]
     got = {tuple(r) for r in clusters(spark.createDataFrame(rows, "n string, v int"), "n", "v").collect()}
     assert got == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3)}
+
+
+def test_joins_pass_nothing_through_the_driver(spark):
+    members = spark.createDataFrame([(i, i // 3) for i in range(60)], "node long, via long")
+    found = clusters(members, "node", "via")
+    assert found.count() == 60
+    rows = found.collect()
+    assert {r.cluster_size for r in rows} == {3}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
