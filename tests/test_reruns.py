@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from compare import normalise, table_root
@@ -94,3 +96,20 @@ def test_streams_read_tables_of_many_files(spark, scratch):
     got = streams.streaming_consolidate(spark, scratch)
     assert normalise(got.collect()) == normalise(R.compile_stats(R.labelled_rows(_rows(spark))).collect())
     assert streams.table_stream(spark, ROOT, "ticket_requests").isStreaming
+
+
+def test_a_stream_takes_small_files_together(spark, scratch):
+    """The number of batches follows the volume of a table, not its number of part files."""
+    spark.range(60).repartition(6).write.parquet(f"{scratch}/rows.parquet")
+
+    def batches(**limit):
+        sizes = []
+        (
+            streams.table_stream(spark, scratch, "rows", **limit)
+            .writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
+            .option("checkpointLocation", tempfile.mkdtemp(dir=scratch)).start().awaitTermination()
+        )
+        return sizes
+
+    assert batches() == [60]
+    assert len(batches(batch_bytes=1)) == 6
