@@ -10,10 +10,12 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duck, normalise, table_root
 from rigroll.functions.csvtext import parse_csv_body
 from rigroll.functions.text import NA_TOKENS
+from rigroll.operators import landed as L
 from rigroll.plans import collect_sql
 from rigroll.plans import landed as P
 
@@ -256,3 +258,11 @@ def test_files_in_pieces_give_the_same_reports(spark):
     (few, whole), (many, pieces) = reports(L.PIECE_CHARS), reports(500)
     assert few == len(files) and many > 5 * few
     assert whole == pieces
+
+
+def test_a_worker_holds_a_few_megabytes_of_cells(spark):
+    content = b"host,status\n" + b"rig1,PASS\n" * 400_000
+    files = spark.createDataFrame([("a.csv", bytearray(content))], "file_name string, content binary")
+    pieces = L.parse_files(files).select("start", F.size("rows").alias("n")).orderBy("start").collect()
+    assert sum(p.n for p in pieces) == 400_000
+    assert max(p.n for p in pieces) * 10 < 2_000_000
