@@ -13,8 +13,9 @@ else scores high.  Each kind has its threshold, set on candidates kept out of tr
 least score from which on ``PRECISION`` of them are personal data; a kind without one gets
 nothing added.
 
-Texts are read whole, once.  Training takes at most ``MOST_CANDIDATES`` candidates, chosen
-by hash.  Offsets are in code points, ends exclusive.
+Texts are read whole, once.  Training takes all candidates: equal ones are counted, and the
+trees grow from sums over the counts, which Spark adds up.  Offsets are in code points, ends
+exclusive.
 
 Odd input: null text has nothing personal.  Repeated rows are judged alike, and an empty
 table gives an empty result.
@@ -30,12 +31,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigroll.llm.boosting import BINS, BoostedTrees, boost
+from rigroll.llm.boosting import BINS, BoostedTrees, grow, value_sums
 from rigroll.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
-MOST_CANDIDATES = 20_000
 PRECISION = 0.95
+SCORE_STEPS = 1024  # thresholds are multiples of one part of this many
+FEW = 100_000  # different examples that one process adds up
 
 _MAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -141,34 +143,94 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("row"), pa.array(spans, _SPAN), pa.array(proposed, _CANDIDATE)], names=["row", "strict", "candidates"])
 
 
-def unclear(x: np.ndarray, strict: np.ndarray) -> np.ndarray:
-    """Candidates not in strict form that may be personal data all the same.
+def _examples(found: DataFrame) -> DataFrame:
+    """(features, strict, train, tune): all candidates to learn from, equal ones counted.
 
-    Addresses without spaces once their signs are put in; numbers in several groups with
-    the format of a strict phone number.  A wrong check digit or byte rules the others out.
+    Left out are those not in strict form that may be personal data all the same: addresses
+    without spaces once their signs are put in, and numbers in several groups with the format
+    of a strict phone number.  A wrong check digit or byte rules the others out.  A third of
+    equal candidates is kept to ``tune`` the thresholds.
     """
-    phones = {tuple(f) for f in x[strict & (x[:, 0] == 3), :_N_FORMAT].tolist()}
-    like_phone = np.array([f[3] > 1 and tuple(f) in phones for f in x[:, :_N_FORMAT].tolist()], bool)
-    return ~strict & (like_phone | ((x[:, 0] == 0) & (x[:, 7] == 0)))
+    each = found.select(F.explode("candidates").alias("c")).select("c.features", "c.strict")
+    counted = stored(each.groupBy("features", "strict").agg(F.count(F.lit(1)).alias("n")), "personal-data-counts")
+    value = F.col("features").getItem
+    form = F.slice("features", 1, _N_FORMAT).alias("form")
+    phones = counted.where(F.col("strict") & (value(0) == 3)).select(form).distinct()
+    spelt = (value(0) == 0) & (value(7) == 0)
+    others = counted.where(~F.col("strict") & ~spelt).withColumn("form", form)
+    clear = others.where(value(3) <= 1).unionByName(others.where(value(3) > 1).join(phones.hint("merge"), "form", "left_anti"))
+    tune = F.floor((F.col("n") + F.pmod(F.xxhash64("features"), F.lit(3))) / 3)
+    return stored(
+        counted.where("strict").unionByName(clear.drop("form")).select("features", "strict", (F.col("n") - tune).alias("train"), tune.alias("tune")),
+        "personal-data-examples",
+    )
+
+
+def _summed(measure, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """The sum of ``measure(x, y, n)`` over batches of examples (features, strict, n)."""
+    return sum(
+        measure(
+            batch.column("features").flatten().to_numpy().reshape(-1, _N_FEATURES),
+            batch.column("strict").to_numpy(zero_copy_only=False).astype(float),
+            batch.column("n").to_numpy(),
+        )
+        for batch in batches
+    )
+
+
+def _adder(examples: DataFrame, few: int):
+    """A function that sums up ``measure(x, y, n)`` over ``examples``, which are not none.
+
+    Every tree asks twice.  A ``few`` examples are fetched once and added up here; more
+    stay in Spark, and only their sums are fetched.
+    """
+    size = examples.count()
+    if size <= few:
+        batches = examples.toArrow().to_batches()
+        return lambda measure: _summed(measure, batches)
+    spread = stored(examples.repartition(-(-size // few)), "personal-data-spread")
+
+    def add(measure) -> np.ndarray:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = _summed(measure, [batch])
+                yield pa.record_batch([pa.array([sums.tobytes()]), pa.array([list(sums.shape)])], names=["sums", "shape"])
+
+        parts = spread.mapInArrow(run, "sums binary, shape array<long>").toLocalIterator()
+        return sum(np.frombuffer(part["sums"]).reshape(part["shape"]) for part in parts)
+
+    return add
+
+
+def _score_counts(model: BoostedTrees):
+    """Candidates by kind and score: how many, and how many of strict form."""
+
+    def measure(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
+        places = x[:, 0] * (SCORE_STEPS + 1) + (model.chance(x) * SCORE_STEPS).astype(int)
+        size = len(KINDS) * (SCORE_STEPS + 1)
+        return np.stack([np.bincount(places, v, size).reshape(len(KINDS), -1) for v in (n, n * y)])
+
+    return measure
 
 
-def fit(x: np.ndarray, y: np.ndarray, precision: float = PRECISION) -> tuple[BoostedTrees, np.ndarray]:
+def learn(found: DataFrame, precision: float = PRECISION, few: int = FEW) -> tuple[BoostedTrees, np.ndarray]:
     """Trees from two thirds of the candidates, a threshold for each kind from the rest."""
     thresholds = np.full(len(KINDS), np.inf)
-    tune = np.arange(len(y)) % 3 == 2
-    if not y[~tune].any():
+    examples = _examples(found)
+    n, strict, tune = examples.agg(F.sum("train"), F.sum(F.when(F.col("strict"), F.col("train")).otherwise(0)), F.sum("tune")).first()
+    if not strict or not tune:
         return BoostedTrees(), thresholds
     # Where all candidates are personal data, there is nothing to tell apart.
-    model = BoostedTrees() if y[~tune].all() else boost(x[~tune], y[~tune].astype(float))
+    model = BoostedTrees()
+    if strict < n:
+        add = _adder(examples.where("train > 0").select("features", "strict", F.col("train").alias("n")), few)
+        model = grow(lambda trees, test: add(lambda x, y, n: value_sums(x, y, n, trees, test)), strict / n)
+    counts = _adder(examples.where("tune > 0").select("features", "strict", F.col("tune").alias("n")), few)(_score_counts(model))
+    all_, right = np.cumsum(counts[:, :, ::-1], axis=2)[:, :, ::-1]  # with this score or a higher one
     for kind in range(len(KINDS)):
-        own = tune & (x[:, 0] == kind)
-        score = model.chance(x[own])
-        order = np.argsort(-score, kind="stable")
-        right = np.cumsum(y[own][order]) / np.arange(1, own.sum() + 1)
-        ends_tie = np.append(np.diff(score[order]) != 0, True)[: len(order)]
-        good = np.flatnonzero((right >= precision) & ends_tie)
+        good = np.flatnonzero((counts[0, kind] > 0) & (right[kind] >= precision * all_[kind]))
         if len(good):
-            thresholds[kind] = score[order][good[-1]]
+            thresholds[kind] = good[0] / SCORE_STEPS
     return model, thresholds
 
 
@@ -193,7 +255,7 @@ def _select(model: BoostedTrees, thresholds: np.ndarray):
     return run
 
 
-def personal_data(rows: DataFrame, most_candidates: int = MOST_CANDIDATES) -> DataFrame:
+def personal_data(rows: DataFrame) -> DataFrame:
     """(row, strict, spans) for ``rows`` of (text, row): spans in strict form, and all."""
     kind = rows.schema["row"].dataType.simpleString()
     span = "array<struct<start:int,kind:int,end:int>>"
@@ -203,14 +265,7 @@ def personal_data(rows: DataFrame, most_candidates: int = MOST_CANDIDATES) -> Da
         ),
         "personal-data",
     )
-    each = found.select(F.explode("candidates").alias("c")).select("c.strict", "c.features", F.xxhash64("c").alias("h"))
-    n = each.count()
-    share = int(min(1.0, most_candidates / max(n, 1)) * (1 << 20))
-    sample = each.where(F.pmod("h", F.lit(1 << 20)) < share).orderBy("h").limit(most_candidates).collect()
-    x = np.array([r.features for r in sample], np.int64).reshape(-1, _N_FEATURES)
-    strict = np.array([r.strict for r in sample], bool)
-    known = ~unclear(x, strict)
-    model, thresholds = fit(x[known], strict[known])
+    model, thresholds = learn(found)
     return found.select("row", "strict", "candidates").mapInArrow(_select(model, thresholds), f"row {kind}, strict {span}, spans {span}")
 
 

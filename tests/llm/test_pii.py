@@ -78,6 +78,29 @@ def test_common_variants_are_found(spark):
     assert [sum(got[i] == kinds for i in range(k, 1800, 3)) for k, kinds in enumerate(([3], [0], []))] == [600, 600, 600]
 
 
+def test_few_numbers_among_very_many_candidates_count(spark):
+    """A form that one candidate in thousands has is learnt like any other."""
+    rng = random.Random(8)
+
+    def number(plus):
+        return f"call {plus}{rng.randint(10, 99)} {rng.randint(100, 999)} {rng.randint(1000, 9999)} {rng.randint(10, 99)} now"
+
+    parts = [" ".join(f"part {rng.randint(10**7, 10**8 - 1)}" for _ in range(1000)) for _ in range(400)]
+    texts = [number("") for _ in range(20)] + [number("+") for _ in range(60)] + parts
+    rows = spark.createDataFrame([(t, (i,)) for i, t in enumerate(texts)], "text string, row struct<id:int>")
+    got = {r.row.id: [s.kind for s in r.spans] for r in pii.personal_data(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == [[3]] * 80 + [[]] * 400
+
+
+def test_examples_are_added_up_alike_in_one_or_many_tasks(spark):
+    x = np.random.default_rng(9).integers(0, 16, (900, 13))
+    x[:, 0] %= 4
+    rows = [([(bool(f[2] > 9), f.tolist())],) for f in x]
+    found = spark.createDataFrame(rows, "candidates array<struct<strict:boolean,features:array<int>>>")
+    (here, low), (there, other) = pii.learn(found), pii.learn(found, few=200)
+    assert len(here.trees) == 40 and np.allclose(here.chance(x), there.chance(x)) and np.allclose(low, other)
+
+
 def test_odd_rows(odd_docs, no_docs, odd_rows):
     for docs, n in ((odd_docs, len(odd_rows)), (no_docs, 0)):
         found = pii.personal_data(docs.select("text", F.struct("doc_id", "row").alias("row")))
