@@ -112,21 +112,31 @@ def merged(parts: list[Pairs]) -> Pairs:
 
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values in order, and each value's place among them, in little memory."""
-    order = np.argsort(values)
-    ordered = values[order]
-    first = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    """The different values in order, and each value's place among them, in little memory.
+
+    Sorts ``values`` in place.
+    """
+    order = np.argsort(values).astype(np.int32)
+    values.sort()
+    first = np.empty(len(values), bool)
+    first[:1] = True
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    number = np.cumsum(first, dtype=np.int32)
+    number -= 1
     place = np.empty(len(values), np.int32)
-    place[order] = np.cumsum(first, dtype=np.int32) - 1
-    return ordered[first], place
+    place[order] = number
+    return values[first], place
 
 
-def _encode_shard(shard: int, buckets: int, ids: list, held: list, texts: list[np.ndarray], words: list[bytes]):
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _encode_shard(shard: int, buckets: int, ids: list, held: list, texts: list[np.ndarray], numbers: dict[bytes, int]):
+    """Rows of one shard; ``numbers`` (of its words, in order) and ``texts`` are emptied to make room."""
+    n_words = len(numbers)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, n_words)
+    numbers.clear()
     bucket = (hashes % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((hashes, bucket))
-    rank = np.empty(len(words), np.int64)
-    rank[order] = np.arange(len(words))
+    rank = np.empty(n_words, np.int64)
+    rank[order] = np.arange(n_words)
     ends = np.cumsum([len(t) for t in texts])
     tokens = np.concatenate(texts)
     texts.clear()
@@ -147,7 +157,7 @@ def _encode_shard(shard: int, buckets: int, ids: list, held: list, texts: list[n
             _SCHEMA, len(blobs), shard=[shard] * len(blobs), doc_id=ids[part], held_out=held[part],
             n_tokens=np.diff(ends, prepend=0)[part], cells=blobs,
         )
-    sizes = np.bincount(cells >> CONTEXT_BITS, minlength=len(words))
+    sizes = np.bincount(cells >> CONTEXT_BITS, minlength=n_words)
     first = np.concatenate(([0], np.cumsum(sizes)))
     edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:]):
@@ -169,10 +179,10 @@ def _encode(shard_tokens: int, buckets: int):
                 held.append(out)
                 size += len(words)
                 if size >= shard_tokens:
-                    yield from _encode_shard(task << 32 | next(shards), buckets, ids, held, texts, list(numbers))
+                    yield from _encode_shard(task << 32 | next(shards), buckets, ids, held, texts, numbers)
                     numbers, ids, held, texts, size = defaultdict(count().__next__), [], [], [], 0
         if ids:
-            yield from _encode_shard(task << 32 | next(shards), buckets, ids, held, texts, list(numbers))
+            yield from _encode_shard(task << 32 | next(shards), buckets, ids, held, texts, numbers)
 
     return run
 

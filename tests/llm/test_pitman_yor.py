@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -95,3 +96,13 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", True), (2, None, True)], "doc_id long, text string, held_out boolean")
     assert {(r.doc_id, r.n_known, r.base_score) for r in pitman_yor.score_documents(docs).collect()} == {(1, 0, 0.0), (2, 0, 0.0)}
     assert pitman_yor.score_documents(docs.limit(0)).count() == 0
+
+
+def test_numbering_word_pairs_takes_little_memory():
+    values = np.random.default_rng(4).integers(0, 1000, 1_000_000)
+    known, size = values.copy(), values.nbytes
+    tracemalloc.start()
+    different, place = pitman_yor._numbered(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (different[place] == known).all() and peak < 2 * size
