@@ -120,6 +120,29 @@ def test_resumed_collection_equals_one_run(spark, scratch):
     assert set(os.listdir(f"{out}/landing")) == winners
 
 
+def test_batches_read_the_bodies_once(spark, scratch):
+    uris = [f"made-up://{i}" for i in range(8)]
+    requests = spark.createDataFrame([(i, f"T-{i}") for i in range(8)], "req_pos long, ticket_key string")
+    issues = spark.createDataFrame(
+        [(f"T-{i}", "2026-01-01", [("a", "a.csv", uri)]) for i, uri in enumerate(uris)],
+        "issue_key string, updated_at string, attachments array<struct<att_id:string,filename:string,uri:string>>",
+    )
+    bodies = spark.createDataFrame([(uri, 200, uri.encode()) for uri in uris], "uri string, http_status int, content binary")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    inp = C.prepare(requests, issues, bodies)
+    inp.bodies = inp.bodies.mapInArrow(counted, inp.bodies.schema)
+    results = C.run_collection_resumable(inp, f"{scratch}/once", batches=4)
+    assert [r.downloaded for r in results.collect()] == [1] * 8
+    assert sorted(os.listdir(f"{scratch}/once/landing")) == [f"T-{i}_a.csv" for i in range(8)]
+    assert read.value == 8
+
+
 def test_issue_upsert_equals_one_pass(spark, scratch):
     root = table_root("sf0.01")
     issues = spark.read.parquet(f"{root}/issues.parquet")
