@@ -38,3 +38,17 @@ def test_debug_reports_leave_no_stale_system(spark, small_root, scratch):
     second = K.write_debug_reports(mended, scratch)
     kept = first.where(F.col("system") != system).collect()
     assert kept and normalise(second.collect()) == normalise(kept)
+
+
+def test_few_repeats_cause_no_shuffle_of_all_rows(spark, small_root, monkeypatch):
+    # Made up for the test: every tenth row landed twice in its place.
+    log = read_table(spark, small_root, "result_rows")
+    log = log.unionByName(log.where("row_id % 10 = 0").withColumn("row_id", F.col("row_id") + 10_000_000))
+    want = normalise(R.labelled_rows(log).collect())
+    for most, shuffled in ((K.FEW_REPEATS, False), (0, True)):
+        monkeypatch.setattr(K, "FEW_REPEATS", most)
+        labelled = R.labelled_rows(log, repeats=K.found_repeats(log))
+        plan = labelled._jdf.queryExecution().executedPlan().toString()
+        by_position = [line for line in plan.splitlines() if "hashpartitioning(file_name" in line and "row_idx" in line.split("hashpartitioning")[1]]
+        assert bool(by_position) == shuffled
+        assert normalise(labelled.collect()) == want
