@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rigroll.functions.text import utc_day
 from rigroll.operators import results as R
 from rigroll.operators import sketches as S
+from rigroll.plans.consolidate import found_repeats
 from rigroll.session import run_dir, stored
 from rigroll.sources import versions
 from rigroll.sources.tables import RESULT_ROWS, read_table
@@ -31,7 +32,8 @@ def update_sketches(rows: DataFrame, out_dir: str) -> None:
         rows.join(new.select("file_name").distinct(), "file_name", "left_semi").select(day.alias("day")).distinct(), "sketch-days"
     )
     files = rows.withColumn("day", day).join(touched, "day", "left_semi").select("file_name").distinct()
-    labelled = R.labelled_rows(rows.join(files, "file_name", "left_semi")).withColumn("day", day)
+    mine = rows.join(files, "file_name", "left_semi")
+    labelled = R.labelled_rows(mine, repeats=found_repeats(rows)).withColumn("day", day)
     fresh = S.daily_sketches(labelled.join(touched, "day", "left_semi").drop("day"))
     earlier = versions.read_latest(spark, f"{out_dir}/sketches")
     if earlier is not None:
