@@ -266,3 +266,12 @@ def test_a_worker_holds_a_few_megabytes_of_cells(spark):
     pieces = L.parse_files(files).select("start", F.size("rows").alias("n")).orderBy("start").collect()
     assert sum(p.n for p in pieces) == 400_000
     assert max(p.n for p in pieces) * 10 < 2_000_000
+
+
+@pytest.mark.parametrize("piece_chars", [10, 1000])
+def test_pieces_count_their_rows(spark, piece_chars):
+    data = [("a.csv", b"n,t\n1,x\n2,yy\n3,zzz\n4,x\n"), ("none.csv", b"n,t\n"), ("wide.csv", b"n\n1\n1,2\n")]
+    pieces = L.parse_files(spark.createDataFrame(data, "file_name string, content binary"), piece_chars)
+    assert pieces.where(F.col("n_rows") != F.size("rows")).count() == 0
+    counts = {r.file_name: r.n for r in pieces.groupBy("file_name").agg(F.sum("n_rows").alias("n")).collect()}
+    assert counts == {"a.csv": 4, "none.csv": 0, "wide.csv": 0}
