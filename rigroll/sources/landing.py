@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A folder is read in up to this many tasks per core.  Left alone, Spark gives every few
+# dozen small files a task of their own, and starting those takes longer than reading.
+TASKS_PER_CORE = 16
+
 RECEIPT_SCHEMA = T.StructType(
     [
         T.StructField("landed_name", T.StringType()),
@@ -101,8 +105,9 @@ def scan_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFr
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         return spark.createDataFrame([], "file_name string, bytes bigint, content binary")
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     # binaryFile reports paths as plain text, so the last component is the name.
-    return raw.where(F.col("length") > 0).select(
+    return raw.coalesce(tasks).where(F.col("length") > 0).select(
         F.substring_index(F.col("path"), "/", -1).alias("file_name"),
         F.col("length").alias("bytes"),
         "content",

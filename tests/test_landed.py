@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from rigroll.functions.text import NA_TOKENS
 from rigroll.operators import landed as L
 from rigroll.plans import collect_sql
 from rigroll.plans import landed as P
+from rigroll.sources import landing
 
 WINNER_BYTES_SQL = (
     "WITH "
@@ -268,6 +270,18 @@ def test_a_worker_holds_a_few_megabytes_of_cells(spark):
     assert max(p.n for p in pieces) * 10 < 2_000_000
 
 
+def test_many_small_files_are_read_in_few_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "TASKS_PER_CORE", 1)
+    # Spark by itself puts about 32 small files into a task.
+    names = [f"f{i}.csv" for i in range(100 * spark.sparkContext.defaultParallelism)]
+    for name in names:
+        (Path(scratch) / name).write_text(f"n\n{name}\n")
+    files = landing.scan_folder(spark, f"file://{scratch}")
+    assert files.select("file_name").rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    rows = L.parse_files(files).select("file_name", F.col("rows")[0][0].alias("cell"), "n_rows").collect()
+    assert sorted(map(tuple, rows)) == sorted((name, name, 1) for name in names)
+
+
 @pytest.mark.parametrize("piece_chars", [10, 1000])
 def test_pieces_count_their_rows(spark, piece_chars):
     data = [("a.csv", b"n,t\n1,x\n2,yy\n3,zzz\n4,x\n"), ("none.csv", b"n,t\n"), ("wide.csv", b"n\n1\n1,2\n")]
